@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rinkframe import schemas
 from rinkframe.operators import games as G
 from rinkframe.operators import players as P
 from rinkframe.operators.report import season_range
@@ -28,6 +29,33 @@ def quarantine(sources: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def write_plays(plays_with_counts: DataFrame, path: str) -> dict:
+    """Write plays that carry ``n_players`` (participants listed per play),
+    counting in the same pass the plays with more than four participants and
+    the participants the stored layout drops.  Returns the two counts."""
+    overflow = Observation("participants")
+    counted = plays_with_counts.observe(
+        overflow,
+        F.count_if(F.col("n_players") > 4).alias("plays_over_four"),
+        F.coalesce(F.sum(F.greatest(F.col("n_players") - 4, F.lit(0))), F.lit(0)).alias("participants_dropped"),
+    ).drop("n_players")
+    files.write_table(counted, path)
+    counts = overflow.get
+    if counts.get("plays_over_four"):
+        log.warning("%s plays list more than four participants; %s participants dropped",
+                    counts["plays_over_four"], counts["participants_dropped"])
+    return counts
+
+
+def load_plays(spark: SparkSession, feed_docs: DataFrame, out_root: str) -> DataFrame:
+    """Landed feeds -> the plays table under ``out_root/plays`` (refusing to
+    replace it) and their unusable responses under ``out_root/quarantine``."""
+    files.write_table(R.rejected_responses(feed_docs, "feed_docs"), f"{out_root.rstrip('/')}/quarantine")
+    path = f"{out_root.rstrip('/')}/plays"
+    write_plays(G.feed_plays(R.latest_per_url(feed_docs), with_participants=True), path)
+    return spark.read.schema(schemas.PLAYS).parquet(path)
+
+
 def gather_season_range(
     spark: SparkSession,
     schedule_docs: DataFrame,
@@ -56,17 +84,8 @@ def gather_season_range(
     files.write_table(linescores, paths["linescores"])
     stored_games = spark.read.parquet(paths["linescores"]).select("gamePk")
 
-    overflow = Observation("participants")
-    feeds = R.latest_per_url(feed_docs)
-    doc_plays = G.feed_plays(feeds, with_participants=True)
-    plays = G.restrict_to_ids(doc_plays, stored_games, "gamePk")
-    counted = plays.observe(
-        overflow,
-        F.count_if(F.col("n_players") > 4).alias("plays_over_four"),
-        F.sum(F.greatest(F.col("n_players") - 4, F.lit(0))).alias("participants_dropped"),
-    ).drop("n_players")
-    files.write_table(counted, paths["plays"])
-    log.info("participants beyond the fourth: %s", overflow.get)
+    doc_plays = G.feed_plays(R.latest_per_url(feed_docs), with_participants=True)
+    write_plays(G.restrict_to_ids(doc_plays, stored_games, "gamePk"), paths["plays"])
 
     players = P.roster_player_ids(roster_docs, season_start, season_end)
     for name, rows in (

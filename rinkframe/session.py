@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -39,12 +40,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rinkf
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, registering a new local one if unset."""
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    Only a local session without one gets a fresh local folder; a cluster
+    session must name a shared folder."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach"
+            )
+        # A single-machine session (tests, small runs): a fresh local folder.
         configured = tempfile.mkdtemp(prefix="rinkframe-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()

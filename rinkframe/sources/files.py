@@ -25,6 +25,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
+
+
 def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """(name, is_file) of the direct children of a folder."""
     fs, jpath = _fs(spark, path)
@@ -81,12 +86,14 @@ def read_jsonl(spark: SparkSession, path: str, schema=None, encoding: str | None
 
 
 def convert_json_dir(spark: SparkSession, src: str, dst: str, suffix: str = ".json") -> list[tuple[str, str]]:
-    """Convert each top-level ``*<suffix>`` file of ``src`` into a Parquet
-    table ``dst/<name>`` named after the file; other entries are ignored.
-    Refuses to overwrite an existing table.  Returns (table, path) pairs."""
+    """Convert each top-level ``<name><suffix>`` entry of ``src`` into a
+    Parquet table ``dst/<name>``; other entries are ignored.  An entry is a
+    JSON-lines file or a folder of JSON-lines part files (as Spark writes
+    them).  Refuses to overwrite an existing table; schemas are inferred.
+    Returns (table, path) pairs."""
     done = []
-    for name, is_file in sorted(list_dir(spark, src)):
-        if not is_file or not name.endswith(suffix):
+    for name, _is_file in sorted(list_dir(spark, src)):
+        if not name.endswith(suffix) or name.startswith(("_", ".")):
             continue
         table = name[: -len(suffix)]
         out = f"{dst.rstrip('/')}/{table}"
