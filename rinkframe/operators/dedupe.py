@@ -48,3 +48,42 @@ def first_linescore_per_game(linescores: DataFrame) -> DataFrame:
 
 def first_per_player_season(df: DataFrame) -> DataFrame:
     return first_per_key(df, ["p_id", "season"])
+
+
+# ---- the same reductions stated in DuckDB SQL ------------------------------
+
+_PLAY_ORDER = (
+    "season, event, period, periodTime, dateTime, x_coordinate, y_coordinate, team_id, "
+    "p1_id, p2_id, p3_id, p4_id, p1_type, p2_type, p3_type, p4_type, p1_name, p2_name, p3_name, p4_name"
+)
+_SEASON_STATS_ORDER = (
+    "assists, goals, pim, shots, games, hits, powerPlayGoals, powerPlayPoints, gameWinningGoals, "
+    "overTimeGoals, shortHandedGoals, shortHandedPoints, blocked, plusMinus, points, shifts, faceOffPct, "
+    "shotPct, penaltyMinutes, timeOnIce, powerPlayTimeOnIce, evenTimeOnIce, shortHandedTimeOnIce, "
+    "timeOnIcePerGame, evenTimeOnIcePerGame, shortHandedTimeOnIcePerGame, powerPlayTimeOnIcePerGame"
+)
+
+
+def _nulls_first(columns: str) -> str:
+    return ", ".join(f"{c.strip()} ASC NULLS FIRST" for c in columns.split(","))
+
+
+def first_row_sql(table: str, keys: str, others: str) -> str:
+    """SQL for one row per key: the smallest by the other columns, nulls first."""
+    return (
+        f"SELECT * EXCLUDE (rn_) FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY {keys} ORDER BY {_nulls_first(others)}) AS rn_ FROM {table}) WHERE rn_ = 1"
+    )
+
+
+# Each play of each game once.
+DEDUPE_PLAYS_SQL = first_row_sql("plays", "gamePk, play_idx", _PLAY_ORDER)
+
+# One season_stats row per player-season.
+FIRST_SEASON_STATS_SQL = first_row_sql("season_stats", "p_id, season", _SEASON_STATS_ORDER)
+
+# One linescore per game.
+FIRST_LINESCORE_SQL = first_row_sql(
+    "linescores", "gamePk",
+    "season, away_id, away_name, away_goals, away_shotsOnGoal, home_id, home_name, home_goals, home_shotsOnGoal",
+)

@@ -161,3 +161,11 @@ def restrict_to_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` appears in ``ids``; a key listed several
     times never multiplies rows (semi join), and null never matches."""
     return df.join(ids.select(key), key, "left_semi")
+
+
+# ---- the same results stated in DuckDB SQL ----------------------------------
+
+# Plays of games listed in linescores, never multiplied.
+RESTRICT_PLAYS_TO_SCHEDULE_SQL = """
+SELECT * FROM plays WHERE gamePk IN (SELECT gamePk FROM linescores)
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rinkframe.functions import scalars as S
 from rinkframe.functions import text as T
-from rinkframe.operators.dedupe import dedupe_plays, first_per_key
+from rinkframe.operators.dedupe import DEDUPE_PLAYS_SQL, FIRST_LINESCORE_SQL, FIRST_SEASON_STATS_SQL, dedupe_plays, first_per_key
 from rinkframe.operators.shots import attempts
 from rinkframe.operators.stats import GAME_PERIODS, slot_ids
 
@@ -128,3 +128,69 @@ def stint_number_check(player_seasons: DataFrame) -> DataFrame:
     )
     ok = (F.col("_low") == 0) & (F.col("_distinct") == F.col("top") + 1)
     return agg.select("p_id", "season", "stints", "top", F.coalesce(ok, F.lit(False)).alias("ok"))
+
+
+# ---- the same results stated in DuckDB SQL ----------------------------------
+
+# Each game side's stored goals and shots against those counted from plays.
+PLAYS_VS_LINESCORES_SQL = f"""
+WITH l AS ({FIRST_LINESCORE_SQL}),
+d AS ({DEDUPE_PLAYS_SQL}),
+c AS (SELECT gamePk, team_id, count(*) FILTER (WHERE event = 'Goal') AS play_goals,
+             count(*) FILTER (WHERE event IN ('Goal', 'Shot')) AS play_shots
+      FROM d WHERE period IN (1, 2, 3, 4) AND team_id IS NOT NULL GROUP BY gamePk, team_id),
+s AS (SELECT gamePk, 'away' AS side, away_id AS team_id, away_goals AS ls_goals, away_shotsOnGoal AS ls_shots FROM l
+      UNION ALL SELECT gamePk, 'home', home_id, home_goals, home_shotsOnGoal FROM l)
+SELECT s.gamePk, side, s.team_id, ls_goals, coalesce(play_goals, 0)::BIGINT AS play_goals,
+       ls_shots, coalesce(play_shots, 0)::BIGINT AS play_shots,
+       ls_goals = coalesce(play_goals, 0) AS goals_match, ls_shots = coalesce(play_shots, 0) AS shots_match
+FROM s LEFT JOIN c ON s.gamePk = c.gamePk AND s.team_id = c.team_id
+WHERE s.gamePk IN (SELECT gamePk FROM plays)
+"""
+
+# Each player-season's stored goals, assists and shots against plays.
+PLAYS_VS_SEASON_STATS_SQL = f"""
+WITH s AS ({FIRST_SEASON_STATS_SQL}),
+d AS (SELECT * FROM ({DEDUPE_PLAYS_SQL}) WHERE period IN (1, 2, 3, 4)),
+g AS (SELECT p1_id AS p_id, season, count(*) AS n FROM d
+      WHERE event = 'Goal' AND p1_type = 'Scorer' AND p1_id IS NOT NULL GROUP BY ALL),
+a AS (SELECT p_id, season, count(*) AS n FROM (
+        SELECT DISTINCT gamePk, play_idx, season, p_id FROM (
+          SELECT gamePk, play_idx, season, p2_id AS p_id FROM d WHERE event = 'Goal' AND p2_type = 'Assist'
+          UNION ALL SELECT gamePk, play_idx, season, p3_id FROM d WHERE event = 'Goal' AND p3_type = 'Assist')
+        WHERE p_id IS NOT NULL) GROUP BY ALL),
+h AS (SELECT p1_id AS p_id, season, count(*) AS n FROM d
+      WHERE p1_id IS NOT NULL AND ((event = 'Goal' AND p1_type = 'Scorer') OR (event = 'Shot' AND p1_type = 'Shooter'))
+      GROUP BY ALL)
+SELECT s.p_id, s.season, s.goals, coalesce(g.n, 0)::BIGINT AS play_goals,
+       s.assists, coalesce(a.n, 0)::BIGINT AS play_assists,
+       s.shots, coalesce(h.n, 0)::BIGINT AS play_shots,
+       coalesce(s.goals = coalesce(g.n, 0) AND s.assists = coalesce(a.n, 0) AND s.shots = coalesce(h.n, 0), false)
+         AS all_match
+FROM s LEFT JOIN g USING (p_id, season) LEFT JOIN a USING (p_id, season) LEFT JOIN h USING (p_id, season)
+"""
+
+# Player-seasons stored more than once, and whether the copies differ.
+SEASON_STATS_CONFLICTS_SQL = """
+WITH c AS (SELECT p_id, season, count(*) AS copies FROM season_stats GROUP BY p_id, season HAVING count(*) >= 2),
+v AS (SELECT p_id, season, count(*) AS versions FROM (SELECT DISTINCT * FROM season_stats) GROUP BY p_id, season)
+SELECT c.p_id, c.season, copies::BIGINT AS copies, versions::BIGINT AS versions, versions > 1 AS conflicting
+FROM c JOIN v ON c.p_id = v.p_id AND c.season = v.season
+"""
+
+# Player-seasons with attempts but no season_stats row.
+PLAYERS_MISSING_STATS_SQL = f"""
+WITH d AS ({DEDUPE_PLAYS_SQL})
+SELECT p1_id AS p_id, season, count(*)::BIGINT AS attempts FROM d
+WHERE p1_type IN ('Shooter', 'Scorer') AND p1_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM season_stats s WHERE s.p_id = d.p1_id AND s.season = d.season)
+GROUP BY p1_id, season
+"""
+
+# Stint numbers of each player-season run 0, 1, ..., top.
+STINT_NUMBER_CHECK_SQL = """
+SELECT p_id, season, count(*)::BIGINT AS stints, max(team_num_this_season) AS top,
+       coalesce(min(team_num_this_season) = 0
+                AND count(DISTINCT team_num_this_season) = max(team_num_this_season) + 1, false) AS ok
+FROM player_seasons GROUP BY p_id, season
+"""

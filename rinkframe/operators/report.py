@@ -14,7 +14,7 @@ from rinkframe import schemas
 from rinkframe.functions import scalars as S
 from rinkframe.functions import text as T
 from rinkframe.operators import shots as SH
-from rinkframe.operators.dedupe import first_per_key
+from rinkframe.operators.dedupe import FIRST_SEASON_STATS_SQL, first_per_key, first_row_sql
 
 # Statistics of the report's "Other Statistics" table.
 REPORT_STATS = (
@@ -243,3 +243,100 @@ def report_for_requests(requests, plays, goal_stats, season_stats, rankings, pla
     )
     return joined.select("request_id", "valid", "p_id", "season", status.alias("status"),
                          *[c for c in reports.columns if c not in ("p_id", "season")])
+
+
+# ---- the same results stated in DuckDB SQL ----------------------------------
+
+_RANKS = ", ".join(schemas.RANK_COLUMNS)
+_GOALS = ", ".join(schemas.GOAL_COUNTERS)
+
+# Each player-season's last stint.
+LATEST_TEAM_SQL = """
+SELECT p_id, season, team_id, team_name, team_num_this_season FROM (
+  SELECT *, row_number() OVER (PARTITION BY p_id, season ORDER BY team_num_this_season DESC,
+    team_id ASC NULLS LAST, team_name ASC NULLS FIRST, fullName ASC NULLS FIRST) AS rn_
+  FROM player_seasons) WHERE rn_ = 1
+"""
+
+# The report header per player-season.
+REPORT_HEADER_SQL = """
+SELECT p_id, season, fullName, team_id, team_name,
+       substr(season, 1, 4) || ' / ' || substr(season, 5, 4) AS season_label FROM (
+  SELECT *, row_number() OVER (PARTITION BY p_id, season ORDER BY team_num_this_season DESC,
+    team_id ASC NULLS LAST, team_name ASC NULLS FIRST, fullName ASC NULLS FIRST) AS rn_
+  FROM player_seasons) WHERE rn_ = 1
+"""
+
+# The 13 rank columns as (stat, value) rows, nulls kept.
+RANK_ROWS_SQL = f"""
+SELECT p_id, season, stat, value
+FROM (SELECT p_id, season, {_RANKS} FROM rankings) UNPIVOT INCLUDE NULLS (value FOR stat IN ({_RANKS}))
+"""
+
+# Each player-season's ranks ordered best to worst, with bar levels.
+ORDERED_RANKINGS_SQL = f"""
+WITH one AS ({first_row_sql("rankings", "p_id, season", _RANKS)}),
+l AS (SELECT p_id, season, col, rank_text
+      FROM one UNPIVOT INCLUDE NULLS (rank_text FOR col IN ({_RANKS}))),
+v AS (SELECT p_id, season, substr(col, 5) AS stat, rank_text,
+             CASE WHEN regexp_full_match(substr(rank_text, 1, length(rank_text) - 2), '[+-]?[0-9]+')
+                  THEN TRY_CAST(substr(rank_text, 1, length(rank_text) - 2) AS INTEGER) END AS rank_value
+      FROM l)
+SELECT p_id, season, stat, rank_text, rank_value,
+       (row_number() OVER (PARTITION BY p_id, season ORDER BY rank_value ASC NULLS LAST, stat DESC))::INTEGER
+         AS position,
+       CASE WHEN rank_value IS NOT NULL THEN
+         (dense_rank() OVER (PARTITION BY p_id, season ORDER BY rank_value ASC NULLS LAST) - 1)::INTEGER END AS level
+FROM v
+"""
+
+# The goal statistics table rows, in name order.
+GOAL_STAT_ROWS_SQL = f"""
+WITH one AS ({first_row_sql("goal_stats", "p_id, season", _GOALS)}),
+l AS (SELECT p_id, season, stat, value FROM one UNPIVOT INCLUDE NULLS (value FOR stat IN ({_GOALS})))
+SELECT p_id, season, (row_number() OVER (PARTITION BY p_id, season ORDER BY stat))::INTEGER AS position,
+       stat, value::BIGINT AS value
+FROM l
+"""
+
+# The other statistics table rows, as text, in name order.
+OTHER_STAT_ROWS_SQL = f"""
+WITH one AS ({FIRST_SEASON_STATS_SQL}),
+t AS (SELECT p_id, season, {", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in REPORT_STATS)} FROM one),
+l AS (SELECT p_id, season, stat, value FROM t UNPIVOT INCLUDE NULLS (value FOR stat IN ({", ".join(REPORT_STATS)})))
+SELECT p_id, season, (row_number() OVER (PARTITION BY p_id, season ORDER BY stat))::INTEGER AS position,
+       stat, value
+FROM l
+"""
+
+# One player's statistics for one season.
+PLAYER_SEASON_LOOKUP_SQL = """
+SELECT * FROM season_stats WHERE p_id = 7777777 AND season = '20152016'
+"""
+
+# Every known player paired with every season 20112012 .. 20192020.
+PLAYER_SEASON_GRID_SQL = """
+WITH p AS (SELECT DISTINCT p_id FROM player_seasons),
+s AS (SELECT CAST(y AS VARCHAR) || CAST(y + 1 AS VARCHAR) AS season FROM range(2011, 2020) r(y))
+SELECT p.p_id, s.season,
+       EXISTS (SELECT 1 FROM season_stats t WHERE t.p_id = p.p_id AND t.season = s.season) AS has_stats
+FROM p CROSS JOIN s
+"""
+
+# Which report parts exist for every known player-season.
+REPORT_COMPLETENESS_SQL = """
+WITH h AS (SELECT DISTINCT p_id, season FROM player_seasons),
+sh AS (SELECT DISTINCT p1_id AS p_id, season FROM plays WHERE p1_type IN ('Shooter', 'Scorer') AND p1_id IS NOT NULL),
+g AS (SELECT DISTINCT p_id, season FROM goal_stats),
+s AS (SELECT DISTINCT p_id, season FROM season_stats),
+r AS (SELECT DISTINCT p_id, season FROM rankings),
+k AS (SELECT * FROM h UNION SELECT * FROM sh UNION SELECT * FROM g UNION SELECT * FROM s UNION SELECT * FROM r),
+f AS (SELECT k.p_id, k.season,
+  EXISTS (SELECT 1 FROM h WHERE h.p_id = k.p_id AND h.season IS NOT DISTINCT FROM k.season) AS has_header,
+  EXISTS (SELECT 1 FROM sh WHERE sh.p_id = k.p_id AND sh.season IS NOT DISTINCT FROM k.season) AS has_shots,
+  EXISTS (SELECT 1 FROM g WHERE g.p_id = k.p_id AND g.season IS NOT DISTINCT FROM k.season) AS has_goal_stats,
+  EXISTS (SELECT 1 FROM s WHERE s.p_id = k.p_id AND s.season IS NOT DISTINCT FROM k.season) AS has_season_stats,
+  EXISTS (SELECT 1 FROM r WHERE r.p_id = k.p_id AND r.season IS NOT DISTINCT FROM k.season) AS has_rankings
+FROM k)
+SELECT *, has_header AND has_shots AND has_goal_stats AND has_season_stats AND has_rankings AS is_complete FROM f
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkframe.functions import scalars as S
-from rinkframe.operators.dedupe import dedupe_plays
+from rinkframe.operators.dedupe import DEDUPE_PLAYS_SQL, dedupe_plays
 
 REGULATION_PERIODS = (1, 2, 3)
 
@@ -163,3 +163,113 @@ def off_rink_events(plays: DataFrame) -> DataFrame:
     return plays.where(located & ~S.on_rink()).select(
         "gamePk", "play_idx", "event", "x_coordinate", "y_coordinate"
     )
+
+
+# ---- the same results stated in DuckDB SQL ----------------------------------
+
+_ATTEMPT = "p1_type IN ('Shooter', 'Scorer') AND p1_id IS NOT NULL"
+_FOLD = (
+    "CASE WHEN x_coordinate >= 0 THEN 0.0 - x_coordinate ELSE x_coordinate END AS x, "
+    "CASE WHEN x_coordinate >= 0 THEN 0.0 - y_coordinate ELSE y_coordinate END AS y"
+)
+_CLOCK = (
+    "CASE WHEN regexp_full_match(periodTime, '[0-9]{2,}:[0-9]{2}') "
+    "AND CAST(split_part(periodTime, ':', 2) AS INTEGER) < 60 "
+    "THEN CAST(CAST(split_part(periodTime, ':', 1) AS BIGINT) * 60 "
+    "+ CAST(split_part(periodTime, ':', 2) AS INTEGER) AS INTEGER) END"
+)
+
+# Every attempt row with location, event, period and clock.
+PLAYER_SHOTS_SQL = """
+SELECT gamePk, play_idx, season, p1_id AS p_id, p1_name AS name, event, period, periodTime,
+       x_coordinate, y_coordinate
+FROM plays WHERE p1_type IN ('Shooter', 'Scorer')
+"""
+
+# Goal and on-net shares per player-season, rounded half up in integers.
+SHOT_SHARES_SQL = f"""
+WITH a AS (
+  SELECT p1_id AS p_id, season, count(*) AS n,
+         count(*) FILTER (WHERE event = 'Goal') AS k,
+         count(*) FILTER (WHERE event IS DISTINCT FROM 'Missed Shot') AS m
+  FROM plays WHERE {_ATTEMPT} GROUP BY p1_id, season)
+SELECT p_id, season, n::BIGINT AS attempts, k::BIGINT AS goals, m::BIGINT AS on_net,
+       ((2000 * k + n) // (2 * n))::DOUBLE / 10 AS goal_pct,
+       (1000 - (2000 * k + n) // (2 * n))::DOUBLE / 10 AS no_goal_pct,
+       ((2000 * m + n) // (2 * n))::DOUBLE / 10 AS on_net_pct,
+       (1000 - (2000 * m + n) // (2 * n))::DOUBLE / 10 AS missed_pct
+FROM a
+"""
+
+# Goals per regulation period.
+GOALS_BY_PERIOD_SQL = f"""
+SELECT p1_id AS p_id, season, period, count(*)::BIGINT AS goals
+FROM plays WHERE {_ATTEMPT} AND period IN (1, 2, 3) AND event = 'Goal'
+GROUP BY p1_id, season, period
+"""
+
+# All attempts per regulation period.
+SHOTS_BY_PERIOD_SQL = f"""
+SELECT p1_id AS p_id, season, period, count(*)::BIGINT AS attempts
+FROM plays WHERE {_ATTEMPT} AND period IN (1, 2, 3)
+GROUP BY p1_id, season, period
+"""
+
+# Folded, labelled shot-map points inside the half rink.
+SHOT_MAP_SQL = f"""
+WITH a AS (SELECT gamePk, play_idx, p1_id AS p_id, season, event, period, {_FOLD}
+           FROM plays WHERE {_ATTEMPT} AND x_coordinate IS NOT NULL AND y_coordinate IS NOT NULL)
+SELECT gamePk, play_idx, p_id, season, event, period, x + 0.0 AS x, y + 0.0 AS y,
+       CASE WHEN event = 'Goal' THEN 'Goal' ELSE 'No Goal' END AS goal_label,
+       CASE WHEN event = 'Missed Shot' THEN 'Missed Net' ELSE 'On Net' END AS net_label
+FROM a WHERE x BETWEEN -100 AND 0 AND y BETWEEN -42.5 AND 42.5
+"""
+
+# Attempts and goals per cell of a 10 x 10 grid over the folded half rink.
+SHOT_ZONE_GRID_SQL = f"""
+WITH d AS ({DEDUPE_PLAYS_SQL}),
+a AS (SELECT p1_id AS p_id, season, event, {_FOLD}
+      FROM d WHERE {_ATTEMPT} AND x_coordinate IS NOT NULL AND y_coordinate IS NOT NULL)
+SELECT p_id, season, least(floor((x + 100) / 10), 9)::INTEGER AS zone_x,
+       least(floor((y + 42.5) / 8.5), 9)::INTEGER AS zone_y,
+       count(*)::BIGINT AS attempts, count(*) FILTER (WHERE event = 'Goal')::BIGINT AS goals
+FROM a WHERE x BETWEEN -100 AND 0 AND y BETWEEN -42.5 AND 42.5
+GROUP BY ALL
+"""
+
+# Distance of located attempts to the goal at (-89, 0).
+SHOT_DISTANCE_STATS_SQL = f"""
+WITH d AS ({DEDUPE_PLAYS_SQL}),
+a AS (SELECT p1_id AS p_id, season, {_FOLD}
+      FROM d WHERE {_ATTEMPT} AND x_coordinate IS NOT NULL AND y_coordinate IS NOT NULL),
+t AS (SELECT p_id, season, sqrt((x + 89) * (x + 89) + y * y) AS distance FROM a)
+SELECT p_id, season, count(*)::BIGINT AS located, avg(distance) AS avg_distance,
+       min(distance) AS min_distance, max(distance) AS max_distance
+FROM t GROUP BY p_id, season
+"""
+
+# Attempts within three seconds after the same team's previous attempt.
+REBOUND_ATTEMPTS_SQL = f"""
+WITH d AS ({DEDUPE_PLAYS_SQL}),
+a AS (SELECT gamePk, play_idx, p1_id AS p_id, season, period, team_id, {_CLOCK} AS t
+      FROM d WHERE {_ATTEMPT}),
+b AS (SELECT *, lag(team_id) OVER w AS prev_team, lag(t) OVER w AS prev_t
+      FROM a WHERE t IS NOT NULL AND period IS NOT NULL AND team_id IS NOT NULL
+      WINDOW w AS (PARTITION BY gamePk, period ORDER BY play_idx))
+SELECT gamePk, play_idx, p_id, season, (t - prev_t)::INTEGER AS gap_seconds
+FROM b WHERE prev_team = team_id AND t - prev_t BETWEEN 0 AND 3
+"""
+
+# Elapsed seconds of each play.
+GAME_CLOCK_SQL = f"""
+SELECT gamePk, play_idx, period, periodTime, {_CLOCK} AS period_seconds,
+       CAST(1200 * (period - 1) + {_CLOCK} AS INTEGER) AS game_seconds
+FROM plays
+"""
+
+# Located plays outside the rink.
+OFF_RINK_EVENTS_SQL = """
+SELECT gamePk, play_idx, event, x_coordinate, y_coordinate FROM plays
+WHERE x_coordinate IS NOT NULL AND y_coordinate IS NOT NULL
+  AND (x_coordinate < -100 OR x_coordinate > 100 OR y_coordinate < -42.5 OR y_coordinate > 42.5)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkframe.functions import scalars as S
-from rinkframe.operators.dedupe import dedupe_plays, first_per_key
+from rinkframe.operators.dedupe import DEDUPE_PLAYS_SQL, FIRST_LINESCORE_SQL, FIRST_SEASON_STATS_SQL, dedupe_plays, first_per_key
 from rinkframe.operators.ranking import rank_desc
 
 GAME_PERIODS = (1, 2, 3, 4)
@@ -153,3 +153,102 @@ def points_per_game(season_stats: DataFrame) -> DataFrame:
         F.col("points").isNotNull() & F.col("games").isNotNull() & (F.col("games") != 0)
     ).select("p_id", "season", "points", "games", (F.col("points") / F.col("games")).alias("ppg"))
     return rank_desc(rows, ["season"], "ppg").select("p_id", "season", "points", "games", "ppg", "rank")
+
+
+# ---- the same results stated in DuckDB SQL ----------------------------------
+
+# Goals per team, season and period.
+TEAM_PERIOD_GOALS_SQL = f"""
+WITH d AS ({DEDUPE_PLAYS_SQL})
+SELECT team_id, season, period, count(*)::BIGINT AS goals FROM d
+WHERE event = 'Goal' AND team_id IS NOT NULL AND period IS NOT NULL
+GROUP BY team_id, season, period
+"""
+
+# Shots and goals faced per goalie-season, periods 1-4.
+GOALIE_SAVE_PCT_SQL = f"""
+WITH d AS ({DEDUPE_PLAYS_SQL}),
+f AS (SELECT * FROM d WHERE period IN (1, 2, 3, 4) AND event IN ('Shot', 'Goal')),
+g AS (SELECT DISTINCT gamePk, play_idx, season, event, goalie_id FROM (
+        SELECT gamePk, play_idx, season, event, p1_id AS goalie_id FROM f WHERE p1_type = 'Goalie'
+        UNION ALL SELECT gamePk, play_idx, season, event, p2_id FROM f WHERE p2_type = 'Goalie'
+        UNION ALL SELECT gamePk, play_idx, season, event, p3_id FROM f WHERE p3_type = 'Goalie'
+        UNION ALL SELECT gamePk, play_idx, season, event, p4_id FROM f WHERE p4_type = 'Goalie')
+      WHERE goalie_id IS NOT NULL)
+SELECT goalie_id, season, count(*)::BIGINT AS faced,
+       count(*) FILTER (WHERE event = 'Shot')::BIGINT AS saves,
+       count(*) FILTER (WHERE event = 'Goal')::BIGINT AS goals_against,
+       (count(*) FILTER (WHERE event = 'Shot'))::DOUBLE / count(*) AS save_pct
+FROM g GROUP BY goalie_id, season
+"""
+
+# How often each player assisted each scorer.
+ASSIST_PAIRS_SQL = f"""
+WITH d AS ({DEDUPE_PLAYS_SQL}),
+g AS (SELECT * FROM d WHERE event = 'Goal' AND p1_type = 'Scorer' AND p1_id IS NOT NULL),
+p AS (SELECT DISTINCT gamePk, play_idx, season, scorer_id, assister_id FROM (
+        SELECT gamePk, play_idx, season, p1_id AS scorer_id, p2_id AS assister_id FROM g WHERE p2_type = 'Assist'
+        UNION ALL SELECT gamePk, play_idx, season, p1_id, p3_id FROM g WHERE p3_type = 'Assist')
+      WHERE assister_id IS NOT NULL)
+SELECT season, scorer_id, assister_id, count(*)::BIGINT AS goals FROM p GROUP BY ALL
+"""
+
+# The ten leading goal scorers of each season, ties included.
+TOP_SCORERS_SQL = f"""
+WITH d AS ({DEDUPE_PLAYS_SQL}),
+g AS (SELECT season, p1_id AS p_id, count(*) AS goals FROM d
+      WHERE period IN (1, 2, 3, 4) AND event = 'Goal' AND p1_type = 'Scorer' AND p1_id IS NOT NULL
+      GROUP BY season, p1_id),
+r AS (SELECT *, rank() OVER (PARTITION BY season ORDER BY goals DESC) AS rk FROM g)
+SELECT season, p_id, goals::BIGINT AS goals, rk::INTEGER AS rank FROM r WHERE rk <= 10
+"""
+
+# Faceoffs won and lost per player-season.
+FACEOFF_WIN_PCT_SQL = f"""
+WITH d AS ({DEDUPE_PLAYS_SQL}),
+f AS (SELECT * FROM d WHERE event = 'Faceoff'),
+wl AS (SELECT p1_id AS p_id, season, 1 AS w, 0 AS l FROM f WHERE p1_type = 'Winner' AND p1_id IS NOT NULL
+       UNION ALL SELECT p2_id, season, 0, 1 FROM f WHERE p2_type = 'Loser' AND p2_id IS NOT NULL)
+SELECT p_id, season, sum(w)::BIGINT AS wins, sum(l)::BIGINT AS losses,
+       100.0::DOUBLE * sum(w) / (sum(w) + sum(l)) AS win_pct
+FROM wl GROUP BY p_id, season
+"""
+
+# Games, results and goals per team-season.
+TEAM_SEASON_RECORDS_SQL = f"""
+WITH l AS ({FIRST_LINESCORE_SQL}),
+g AS (SELECT * FROM l WHERE away_id IS NOT NULL AND home_id IS NOT NULL
+      AND away_goals IS NOT NULL AND home_goals IS NOT NULL),
+s AS (SELECT away_id AS team_id, season, away_goals AS gf, home_goals AS ga FROM g
+      UNION ALL SELECT home_id, season, home_goals, away_goals FROM g)
+SELECT team_id, season, count(*)::BIGINT AS games,
+       count(*) FILTER (WHERE gf > ga)::BIGINT AS wins,
+       count(*) FILTER (WHERE gf < ga)::BIGINT AS losses,
+       count(*) FILTER (WHERE gf = ga)::BIGINT AS ties,
+       sum(gf)::BIGINT AS goals_for, sum(ga)::BIGINT AS goals_against
+FROM s GROUP BY team_id, season
+"""
+
+# Span and breadth of each career.
+PLAYER_CAREER_SUMMARY_SQL = """
+SELECT p_id, min(season) AS first_season, max(season) AS last_season,
+       count(DISTINCT season)::BIGINT AS seasons, count(DISTINCT team_id)::BIGINT AS teams,
+       count(DISTINCT (season, team_id, team_num_this_season))::BIGINT AS stints
+FROM player_seasons GROUP BY p_id
+"""
+
+# Player-seasons with two or more teams, in joining order.
+TRADED_PLAYERS_SQL = """
+WITH t AS (SELECT p_id, season, team_id, min(team_num_this_season) AS first_num
+           FROM player_seasons WHERE team_id IS NOT NULL GROUP BY ALL)
+SELECT p_id, season, count(*)::BIGINT AS n_teams, list(team_id ORDER BY first_num, team_id) AS teams
+FROM t GROUP BY p_id, season HAVING count(*) >= 2
+"""
+
+# Points per game and its rank within the season.
+POINTS_PER_GAME_SQL = f"""
+WITH s AS ({FIRST_SEASON_STATS_SQL}),
+p AS (SELECT p_id, season, points, games, points::DOUBLE / games AS ppg FROM s
+      WHERE points IS NOT NULL AND games IS NOT NULL AND games <> 0)
+SELECT *, (rank() OVER (PARTITION BY season ORDER BY ppg DESC))::INTEGER AS rank FROM p
+"""

@@ -94,3 +94,31 @@ def select_by_url(
     else:
         cond = cond & (url_param("teamId") == str(team_id))
     return responses.where(F.coalesce(cond, F.lit(False)))
+
+
+# ---- the same rules stated in DuckDB SQL ------------------------------------
+
+def rejection_reason_sql(status: str = "status", body: str = "body") -> str:
+    return (
+        f"CASE WHEN {status} IS NULL THEN 'no_response' "
+        f"WHEN {status} < 200 OR {status} > 399 THEN 'http_error' "
+        f"WHEN {body} IS NULL OR trim({body}) = 'null' THEN 'empty_body' "
+        f"WHEN NOT coalesce(json_valid({body}) AND json_type({body}) = 'OBJECT', false) THEN 'malformed' END"
+    )
+
+
+# Every unusable landed response of the five response tables, with the reason.
+QUARANTINE_RESPONSES_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{t}' AS source, response_id, url, status, {rejection_reason_sql()} AS reason "
+    f"FROM {t}) WHERE reason IS NOT NULL"
+    for t in ("feed_docs", "schedule_docs", "roster_docs", "stat_docs", "people_docs")
+)
+
+# Schedule pulls of seasons 2020-2021, regular season, team 14.
+SELECT_SCHEDULES_SQL = """
+SELECT response_id, url, status, fetched_at FROM schedule_docs
+WHERE TRY_CAST(substr(regexp_extract(url, '[?&]season=([^&#]*)', 1), 1, 4) AS INTEGER) BETWEEN 2020 AND 2021
+  AND regexp_extract(url, '[?&]gameType=([^&#]*)', 1) = 'R'
+  AND regexp_matches(url, '[?&]teamId=')
+  AND regexp_extract(url, '[?&]teamId=([^&#]*)', 1) = '14'
+"""
