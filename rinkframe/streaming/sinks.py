@@ -54,12 +54,12 @@ class BatchLog:
 
 def table_stream(spark: SparkSession, root: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """A table of the landing folder ``root`` read as a stream: every file
-    named ``<name>.parquet`` (or inside a ``<name>.parquet`` folder) arrives
+    named ``<name>.parquet`` (or anywhere inside a ``<name>.parquet`` folder) arrives
     as new data, ``files_per_trigger`` files per micro-batch."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     folder = f"{root.rstrip('/')}/{name}.parquet"
     if files.path_exists(spark, folder) and not files.is_file(spark, folder):
-        return reader.parquet(folder)
+        return reader.option("recursiveFileLookup", "true").parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
