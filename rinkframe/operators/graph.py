@@ -67,12 +67,18 @@ def assist_edges(plays: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def assist_pagerank(plays: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+def assist_pagerank(plays: DataFrame, damping: float = 0.85, rel_tol: float = 1e-9,
+                    max_rounds: int = 1000) -> DataFrame:
     """PageRank over the assist network; dangling nodes spread evenly.
 
     Each round: contributions flow along edges (join + aggregate on the
-    destination), nodes without outgoing edges hand their score to all
-    nodes (one number).  Stops when the L1 change is below ``tol``."""
+    destination) and the nodes without outgoing edges hand their total score
+    to all nodes (one number from the previous round).  Each round's scores
+    are checkpointed, and one small aggregate returns the round's L1 change
+    and dangling mass to the driver.  Iteration stops when the L1 change is below ``rel_tol / N``; since the
+    error is at most 0.85 / 0.15 times the last change and every score is at
+    least 0.15 / N, scores are then within about 40 * rel_tol relative of the
+    fixed point."""
     spark = plays.sparkSession
     checkpoint_root(spark)
     edges = assist_edges(plays)
@@ -87,23 +93,21 @@ def assist_pagerank(plays: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     n = nodes.count()
     if n == 0:
         return nodes.select("p_id", F.lit(0.0).alias("score"))
-    ranks = nodes.select("p_id", "has_out", F.lit(1.0 / n).alias("score")).checkpoint()
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
+    tol = rel_tol / n
+    ranks = nodes.select("p_id", "has_out", F.lit(1.0 / n).alias("score"))
+    dangling = float(nodes.where(~F.col("has_out")).count()) / n
     for _ in range(max_rounds):
         incoming = (
             ranks.select(F.col("p_id").alias("src"), "score").join(links, "src")
             .groupBy("dst").agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (
-            ranks.join(incoming.withColumnRenamed("dst", "p_id"), "p_id", "left")
-            .select(
-                "p_id", "has_out",
-                (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
-                F.col("score").alias("old"),
-            )
-            .checkpoint()
+        new = ranks.join(incoming.withColumnRenamed("dst", "p_id"), "p_id", "left").select(
+            "p_id", "has_out",
+            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
+            F.col("score").alias("old"),
         )
+        new = new.checkpoint()
         stats = new.agg(
             F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
             F.sum(F.when(~F.col("has_out"), F.col("score")).otherwise(0.0)).alias("dangling"),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rinkframe.functions import scalars as S
 from rinkframe.operators.dedupe import dedupe_plays, first_per_key
 from rinkframe.operators.shots import attempts, folded_points
+from rinkframe.session import checkpoint_root
 
 
 def xg_rows(plays: DataFrame) -> DataFrame:
@@ -54,7 +55,11 @@ def xg_model(plays: DataFrame) -> DataFrame:
     An unregularised logistic regression with an intercept: at its optimum
     the mean fitted probability equals the goal share, and equal inputs get
     equal probabilities."""
-    rows = _features(xg_rows(plays)).withColumn("label", F.col("is_goal").cast("double"))
+    checkpoint_root(plays.sparkSession)
+    # The training rows are written once to the checkpoint folder, so the
+    # optimiser's passes and the scoring pass read them instead of
+    # reducing the plays again.
+    rows = _features(xg_rows(plays)).withColumn("label", F.col("is_goal").cast("double")).checkpoint()
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     model = LogisticRegression(maxIter=200, regParam=0.0, tol=1e-12, standardization=True).fit(assembled)
     scored = model.transform(assembled)

@@ -205,11 +205,17 @@ def player_report(plays, goal_stats, season_stats, rankings, player_seasons) ->
         *key, F.struct("attempts", "goals", "on_net", "goal_pct", "no_goal_pct",
                        "on_net_pct", "missed_pct").alias("shot_shares")
     )
-    points = SH.shot_map(plays).groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct(
-            "gamePk", "play_idx", "x", "y", "goal_label", "net_label"))).alias("shot_map")
+    # Shot-map points are first counted per distinct (point, labels): the
+    # list held in one report row is bounded by the distinct rink positions,
+    # not by how many attempts a player takes.
+    points = (
+        SH.shot_map(plays)
+        .groupBy(*key, "x", "y", "goal_label", "net_label")
+        .agg(F.count(F.lit(1)).alias("attempts"))
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(F.struct("x", "y", "goal_label", "net_label", "attempts"))).alias("shot_map"))
     )
-    periods = SH.shots_by_period(plays).join(SH.goals_by_period(plays), key + ["period"], "left")
+    periods = _left_join_null_safe(SH.shots_by_period(plays), SH.goals_by_period(plays), key + ["period"])
     periods = periods.groupBy(*key).agg(
         F.sort_array(F.collect_list(F.struct(
             "period", "attempts", F.coalesce("goals", F.lit(0)).alias("goals")))).alias("by_period")
@@ -226,15 +232,23 @@ def player_report(plays, goal_stats, season_stats, rankings, player_seasons) ->
     )
     out = base
     for part in (header, shares, points, periods, ranks, goal_rows, other_rows):
-        out = out.join(part, key, "left")
+        out = _left_join_null_safe(out, part, key)
     return out
 
 
+def _left_join_null_safe(left: DataFrame, right: DataFrame, key) -> DataFrame:
+    """Left join on ``key`` where a null key part matches a null (a
+    player-season with an unknown season is still one player-season)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in key], *[c for c in right.columns if c not in key])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in key]
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in key])
+
+
 def report_for_requests(requests, plays, goal_stats, season_stats, rankings, player_seasons) -> DataFrame:
     """Each request with its status and, when valid and known, the full report."""
     checked = validate_report_requests(requests)
     reports = player_report(plays, goal_stats, season_stats, rankings, player_seasons)
-    joined = checked.join(reports, ["p_id", "season"], "left")
+    joined = _left_join_null_safe(checked, reports, ["p_id", "season"])
     status = (
         F.when(~F.col("valid"), F.lit("invalid"))
         .when(F.col("is_complete").isNull(), F.lit("unknown"))

@@ -48,18 +48,19 @@ def rejected_responses(responses: DataFrame, source: str | None = None) -> DataF
 def latest_per_url(responses: DataFrame) -> DataFrame:
     """Among usable responses, the latest fetch of each URL (then the larger id).
 
-    The winner is chosen on the narrow columns only (the scan skips the bodies
-    for this part); the body side is then reduced by a semi join on
-    ``response_id``, which adaptive execution broadcasts when the winner list
-    is small and shuffles otherwise.
+    The winner is chosen on narrow columns (the body is only tested for
+    usability and then dropped before the shuffle); the full rows are then
+    reduced by a semi join on ``response_id``, which adaptive execution
+    broadcasts when the winner list is small and shuffles otherwise.  Winners
+    are usable by construction, so bodies are not tested a second time.
     """
-    usable = usable_responses(responses)
+    usable = usable_responses(responses.select("response_id", "url", "status", "body", "fetched_at"))
     winners = (
         usable.groupBy("url")
         .agg(F.max(F.struct("fetched_at", "response_id")).alias("w"))
         .select(F.col("w.response_id").alias("response_id"))
     )
-    return usable.join(winners, "response_id", "left_semi")
+    return responses.join(winners, "response_id", "left_semi")
 
 
 def decode(responses: DataFrame, schema, column: str = "doc") -> DataFrame:
