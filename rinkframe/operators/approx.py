@@ -49,44 +49,63 @@ def _prune(counts: pd.Series, capacity: int) -> pd.Series:
 
 
 def _merge_frames(frames, capacity: int) -> pd.DataFrame:
+    """Merge summaries.  A row with a null ``p_id`` carries how many
+    attempts the merged summaries have seen."""
     acc = pd.Series(dtype="int64")
+    seen = 0
     for pdf in frames:
         if len(pdf):
-            part = pdf.groupby("p_id")["attempts"].sum()
+            total_rows = pdf["p_id"].isna()
+            seen += int(pdf.loc[total_rows, "attempts"].sum())
+            part = pdf.loc[~total_rows].groupby("p_id")["attempts"].sum()
             acc = _prune(acc.add(part, fill_value=0).astype("int64"), capacity)
-    return pd.DataFrame({"p_id": acc.index.astype("int64"), "attempts": acc.values.astype("int64")})
+    return pd.DataFrame({
+        "p_id": pd.array(list(acc.index.astype("int64")) + [None], dtype="Int64"),
+        "attempts": pd.array(list(acc.values.astype("int64")) + [seen], dtype="int64"),
+    })
 
 
-def misra_gries(ids: DataFrame, capacity: int = 2000, fan_in: int = 16) -> DataFrame:
+def misra_gries(ids: DataFrame, capacity: int = 2000, fan_in: int = 16, min_share: float = 0.0) -> DataFrame:
     """Heavy-hitter summary of the ``p_id`` column: at most ``capacity``
-    counters, each an undercount by at most N / (capacity + 1)."""
+    counters, each an undercount by at most N / (capacity + 1), where N is
+    the number of rows.  Each partition is summarised in one pass, then
+    summaries merge in a tree of ``fan_in`` per task, so no task holds more
+    than ``fan_in * capacity`` counters.  The last merge keeps the counters
+    of at least ``min_share * N``."""
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = (b.assign(attempts=1) for b in batches)
         yield _merge_frames(frames, capacity)
 
-    summaries = ids.select("p_id").mapInPandas(summarise, SUMMARY)
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        merged = _merge_frames([pdf], capacity)
+        seen = int(merged.loc[merged["p_id"].isna(), "attempts"].sum())
+        keep = merged["p_id"].notna() & (merged["attempts"] >= min_share * seen)
+        return merged.loc[keep]
+
+    summaries = ids.select("p_id").where(F.col("p_id").isNotNull()).mapInPandas(summarise, SUMMARY)
     parts = summaries.rdd.getNumPartitions()
-    while parts > 1:
+    while True:
         parts = max(1, -(-parts // fan_in))
+        step = finish if parts == 1 else (lambda pdf: _merge_frames([pdf], capacity))
         summaries = (
             summaries.withColumn("bucket", (F.spark_partition_id() % F.lit(parts)))
             .groupBy("bucket")
-            .applyInPandas(lambda pdf: _merge_frames([pdf], capacity), SUMMARY)
-            .repartition(parts)
+            .applyInPandas(step, SUMMARY)
         )
-    return summaries
+        if parts == 1:
+            return summaries
+        summaries = summaries.repartition(parts)
 
 
 def approx_frequent_shooters(plays: DataFrame, share: float = 0.01, slack: float = 0.001, capacity: int = 2000) -> DataFrame:
     """Players with at least ``share`` of all attempts (all seasons): every
     such player is returned, none below ``share - slack``; counts never
-    exceed the exact count and undercount by at most N / (capacity + 1)."""
+    exceed the exact count and undercount by at most N / (capacity + 1).
+
+    Requires ``1 / (capacity + 1) <= slack``; the total N travels inside the
+    summaries, so no separate count or join is needed."""
+    if 1.0 / (capacity + 1) > slack:
+        raise ValueError("capacity too small for the requested slack")
     shots = attempts(plays).select("p_id")
-    summary = misra_gries(shots, capacity)
-    total = shots.agg(F.count(F.lit(1)).alias("n"))
-    # A one-row total joined on a constant-true condition; the summary has at
-    # most ``capacity`` rows, so this is a bounded broadcast join.
-    return summary.join(F.broadcast(total), F.col("attempts") >= F.col("n") * F.lit(share - slack)).select(
-        "p_id", "attempts"
-    )
+    return misra_gries(shots, capacity, min_share=share - slack).select("p_id", "attempts")

@@ -246,3 +246,17 @@ def test_player_style_clusters_cover_rated_player_seasons(spark, sf):
                         "AND hits IS NOT NULL AND blocked IS NOT NULL").select("p_id", "season").distinct()
     assert {tuple(r) for r in rated.collect()} >= set(keys)
     assert all(r.cluster is not None and r.style for r in rows)
+
+
+def test_misra_gries_tree_merge(spark):
+    from rinkframe.operators.approx import misra_gries
+
+    ids = [1] * 500 + [2] * 300 + [None] * 7 + list(range(100, 1100))
+    df = spark.createDataFrame([(i,) for i in ids], "p_id bigint").repartition(40)
+    got = {r.p_id: r.attempts for r in misra_gries(df, capacity=20, fan_in=4).collect()}
+    exact = Counter(i for i in ids if i is not None)
+    n = sum(exact.values())
+    assert {1, 2} <= set(got)
+    assert None not in got
+    for p, est in got.items():
+        assert exact[p] - n / 21 <= est <= exact[p]
