@@ -130,6 +130,26 @@ def stint_number_check(player_seasons: DataFrame) -> DataFrame:
     return agg.select("p_id", "season", "stints", "top", F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
+def hits_vs_season_stats(plays: DataFrame, season_stats: DataFrame) -> DataFrame:
+    """Each player-season's stored hits against the hits counted from plays
+    (deduplicated plays of periods 1-4 whose event is ``Hit`` and whose p1 is
+    the player as ``Hitter``).  A missing count is 0; a null stored value
+    never matches."""
+    stats = first_per_key(season_stats, ["p_id", "season"]).select("p_id", "season", "hits")
+    counted = (
+        dedupe_plays(plays)
+        .where(F.col("period").isin(*GAME_PERIODS) & S.null_safe_eq("event", "Hit")
+               & S.null_safe_eq("p1_type", "Hitter") & F.col("p1_id").isNotNull())
+        .groupBy(F.col("p1_id").alias("p_id"), "season")
+        .agg(F.count(F.lit(1)).alias("play_hits"))
+    )
+    ph = F.coalesce("play_hits", F.lit(0).cast("long"))
+    return stats.join(counted, ["p_id", "season"], "left").select(
+        "p_id", "season", "hits", ph.alias("play_hits"),
+        F.coalesce(F.col("hits") == ph, F.lit(False)).alias("hits_match"),
+    )
+
+
 # ---- the same results stated in DuckDB SQL ----------------------------------
 
 # Each game side's stored goals and shots against those counted from plays.
@@ -194,3 +214,13 @@ SELECT p_id, season, count(*)::BIGINT AS stints, max(team_num_this_season) AS to
                 AND count(DISTINCT team_num_this_season) = max(team_num_this_season) + 1, false) AS ok
 FROM player_seasons GROUP BY p_id, season
 """
+
+# Stored hits against hits counted from plays.
+HITS_VS_SEASON_STATS_SQL = f"""
+WITH s AS ({FIRST_SEASON_STATS_SQL}),
+h AS (SELECT p1_id AS p_id, season, count(*) AS n FROM ({DEDUPE_PLAYS_SQL})
+      WHERE period IN (1, 2, 3, 4) AND event = 'Hit' AND p1_type = 'Hitter' AND p1_id IS NOT NULL GROUP BY ALL)
+SELECT s.p_id, s.season, s.hits, coalesce(h.n, 0)::BIGINT AS play_hits,
+       coalesce(s.hits = coalesce(h.n, 0), false) AS hits_match
+FROM s LEFT JOIN h USING (p_id, season)
+"""

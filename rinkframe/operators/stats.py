@@ -155,6 +155,24 @@ def points_per_game(season_stats: DataFrame) -> DataFrame:
     return rank_desc(rows, ["season"], "ppg").select("p_id", "season", "points", "games", "ppg", "rank")
 
 
+def player_event_roles(plays: DataFrame) -> DataFrame:
+    """Per player-season, how often they took part in each kind of play in
+    each role (``Hit``/``Hitter``, ``Penalty``/``DrewBy``, ``Faceoff``/``Winner``
+    ...), over deduplicated plays and all four participant slots.  A player
+    listed twice in one play in the same role counts once."""
+    slots = F.array(*[F.struct(F.col(f"p{n}_id").alias("p_id"), F.col(f"p{n}_type").alias("role"))
+                      for n in (1, 2, 3, 4)])
+    taken = (
+        dedupe_plays(plays)
+        .where(F.col("event").isNotNull())
+        .select("gamePk", "play_idx", "season", "event", F.explode(F.array_distinct(slots)).alias("s"))
+        .where(F.col("s.p_id").isNotNull() & F.col("s.role").isNotNull())
+    )
+    return taken.groupBy(F.col("s.p_id").alias("p_id"), "season", "event", F.col("s.role").alias("role")).agg(
+        F.count(F.lit(1)).alias("plays")
+    )
+
+
 # ---- the same results stated in DuckDB SQL ----------------------------------
 
 # Goals per team, season and period.
@@ -252,3 +270,15 @@ p AS (SELECT p_id, season, points, games, points::DOUBLE / games AS ppg FROM s
       WHERE points IS NOT NULL AND games IS NOT NULL AND games <> 0)
 SELECT *, (rank() OVER (PARTITION BY season ORDER BY ppg DESC))::INTEGER AS rank FROM p
 """
+
+# Per player-season, plays taken part in by kind of play and role.
+PLAYER_EVENT_ROLES_SQL = f"""
+WITH d AS ({DEDUPE_PLAYS_SQL}),
+s AS (SELECT DISTINCT gamePk, play_idx, season, event, p_id, role FROM (
+        SELECT gamePk, play_idx, season, event, p1_id AS p_id, p1_type AS role FROM d
+        UNION ALL SELECT gamePk, play_idx, season, event, p2_id, p2_type FROM d
+        UNION ALL SELECT gamePk, play_idx, season, event, p3_id, p3_type FROM d
+        UNION ALL SELECT gamePk, play_idx, season, event, p4_id, p4_type FROM d)
+      WHERE event IS NOT NULL AND p_id IS NOT NULL AND role IS NOT NULL)
+SELECT p_id, season, event, role, count(*)::BIGINT AS plays FROM s GROUP BY ALL
+"""

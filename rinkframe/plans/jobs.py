@@ -115,6 +115,10 @@ def faceoff_win_pct(spark: SparkSession, root: str) -> DataFrame:
     return ST.faceoff_win_pct(_t(spark, root, "plays"))
 
 
+def player_event_roles(spark: SparkSession, root: str) -> DataFrame:
+    return ST.player_event_roles(_t(spark, root, "plays"))
+
+
 def player_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return Q.player_name_variants(_t(spark, root, "plays"))
 
@@ -233,6 +237,10 @@ def plays_vs_season_stats(spark: SparkSession, root: str) -> DataFrame:
     return Q.plays_vs_season_stats(_t(spark, root, "plays"), _t(spark, root, "season_stats"))
 
 
+def hits_vs_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    return Q.hits_vs_season_stats(_t(spark, root, "plays"), _t(spark, root, "season_stats"))
+
+
 def players_missing_stats(spark: SparkSession, root: str) -> DataFrame:
     return Q.players_missing_stats(_t(spark, root, "plays"), _t(spark, root, "season_stats"))
 

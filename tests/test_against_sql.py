@@ -32,6 +32,8 @@ CASES = {
     "player_career_summary": stats.PLAYER_CAREER_SUMMARY_SQL,
     "traded_players": stats.TRADED_PLAYERS_SQL,
     "points_per_game": stats.POINTS_PER_GAME_SQL,
+    "player_event_roles": stats.PLAYER_EVENT_ROLES_SQL,
+    "hits_vs_season_stats": quality.HITS_VS_SEASON_STATS_SQL,
     "plays_vs_linescores": quality.PLAYS_VS_LINESCORES_SQL,
     "plays_vs_season_stats": quality.PLAYS_VS_SEASON_STATS_SQL,
     "season_stats_conflicts": quality.SEASON_STATS_CONFLICTS_SQL,
