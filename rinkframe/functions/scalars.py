@@ -12,6 +12,7 @@ __all__ = [
     "on_rink", "distance_to_goal", "angle_to_goal", "share_pct", "share_pct_complement",
     "outcome_label", "ordinal_value", "stat_label", "season_label", "season_of_year",
     "clock_seconds", "url_player_id", "url_last_number", "null_safe_eq",
+    "coordinate_pair", "participant_slots",
 ]
 
 # Roles of the first participant that make a play a shot attempt.
@@ -143,3 +144,26 @@ def url_player_id(url: Column | str = "url") -> Column:
 def url_last_number(url: Column | str = "url") -> Column:
     """The last run of digits in the URL, as text."""
     return F.nullif(F.regexp_extract(col(url), r"([0-9]+)[^0-9]*$", 1), F.lit(""))
+
+
+def coordinate_pair(coordinates: Column | str) -> tuple[Column, Column]:
+    """(x, y) from a coordinates map, only when it has exactly two keys;
+    otherwise both are null."""
+    m = col(coordinates)
+    two_keys = F.coalesce(F.size(m) == 2, F.lit(False))
+    return F.when(two_keys, m["x"]), F.when(two_keys, m["y"])
+
+
+def participant_slots(players: Column | str, slots: int = 4) -> dict[str, Column]:
+    """The first ``slots`` participants spread over ``pN_id``, ``pN_type`` and
+    ``pN_name`` columns (ids, then roles, then names), null-padded; later
+    participants are dropped."""
+    arr = col(players)
+    out = {}
+    for n in range(1, slots + 1):
+        out[f"p{n}_id"] = F.get(arr, n - 1)["player"]["id"]
+    for n in range(1, slots + 1):
+        out[f"p{n}_type"] = F.get(arr, n - 1)["playerType"]
+    for n in range(1, slots + 1):
+        out[f"p{n}_name"] = F.get(arr, n - 1)["player"]["fullName"]
+    return out

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkframe import schemas
+from rinkframe.functions import scalars as S
 from rinkframe.schemas import PLAYER_SLOTS
 from rinkframe.sources import responses as R
 
@@ -87,8 +88,7 @@ def feed_plays(feeds: DataFrame, keep_response: bool = False, with_participants:
         F.posexplode(F.col("doc.liveData.plays.allPlays")).alias("play_idx", "p"),
     )
     p = F.col("p")
-    coords = p["coordinates"]
-    two_keys = F.coalesce(F.size(coords) == 2, F.lit(False))
+    x, y = S.coordinate_pair(p["coordinates"])
     players = p["players"]
     cols = {
         "gamePk": F.col("gamePk"),
@@ -98,16 +98,11 @@ def feed_plays(feeds: DataFrame, keep_response: bool = False, with_participants:
         "period": p["about"]["period"],
         "periodTime": p["about"]["periodTime"],
         "dateTime": p["about"]["dateTime"],
-        "x_coordinate": F.when(two_keys, coords["x"]),
-        "y_coordinate": F.when(two_keys, coords["y"]),
+        "x_coordinate": x,
+        "y_coordinate": y,
         "team_id": p["team"]["id"],
+        **S.participant_slots(players, len(PLAYER_SLOTS)),
     }
-    for n in PLAYER_SLOTS:
-        cols[f"p{n}_id"] = F.get(players, n - 1)["player"]["id"]
-    for n in PLAYER_SLOTS:
-        cols[f"p{n}_type"] = F.get(players, n - 1)["playerType"]
-    for n in PLAYER_SLOTS:
-        cols[f"p{n}_name"] = F.get(players, n - 1)["player"]["fullName"]
     if with_participants:
         extra = extra + [F.coalesce(F.size(players), F.lit(0)).alias("n_players")]
     return exploded.select(*[c.alias(name) for name, c in cols.items()], *extra)

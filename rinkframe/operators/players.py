@@ -157,6 +157,18 @@ def career_players(people_docs: DataFrame) -> DataFrame:
     return persons.join(careers.select("key").distinct(), "key", "left_semi").select("p_id").distinct()
 
 
+def league_splits(splits: DataFrame, league: str = TOP_LEAGUE) -> DataFrame:
+    """Career splits played in ``league`` (the top league by default)."""
+    return splits.where(F.col("s.league.name") == league)
+
+
+def attach_identity(stints: DataFrame, persons: DataFrame) -> DataFrame:
+    """Add ``p_id`` and ``fullName`` of each player's person response to
+    career rows, pairing both by the id in their URLs (inner join: a player
+    needs both responses)."""
+    return stints.join(persons, "key", "inner")
+
+
 def player_seasons(people_docs: DataFrame, league: str = TOP_LEAGUE) -> DataFrame:
     """Top-league team stints over each player's whole career.
 
@@ -167,13 +179,13 @@ def player_seasons(people_docs: DataFrame, league: str = TOP_LEAGUE) -> DataFram
     splits = careers.select(
         "key",
         F.posexplode(F.get(F.col("doc.stats"), 0)["splits"]).alias("pos", "s"),
-    ).where(F.col("s.league.name") == league)
-    splits = splits.select(
+    )
+    splits = league_splits(splits, league).select(
         "key", "pos",
         F.col("s.season").alias("season"),
         F.col("s.team.id").alias("team_id"),
         F.col("s.team.name").alias("team_name"),
     )
     numbered = stint_numbers(splits, order="pos", player="key")
-    joined = numbered.join(persons, "key", "inner")
+    joined = attach_identity(numbered, persons)
     return joined.select(*[f.name for f in schemas.PLAYER_SEASONS.fields])

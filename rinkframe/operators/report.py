@@ -110,9 +110,14 @@ def _stat_text(name: str):
     return F.col(name).cast("string")
 
 
+def report_stats(season_stats: DataFrame) -> DataFrame:
+    """The 15 statistics the report shows, with the player-season key."""
+    return season_stats.select("p_id", "season", *REPORT_STATS)
+
+
 def other_stat_rows(season_stats: DataFrame) -> DataFrame:
     """The 15 rows of the other statistics table per player-season, as text."""
-    one = first_per_key(season_stats, ["p_id", "season"])
+    one = report_stats(first_per_key(season_stats, ["p_id", "season"]))
     return _positioned_rows(one, REPORT_STATS, "string", as_text=_stat_text)
 
 

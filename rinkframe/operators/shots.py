@@ -18,8 +18,14 @@ from rinkframe.operators.dedupe import DEDUPE_PLAYS_SQL, dedupe_plays
 REGULATION_PERIODS = (1, 2, 3)
 
 
-def player_shots(plays: DataFrame) -> DataFrame:
-    """Every attempt row (repeats kept) with location, event, period and clock."""
+def player_shots(plays: DataFrame, p_id: int | None = None, season: str | None = None) -> DataFrame:
+    """Every attempt row (repeats kept) with location, event, period and clock,
+    optionally for one player and/or one season (string season, so the
+    filter reaches the Parquet scan)."""
+    if p_id is not None:
+        plays = plays.where(F.col("p1_id") == F.lit(int(p_id)))
+    if season is not None:
+        plays = plays.where(F.col("season") == F.lit(str(season)))
     return plays.where(S.is_attempt(require_id=False)).select(
         "gamePk", "play_idx", "season",
         F.col("p1_id").alias("p_id"), F.col("p1_name").alias("name"),
@@ -49,8 +55,13 @@ def shot_shares(plays: DataFrame) -> DataFrame:
     )
 
 
+def regulation_shots(shots: DataFrame) -> DataFrame:
+    """Attempts of periods 1-3 (overtime, shootout and null periods left out)."""
+    return shots.where(F.col("period").isin(*REGULATION_PERIODS))
+
+
 def _regulation_attempts(plays: DataFrame) -> DataFrame:
-    return attempts(plays).where(F.col("period").isin(*REGULATION_PERIODS))
+    return regulation_shots(attempts(plays))
 
 
 def goals_by_period(plays: DataFrame) -> DataFrame:

@@ -209,3 +209,12 @@ CAREER_BODY = _struct(
         ))),
     ))),
 )
+
+BODY_SCHEMAS = {
+    "schedule": SCHEDULE_BODY,
+    "roster": ROSTER_BODY,
+    "feed": FEED_BODY,
+    "stats": STATS_BODY,
+    "person": PERSON_BODY,
+    "career": CAREER_BODY,
+}

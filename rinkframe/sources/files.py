@@ -45,6 +45,14 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Append batches of the same table by column name, duplicates kept."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write Parquet, refusing to replace existing output."""
     writer = df.write.mode("errorifexists")

@@ -68,6 +68,18 @@ def decode(responses: DataFrame, schema, column: str = "doc") -> DataFrame:
     return responses.withColumn(column, F.from_json("body", schema))
 
 
+def read_responses(spark, path: str, kind: str | None = None):
+    """Landed responses of one table with the envelope schema; with ``kind``
+    (``schedule``, ``roster``, ``feed``, ``stats``, ``person``, ``career``)
+    the body is also decoded into ``doc`` with that declared schema."""
+    from rinkframe import schemas
+
+    df = spark.read.schema(schemas.RESPONSE).parquet(path)
+    if kind is None:
+        return df
+    return decode(df, schemas.BODY_SCHEMAS[kind])
+
+
 def url_param(name: str, url: Column | str = "url") -> Column:
     """A query parameter of the URL, null when absent or the URL is malformed."""
     url = F.col(url) if isinstance(url, str) else url
