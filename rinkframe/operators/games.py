@@ -15,6 +15,7 @@ from rinkframe import schemas
 from rinkframe.functions import scalars as S
 from rinkframe.schemas import PLAYER_SLOTS
 from rinkframe.sources import responses as R
+from rinkframe.sources.responses import latest_sql, selected_sql, url_param_sql, usable_sql
 
 FINAL = "Final"
 
@@ -164,3 +165,79 @@ def restrict_to_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
 RESTRICT_PLAYS_TO_SCHEDULE_SQL = """
 SELECT * FROM plays WHERE gamePk IN (SELECT gamePk FROM linescores)
 """
+
+_SLOT_SQL = ",\n  ".join(
+    [f"TRY_CAST(json_extract(p, '$.players[{n}].player.id') AS BIGINT) AS p{n + 1}_id" for n in range(4)]
+    + [f"json_extract_string(p, '$.players[{n}].playerType') AS p{n + 1}_type" for n in range(4)]
+    + [f"json_extract_string(p, '$.players[{n}].player.fullName') AS p{n + 1}_name" for n in range(4)]
+)
+
+# One row per play of the latest usable fetch of each feed.
+LOAD_PLAYS_SQL = f"""
+WITH u AS ({latest_sql("feed_docs")}),
+g AS (SELECT TRY_CAST(json_extract(body, '$.gamePk') AS BIGINT) AS gamePk,
+             json_extract_string(body, '$.gameData.game.season') AS season,
+             json_extract(body, '$.liveData.plays.allPlays[*]') AS ps FROM u),
+e AS (SELECT gamePk, season, unnest(ps) AS p, unnest(range(len(ps))) AS idx FROM g WHERE gamePk IS NOT NULL),
+c AS (SELECT *, json_extract(p, '$.coordinates') AS co,
+             coalesce(json_type(json_extract(p, '$.coordinates')) = 'OBJECT'
+                      AND len(json_keys(json_extract(p, '$.coordinates'))) = 2, false) AS two FROM e)
+SELECT gamePk, idx::INTEGER AS play_idx, season,
+  json_extract_string(p, '$.result.event') AS event,
+  TRY_CAST(json_extract(p, '$.about.period') AS BIGINT) AS period,
+  json_extract_string(p, '$.about.periodTime') AS periodTime,
+  json_extract_string(p, '$.about.dateTime') AS dateTime,
+  CASE WHEN two THEN TRY_CAST(json_extract(co, '$.x') AS DOUBLE) END AS x_coordinate,
+  CASE WHEN two THEN TRY_CAST(json_extract(co, '$.y') AS DOUBLE) END AS y_coordinate,
+  TRY_CAST(json_extract(p, '$.team.id') AS BIGINT) AS team_id,
+  {_SLOT_SQL}
+FROM c
+"""
+
+_ENTRIES_SQL = """
+d AS (SELECT fetched_at, response_id, unnest(json_extract(body, '$.dates[*]')) AS d,
+             unnest(range(len(json_extract(body, '$.dates[*]')))) AS di FROM u),
+g AS (SELECT fetched_at, response_id, di, unnest(json_extract(d, '$.games[*]')) AS g,
+             unnest(range(len(json_extract(d, '$.games[*]')))) AS gi FROM d),
+e AS (SELECT *, TRY_CAST(json_extract(g, '$.gamePk') AS BIGINT) AS gamePk,
+             json_extract_string(g, '$.season') AS season,
+             json_extract_string(g, '$.status.abstractGameState') AS state FROM g)"""
+
+_SIDES_SQL = ", ".join(
+    f"TRY_CAST(json_extract(g, '$.linescore.teams.{s}.team.id') AS BIGINT) AS {s}_id, "
+    f"json_extract_string(g, '$.linescore.teams.{s}.team.name') AS {s}_name, "
+    f"TRY_CAST(json_extract(g, '$.linescore.teams.{s}.goals') AS BIGINT) AS {s}_goals, "
+    f"TRY_CAST(json_extract(g, '$.linescore.teams.{s}.shotsOnGoal') AS BIGINT) AS {s}_shotsOnGoal"
+    for s in ("away", "home")
+)
+
+# One linescore per finished game of the 20202021 regular-season pulls.
+LOAD_LINESCORES_SQL = f"""
+WITH u AS ({latest_sql("schedule_docs", selected_sql(2020, 2020))}),{_ENTRIES_SQL},
+f AS (SELECT *, row_number() OVER (PARTITION BY gamePk ORDER BY fetched_at, response_id, di, gi) AS rn_
+      FROM e WHERE state = 'Final' AND gamePk IS NOT NULL AND season IS NOT NULL)
+SELECT gamePk, season, {_SIDES_SQL} FROM f WHERE rn_ = 1
+"""
+
+# Every game id listed by the selected schedule pulls of 20202021-20212022.
+SCHEDULE_GAME_IDS_SQL = f"""
+WITH u AS ({usable_sql("schedule_docs", selected_sql(2020, 2021))}),{_ENTRIES_SQL}
+SELECT gamePk FROM e WHERE gamePk IS NOT NULL
+"""
+
+# Finished scheduled games without a usable feed.
+MISSING_FEEDS_SQL = f"""
+WITH u AS ({usable_sql("schedule_docs")}),{_ENTRIES_SQL},
+s AS (SELECT gamePk, min(season) AS season FROM e WHERE state = 'Final' AND gamePk IS NOT NULL GROUP BY gamePk),
+h AS (SELECT DISTINCT TRY_CAST(json_extract(body, '$.gamePk') AS BIGINT) AS gamePk FROM ({usable_sql("feed_docs")}))
+SELECT gamePk, season FROM s WHERE gamePk NOT IN (SELECT gamePk FROM h WHERE gamePk IS NOT NULL)
+"""
+
+# Plays listing more than four participants, per feed.
+PARTICIPANT_OVERFLOW_SQL = f"""
+WITH u AS ({latest_sql("feed_docs")}),
+g AS (SELECT TRY_CAST(json_extract(body, '$.gamePk') AS BIGINT) AS gamePk,
+             json_extract(body, '$.liveData.plays.allPlays[*]') AS ps FROM u),
+e AS (SELECT gamePk, json_array_length(json_extract(unnest(ps), '$.players')) AS n FROM g WHERE gamePk IS NOT NULL)
+SELECT gamePk, count(*)::BIGINT AS plays, sum(n - 4)::BIGINT AS dropped FROM e WHERE n > 4 GROUP BY gamePk
+"""

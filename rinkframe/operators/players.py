@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rinkframe import schemas
 from rinkframe.functions import scalars as S
 from rinkframe.sources import responses as R
+from rinkframe.sources.responses import latest_sql, url_param_sql, usable_sql
 
 TOP_LEAGUE = "National Hockey League"
 GOAL_STATS_KIND = "goalsByGameSituation"
@@ -189,3 +190,83 @@ def player_seasons(people_docs: DataFrame, league: str = TOP_LEAGUE) -> DataFram
     numbered = stint_numbers(splits, order="pos", player="key")
     joined = attach_identity(numbered, persons)
     return joined.select(*[f.name for f in schemas.PLAYER_SEASONS.fields])
+
+
+# ---- the same loads stated in DuckDB SQL ------------------------------------
+
+# Distinct rostered players of the 20202021 roster pulls.
+ROSTER_PLAYER_IDS_SQL = f"""
+WITH u AS ({usable_sql("roster_docs",
+                       f"coalesce(TRY_CAST(substr({url_param_sql('season')}, 1, 4) AS INTEGER) BETWEEN 2020 AND 2020, false)")}),
+t AS (SELECT unnest(json_extract(body, '$.teams[*]')) AS t FROM u),
+e AS (SELECT unnest(json_extract(t, '$.roster.roster[*]')) AS e FROM t)
+SELECT DISTINCT TRY_CAST(json_extract(e, '$.person.id') AS BIGINT) AS p_id FROM e
+WHERE TRY_CAST(json_extract(e, '$.person.id') AS BIGINT) IS NOT NULL
+"""
+
+
+def _split_sql(kind: str) -> str:
+    return f"""
+u AS ({latest_sql("stat_docs", f"contains(url, 'stats={kind}')")}),
+s AS (SELECT *, json_extract(body, '$.stats[0].splits[0]') AS split,
+             TRY_CAST(nullif(regexp_extract(url, '/([0-9]+)', 1), '') AS BIGINT) AS p_id FROM u),
+f AS (SELECT *, json_extract(split, '$.stat') AS stat FROM s
+      WHERE split IS NOT NULL AND json_type(split) <> 'NULL')"""
+
+
+def _latest_row(cols: str) -> str:
+    return f"""SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY p_id, season
+      ORDER BY fetched_at DESC, response_id DESC) AS rn_ FROM r) WHERE rn_ = 1"""
+
+
+# Situational goal counters: absent is 0, an explicit null stays null.
+LOAD_GOAL_STATS_SQL = f"""
+WITH {_split_sql(GOAL_STATS_KIND)}
+SELECT p_id, nullif(regexp_extract(url, '([0-9]+)[^0-9]*$', 1), '') AS season,
+  {", ".join(f"CASE WHEN coalesce(json_exists(stat, '$.{k}'), false) THEN TRY_CAST(json_extract_string(stat, '$.{k}') AS BIGINT) ELSE 0 END AS {k}" for k in schemas.GOAL_COUNTERS)}
+FROM f
+"""
+
+# Single-season statistics, null when absent or not convertible.
+LOAD_SEASON_STATS_SQL = f"""
+WITH {_split_sql(SEASON_STATS_KIND)},
+r AS (SELECT fetched_at, response_id, p_id, json_extract_string(split, '$.season') AS season,
+  {", ".join([f"TRY_CAST(json_extract_string(stat, '$.{k}') AS BIGINT) AS {k}" for k in schemas.SEASON_STAT_INTEGERS]
+             + [f"TRY_CAST(json_extract_string(stat, '$.{k}') AS DOUBLE) AS {k}" for k in schemas.SEASON_STAT_DOUBLES]
+             + [f"json_extract_string(stat, '$.{k}') AS {k}" for k in schemas.SEASON_STAT_TEXTS])}
+  FROM f)
+{_latest_row(", ".join(f.name for f in schemas.SEASON_STATS.fields))}
+"""
+
+# League rank texts, copied unchanged.
+LOAD_RANKINGS_SQL = f"""
+WITH {_split_sql(RANKINGS_KIND)},
+r AS (SELECT fetched_at, response_id, p_id, json_extract_string(split, '$.season') AS season,
+  {", ".join(f"json_extract_string(stat, '$.{k}') AS {k}" for k in schemas.RANK_COLUMNS)}
+  FROM f)
+{_latest_row(", ".join(f.name for f in schemas.RANKINGS.fields))}
+"""
+
+# Top-league team stints over each career, numbered within runs of a season.
+LOAD_PLAYER_SEASONS_SQL = f"""
+WITH u AS ({latest_sql("people_docs")}),
+k AS (SELECT *, TRY_CAST(regexp_extract(url, 'people/([0-9]+)', 1) AS BIGINT) AS key FROM u
+      WHERE regexp_matches(url, 'people/[0-9]+')),
+persons AS (SELECT key, TRY_CAST(json_extract(body, '$.people[0].id') AS BIGINT) AS p_id,
+                   json_extract_string(body, '$.people[0].fullName') AS fullName
+            FROM k WHERE regexp_matches(url, 'people/[0-9]+$')),
+careers AS (SELECT key, json_extract(body, '$.stats[0].splits[*]') AS sp FROM k
+            WHERE contains(url, 'stats={CAREER_KIND}')),
+s AS (SELECT key, unnest(sp) AS s, unnest(range(len(sp))) AS pos FROM careers),
+t AS (SELECT key, pos, json_extract_string(s, '$.season') AS season,
+             TRY_CAST(json_extract(s, '$.team.id') AS BIGINT) AS team_id,
+             json_extract_string(s, '$.team.name') AS team_name
+      FROM s WHERE json_extract_string(s, '$.league.name') = '{TOP_LEAGUE}'),
+f AS (SELECT *, CASE WHEN lag(pos) OVER w IS NULL THEN 1
+                     WHEN lag(season) OVER w IS NOT DISTINCT FROM season THEN 0 ELSE 1 END AS new_run
+      FROM t WINDOW w AS (PARTITION BY key ORDER BY pos)),
+r AS (SELECT *, sum(new_run) OVER (PARTITION BY key ORDER BY pos ROWS UNBOUNDED PRECEDING) AS run FROM f),
+n AS (SELECT *, row_number() OVER (PARTITION BY key, run ORDER BY pos) - 1 AS num FROM r)
+SELECT p.p_id, p.fullName, n.team_id, n.team_name, n.season, n.num::BIGINT AS team_num_this_season
+FROM n JOIN persons p ON n.key = p.key
+"""

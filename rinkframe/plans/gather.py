@@ -14,6 +14,7 @@ from rinkframe.operators import players as P
 from rinkframe.operators.report import season_range
 from rinkframe.sources import files
 from rinkframe.sources import responses as R
+from rinkframe.sources.responses import selected_sql, usable_sql
 
 log = logging.getLogger(__name__)
 
@@ -148,3 +149,24 @@ def request_manifest(
     return fixed.unionByName(feeds).unionByName(per_player).unionByName(stat_urls).distinct()
 
 
+
+
+# Every request a load of 20202021 (regular season) needs, in DuckDB SQL.
+REQUEST_MANIFEST_SQL = f"""
+WITH S AS (SELECT CAST(y AS VARCHAR) || CAST(y + 1 AS VARCHAR) AS S FROM range(2020, 2021) r(y)),
+u AS ({usable_sql("schedule_docs", selected_sql(2020, 2020))}),
+d AS (SELECT unnest(json_extract(body, '$.dates[*]')) AS d FROM u),
+g AS (SELECT TRY_CAST(json_extract(unnest(json_extract(d, '$.games[*]')), '$.gamePk') AS BIGINT) AS gamePk FROM d),
+p AS ({P.ROSTER_PLAYER_IDS_SQL}),
+B AS (SELECT 'https://api.rinkdata.test/' AS B)
+SELECT DISTINCT kind, url FROM (
+  SELECT 'schedule' AS kind, B || 'api/v1/schedule/?season=' || S || '&gameType=R' AS url FROM S, B
+  UNION ALL SELECT 'roster', B || 'api/v1/teams?expand=team.roster&season=' || S FROM S, B
+  UNION ALL SELECT 'linescore', B || 'api/v1/schedule/?expand=schedule.linescore&season=' || S || '&gameType=R' FROM S, B
+  UNION ALL SELECT 'feed', B || 'api/v1/game/' || CAST(gamePk AS VARCHAR) || '/feed/live' FROM g, B WHERE gamePk IS NOT NULL
+  UNION ALL SELECT 'person', B || 'api/v1/people/' || CAST(p_id AS VARCHAR) FROM p, B
+  UNION ALL SELECT 'career', B || 'api/v1/people/' || CAST(p_id AS VARCHAR) || '/stats?stats=yearByYear' FROM p, B
+  UNION ALL SELECT 'goal_stats', B || 'api/v1/people/' || CAST(p_id AS VARCHAR) || '/stats?stats=goalsByGameSituation&season=' || S || '&gameType=R' FROM p, S, B
+  UNION ALL SELECT 'season_stats', B || 'api/v1/people/' || CAST(p_id AS VARCHAR) || '/stats?stats=statsSingleSeason&season=' || S || '&gameType=R' FROM p, S, B
+  UNION ALL SELECT 'rankings', B || 'api/v1/people/' || CAST(p_id AS VARCHAR) || '/stats?stats=regularSeasonStatRankings&season=' || S FROM p, S, B)
+"""

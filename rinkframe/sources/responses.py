@@ -135,3 +135,36 @@ WHERE TRY_CAST(substr(regexp_extract(url, '[?&]season=([^&#]*)', 1), 1, 4) AS IN
   AND regexp_matches(url, '[?&]teamId=')
   AND regexp_extract(url, '[?&]teamId=([^&#]*)', 1) = '14'
 """
+
+
+def usable_sql(table: str, where: str = "TRUE") -> str:
+    """SQL for the usable responses of ``table`` that also satisfy ``where``."""
+    return (
+        f"SELECT * FROM {table} WHERE ({where}) AND status BETWEEN 200 AND 399 AND body IS NOT NULL "
+        f"AND trim(body) <> 'null' AND coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false)"
+    )
+
+
+def latest_sql(table: str, where: str = "TRUE") -> str:
+    """SQL for the latest usable fetch of each URL of ``table``."""
+    return (
+        f"SELECT * EXCLUDE (rn_) FROM (SELECT *, row_number() OVER (PARTITION BY url "
+        f"ORDER BY fetched_at DESC, response_id DESC) AS rn_ FROM ({usable_sql(table, where)})) WHERE rn_ = 1"
+    )
+
+
+def url_param_sql(name: str) -> str:
+    """SQL for a URL query parameter, null when absent."""
+    return (
+        f"CASE WHEN regexp_matches(url, '[?&]{name}=') "
+        f"THEN regexp_extract(url, '[?&]{name}=([^&#]*)', 1) END"
+    )
+
+
+def selected_sql(y0: int, y1: int, regular_only: bool = True) -> str:
+    """SQL condition for pulls of seasons y0..y1 (first four digits of the
+    season parameter), optionally regular season only, with no team filter."""
+    cond = f"coalesce(TRY_CAST(substr({url_param_sql('season')}, 1, 4) AS INTEGER) BETWEEN {y0} AND {y1}, false)"
+    if regular_only:
+        cond += f" AND coalesce({url_param_sql('gameType')} = 'R', false)"
+    return cond + f" AND {url_param_sql('teamId')} IS NULL"

@@ -4,8 +4,8 @@ repeated rows and repeated keys)."""
 
 import pytest
 
-from rinkframe.operators import dedupe, games, quality, report, shots, stats
-from rinkframe.plans import jobs
+from rinkframe.operators import dedupe, games, players, quality, report, shots, stats
+from rinkframe.plans import gather, jobs
 from rinkframe.sources import responses
 
 from compare import assert_same, duck
@@ -51,6 +51,17 @@ CASES = {
     "restrict_plays_to_schedule": games.RESTRICT_PLAYS_TO_SCHEDULE_SQL,
     "quarantine_responses": responses.QUARANTINE_RESPONSES_SQL,
     "select_schedules": responses.SELECT_SCHEDULES_SQL,
+    "load_plays": games.LOAD_PLAYS_SQL,
+    "load_linescores": games.LOAD_LINESCORES_SQL,
+    "schedule_game_ids": games.SCHEDULE_GAME_IDS_SQL,
+    "missing_feeds": games.MISSING_FEEDS_SQL,
+    "participant_overflow": games.PARTICIPANT_OVERFLOW_SQL,
+    "roster_player_ids": players.ROSTER_PLAYER_IDS_SQL,
+    "load_goal_stats": players.LOAD_GOAL_STATS_SQL,
+    "load_season_stats": players.LOAD_SEASON_STATS_SQL,
+    "load_rankings": players.LOAD_RANKINGS_SQL,
+    "load_player_seasons": players.LOAD_PLAYER_SEASONS_SQL,
+    "request_manifest": gather.REQUEST_MANIFEST_SQL,
 }
 
 
