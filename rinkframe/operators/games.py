@@ -211,14 +211,19 @@ _SIDES_SQL = ", ".join(
     for s in ("away", "home")
 )
 
-# One linescore per finished game of the 20202021 regular-season pulls.
-LOAD_LINESCORES_SQL = f"""
-WITH u AS ({latest_sql("schedule_docs", selected_sql(2020, 2020))}),{_ENTRIES_SQL},
+def linescores_sql(where: str) -> str:
+    """SQL for one linescore per finished game of the pulls matching ``where``."""
+    return f"""
+WITH u AS ({latest_sql("schedule_docs", where)}),{_ENTRIES_SQL},
 f AS (SELECT *, row_number() OVER (PARTITION BY gamePk ORDER BY fetched_at, response_id, di, gi) AS rn_
       FROM e WHERE state = 'Final' AND gamePk IS NOT NULL AND season IS NOT NULL)
 SELECT gamePk, season, {_SIDES_SQL} FROM f WHERE rn_ = 1
 """
 
+
+# One linescore per finished game of the 20202021 regular-season pulls.
+LOAD_LINESCORES_SQL = linescores_sql(selected_sql(2020, 2020))
+
 # Every game id listed by the selected schedule pulls of 20202021-20212022.
 SCHEDULE_GAME_IDS_SQL = f"""
 WITH u AS ({usable_sql("schedule_docs", selected_sql(2020, 2021))}),{_ENTRIES_SQL}

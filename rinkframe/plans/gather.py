@@ -15,6 +15,7 @@ from rinkframe.operators.report import season_range
 from rinkframe.sources import files
 from rinkframe.sources import responses as R
 from rinkframe.sources.responses import selected_sql, usable_sql
+from rinkframe.operators.games import LOAD_LINESCORES_SQL, LOAD_PLAYS_SQL
 
 log = logging.getLogger(__name__)
 
@@ -170,3 +171,16 @@ SELECT DISTINCT kind, url FROM (
   UNION ALL SELECT 'season_stats', B || 'api/v1/people/' || CAST(p_id AS VARCHAR) || '/stats?stats=statsSingleSeason&season=' || S || '&gameType=R' FROM p, S, B
   UNION ALL SELECT 'rankings', B || 'api/v1/people/' || CAST(p_id AS VARCHAR) || '/stats?stats=regularSeasonStatRankings&season=' || S FROM p, S, B)
 """
+
+
+# Row counts of the six tables a 20202021 gathering run writes.
+GATHER_SEASON_RANGE_SQL = f"""
+WITH l AS ({LOAD_LINESCORES_SQL}),
+ids AS ({P.ROSTER_PLAYER_IDS_SQL})
+SELECT 'linescores' AS "table", (SELECT count(*) FROM l)::BIGINT AS rows
+UNION ALL SELECT 'plays', (SELECT count(*) FROM ({LOAD_PLAYS_SQL}) p WHERE p.gamePk IN (SELECT gamePk FROM l))::BIGINT
+UNION ALL SELECT 'goal_stats', (SELECT count(*) FROM ({P.LOAD_GOAL_STATS_SQL}) g WHERE g.p_id IN (SELECT p_id FROM ids))::BIGINT
+UNION ALL SELECT 'season_stats', (SELECT count(*) FROM ({P.LOAD_SEASON_STATS_SQL}) g WHERE g.p_id IN (SELECT p_id FROM ids))::BIGINT
+UNION ALL SELECT 'rankings', (SELECT count(*) FROM ({P.LOAD_RANKINGS_SQL}) g WHERE g.p_id IN (SELECT p_id FROM ids))::BIGINT
+UNION ALL SELECT 'player_seasons', (SELECT count(*) FROM ({P.LOAD_PLAYER_SEASONS_SQL}))::BIGINT
+"""

@@ -20,6 +20,14 @@ from rinkframe.operators import games as G
 from rinkframe.operators import players as P
 from rinkframe.sources import files
 from rinkframe.sources import responses as R
+from rinkframe.operators.games import LOAD_PLAYS_SQL, linescores_sql
+from rinkframe.operators.players import (
+    LOAD_GOAL_STATS_SQL,
+    LOAD_PLAYER_SEASONS_SQL,
+    LOAD_RANKINGS_SQL,
+    LOAD_SEASON_STATS_SQL,
+)
+from rinkframe.sources.responses import latest_sql, url_param_sql
 
 
 def read_appendable(spark: SparkSession, base_paths: list[str], parts_dir: str, schema) -> DataFrame:
@@ -98,3 +106,52 @@ def write_version(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFra
     read it back."""
     path = files.commit_folder(spark, df, table_dir)
     return spark.read.parquet(path)
+
+
+# ---- the same results stated in DuckDB SQL ----------------------------------
+
+# Stored plays plus the plays of landed feeds of games not yet stored.
+APPEND_NEW_SEASON_PLAYS_SQL = f"""
+SELECT * FROM plays
+UNION ALL
+SELECT * FROM ({LOAD_PLAYS_SQL}) n WHERE NOT EXISTS (SELECT 1 FROM plays s WHERE s.gamePk = n.gamePk)
+"""
+
+# Stored linescores plus finished regular-season games not yet stored.
+APPEND_LINESCORES_SQL = f"""
+SELECT * FROM linescores
+UNION ALL
+SELECT * FROM ({linescores_sql(f"coalesce({url_param_sql('gameType')} = 'R', false) AND {url_param_sql('teamId')} IS NULL")}) n
+WHERE NOT EXISTS (SELECT 1 FROM linescores s WHERE s.gamePk = n.gamePk)
+"""
+
+
+def _replace_delivered_sql(table: str, delivered: str) -> str:
+    return f"""
+WITH d AS ({delivered})
+SELECT * FROM {table} s WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.p_id = s.p_id AND d.season = s.season)
+UNION ALL SELECT * FROM d
+"""
+
+
+# season_stats with every delivered player-season replaced.
+UPSERT_SEASON_STATS_SQL = _replace_delivered_sql("season_stats", LOAD_SEASON_STATS_SQL)
+
+# goal_stats with every delivered player-season replaced.
+UPSERT_GOAL_STATS_SQL = _replace_delivered_sql("goal_stats", LOAD_GOAL_STATS_SQL)
+
+# rankings with every delivered player-season replaced.
+UPSERT_RANKINGS_SQL = _replace_delivered_sql("rankings", LOAD_RANKINGS_SQL)
+
+# player_seasons with every re-delivered player's stints replaced.
+REFRESH_PLAYER_SEASONS_SQL = f"""
+WITH u AS ({latest_sql("people_docs")}),
+k AS (SELECT *, TRY_CAST(regexp_extract(url, 'people/([0-9]+)', 1) AS BIGINT) AS key FROM u
+      WHERE regexp_matches(url, 'people/[0-9]+')),
+delivered AS (
+  SELECT DISTINCT TRY_CAST(json_extract(p.body, '$.people[0].id') AS BIGINT) AS p_id
+  FROM k p JOIN k c ON p.key = c.key
+  WHERE regexp_matches(p.url, 'people/[0-9]+$') AND contains(c.url, 'stats=yearByYear'))
+SELECT * FROM player_seasons s WHERE NOT EXISTS (SELECT 1 FROM delivered d WHERE d.p_id = s.p_id)
+UNION ALL SELECT * FROM ({LOAD_PLAYER_SEASONS_SQL})
+"""

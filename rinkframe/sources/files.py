@@ -124,3 +124,7 @@ def commit_folder(spark: SparkSession, df: DataFrame, table_dir: str, fmt: str =
 def committed_parts(spark: SparkSession, table_dir: str) -> list[str]:
     return [f"{table_dir.rstrip('/')}/{name}" for name, is_file in sorted(list_dir(spark, table_dir))
             if not is_file and name.startswith("part-")]
+
+
+# The exported plays, read back: exactly the stored rows.
+EXPORT_PLAYS_JSONL_SQL = "SELECT * FROM plays"

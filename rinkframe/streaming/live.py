@@ -22,6 +22,7 @@ from rinkframe.functions import scalars as S
 from rinkframe.operators import games as G
 from rinkframe.operators import shots as SH
 from rinkframe.sources import responses as R
+from rinkframe.sources.responses import latest_sql
 from rinkframe.streaming.sinks import BatchLog, run_available, table_stream
 
 # Play times are ISO-8601 UTC instants such as 2020-01-04T19:07:30Z.
@@ -32,9 +33,15 @@ def _dir(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
 
+# The only accepted form of a play time: date, 'T', time to the second, 'Z'.
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+
+
 def event_time(col: str = "dateTime"):
-    """The play's time as an instant; null when the text does not read."""
-    return F.try_to_timestamp(F.col(col), F.lit(EVENT_TIME_FORMAT))
+    """The play's time as a UTC instant; null when the text is not of the
+    form 2020-01-04T19:07:30Z or does not read as a time."""
+    c = F.col(col)
+    return F.when(c.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(c, F.lit(EVENT_TIME_FORMAT)))
 
 
 # ---- plays from landed feeds -----------------------------------------------
@@ -174,3 +181,30 @@ def stream_late_drop_windows(spark: SparkSession, root: str, out_dir: str, laten
     run_available(hourly.writeStream.outputMode("append").foreachBatch(log.write), _dir(out_dir, "_checkpoint"))
     schema = "window_start timestamp, window_end timestamp, attempts bigint, goals bigint"
     return log.read(spark, schema).select("window_start", "window_end", "attempts", "goals")
+
+
+# ---- final results stated in DuckDB SQL --------------------------------------
+
+# Goals per game and team from each URL's newest usable fetch.
+STREAM_LIVE_SCORES_SQL = f"""
+WITH u AS ({latest_sql("feed_docs")}),
+g AS (SELECT TRY_CAST(json_extract(body, '$.gamePk') AS BIGINT) AS gamePk,
+             json_extract(body, '$.liveData.plays.allPlays[*]') AS ps FROM u),
+e AS (SELECT gamePk, unnest(ps) AS p FROM g WHERE gamePk IS NOT NULL)
+SELECT gamePk, TRY_CAST(json_extract(p, '$.team.id') AS BIGINT) AS team_id, count(*)::BIGINT AS goals
+FROM e
+WHERE json_extract_string(p, '$.result.event') = 'Goal'
+  AND TRY_CAST(json_extract(p, '$.about.period') AS BIGINT) BETWEEN 1 AND 4
+  AND TRY_CAST(json_extract(p, '$.team.id') AS BIGINT) IS NOT NULL
+GROUP BY ALL
+"""
+
+# Attempts and goals per UTC hour of event time.
+STREAM_HOURLY_ATTEMPTS_SQL = """
+WITH a AS (SELECT date_trunc('hour', strptime(dateTime, '%Y-%m-%dT%H:%M:%SZ')) AS window_start, event
+           FROM plays
+           WHERE p1_type IN ('Shooter', 'Scorer')
+             AND regexp_full_match(dateTime, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z'))
+SELECT window_start, count(*)::BIGINT AS attempts, count(*) FILTER (WHERE event = 'Goal')::BIGINT AS goals
+FROM a GROUP BY window_start
+"""

@@ -5,8 +5,9 @@ repeated rows and repeated keys)."""
 import pytest
 
 from rinkframe.operators import dedupe, games, players, quality, report, shots, stats
-from rinkframe.plans import gather, jobs
-from rinkframe.sources import responses
+from rinkframe.plans import gather, incremental, jobs
+from rinkframe.sources import files, responses
+from rinkframe.streaming import live
 
 from compare import assert_same, duck
 
@@ -62,6 +63,18 @@ CASES = {
     "load_rankings": players.LOAD_RANKINGS_SQL,
     "load_player_seasons": players.LOAD_PLAYER_SEASONS_SQL,
     "request_manifest": gather.REQUEST_MANIFEST_SQL,
+    "gather_season_range": gather.GATHER_SEASON_RANGE_SQL,
+    "export_plays_jsonl": files.EXPORT_PLAYS_JSONL_SQL,
+    "append_new_season_plays": incremental.APPEND_NEW_SEASON_PLAYS_SQL,
+    "append_linescores": incremental.APPEND_LINESCORES_SQL,
+    "upsert_season_stats": incremental.UPSERT_SEASON_STATS_SQL,
+    "upsert_goal_stats": incremental.UPSERT_GOAL_STATS_SQL,
+    "upsert_rankings": incremental.UPSERT_RANKINGS_SQL,
+    "refresh_player_seasons": incremental.REFRESH_PLAYER_SEASONS_SQL,
+    "stream_load_plays": games.LOAD_PLAYS_SQL,
+    "stream_shot_shares": shots.SHOT_SHARES_SQL,
+    "stream_live_scores": live.STREAM_LIVE_SCORES_SQL,
+    "stream_hourly_attempts": live.STREAM_HOURLY_ATTEMPTS_SQL,
 }
 
 
