@@ -1,10 +1,13 @@
 """Graph analytics as iterative DataFrame jobs.
 
-Both algorithms keep one row per node or edge in DataFrames, iterate with
-joins and aggregations, and cut the lineage with ``checkpoint()`` (written
-to the session's checkpoint folder) each round, so a lost executor recomputes
-at most one round.  The driver only receives one or two numbers per round
-to decide convergence.
+Both algorithms keep one row per node or edge in DataFrames and iterate with
+joins and aggregations.  Each round's result is written as a table in the
+session's checkpoint folder and read back, so a lost executor recomputes at
+most one round.  (A ``checkpoint()`` per round would also cut the lineage,
+but a checkpointed frame keeps the constraints of the plan that made it; a
+round that joins the frame with itself doubles them, and planning time then
+grows exponentially with the number of rounds.)  The driver only receives
+one number per round to decide convergence.
 """
 
 from __future__ import annotations
@@ -14,7 +17,15 @@ from pyspark.sql import functions as F
 
 from rinkframe.functions import scalars as S
 from rinkframe.operators.dedupe import dedupe_plays
-from rinkframe.session import checkpoint_root
+from rinkframe.session import checkpoint_root, new_work_dir
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (a new folder) and read it back:
+    the lineage ends at the files, and unlike ``checkpoint()`` the result
+    carries no statistics or constraints of the plan that produced it."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def teammate_components(player_seasons: DataFrame, max_rounds: int = 200) -> DataFrame:
@@ -25,7 +36,8 @@ def teammate_components(player_seasons: DataFrame, max_rounds: int = 200) -> Dat
     players costs one row per member.  Each round a group takes the smallest
     label of its members and each player the smallest label of its groups;
     a pointer-jumping step (a label takes its own label's label) shortens the
-    number of rounds on long chains."""
+    number of rounds on long chains.  Each round's labels are written to the
+    checkpoint folder and read back, so no plan history accumulates."""
     spark = player_seasons.sparkSession
     checkpoint_root(spark)
     members = (
@@ -35,7 +47,8 @@ def teammate_components(player_seasons: DataFrame, max_rounds: int = 200) -> Dat
         .checkpoint()
     )
     labels = player_seasons.select("p_id").distinct().withColumn("label", F.col("p_id")).checkpoint()
-    for _ in range(max_rounds):
+    folder = new_work_dir(spark, "components")
+    for round_no in range(max_rounds):
         group_label = members.join(labels, "p_id").groupBy("grp").agg(F.min("label").alias("glabel"))
         offered = members.join(group_label, "grp").groupBy("p_id").agg(F.min("glabel").alias("offer"))
         stepped = labels.join(offered, "p_id", "left").select(
@@ -46,7 +59,8 @@ def teammate_components(player_seasons: DataFrame, max_rounds: int = 200) -> Dat
             F.col("a.new") == F.col("b.j"), "left",
         ).select(
             "p_id", "label", F.least("new", F.coalesce("jump", "new")).alias("new")
-        ).checkpoint()
+        )
+        jumped = materialize(jumped, f"{folder}/round-{round_no}")
         changed = jumped.where(F.col("new") < F.col("label")).limit(1).count()
         labels = jumped.select("p_id", F.col("new").alias("label"))
         if changed == 0:
@@ -71,13 +85,16 @@ def assist_pagerank(plays: DataFrame, damping: float = 0.85, rel_tol: float = 1e
                     max_rounds: int = 1000) -> DataFrame:
     """PageRank over the assist network; dangling nodes spread evenly.
 
-    Each round: contributions flow along edges (join + aggregate on the
-    destination) and the nodes without outgoing edges hand their total score
-    to all nodes (one number from the previous round).  Each round's scores
-    are checkpointed, and one small aggregate returns the round's L1 change
-    and dangling mass to the driver.  Iteration stops when the L1 change is below ``rel_tol / N``; since the
-    error is at most 0.85 / 0.15 times the last change and every score is at
-    least 0.15 / N, scores are then within about 40 * rel_tol relative of the
+    Because dangling nodes spread their score the same way as the random
+    jump (evenly), the PageRank vector is the normalised solution of
+    ``y = (1 - d) / N + d * P y`` where ``P`` only follows real edges
+    (Langville and Meyer), so a round needs no global number: one join on
+    the source, one aggregate on the destination and one join back.  Each
+    round is checkpointed and one small aggregate returns its L1 change to
+    the driver; iteration stops when the change is below ``rel_tol / N``,
+    and the last step divides by the total (one number).  The error is at
+    most 0.85 / 0.15 times the last change and every score is at least
+    0.15 / N, so scores are then within about 40 * rel_tol relative of the
     fixed point."""
     spark = plays.sparkSession
     checkpoint_root(spark)
@@ -86,34 +103,29 @@ def assist_pagerank(plays: DataFrame, damping: float = 0.85, rel_tol: float = 1e
     links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")).checkpoint()
     nodes = (
         links.select(F.col("src").alias("p_id")).union(links.select(F.col("dst").alias("p_id"))).distinct()
-        .join(out_w.select(F.col("src").alias("p_id"), F.lit(True).alias("has_out")), "p_id", "left")
-        .select("p_id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
         .checkpoint()
     )
     n = nodes.count()
     if n == 0:
         return nodes.select("p_id", F.lit(0.0).alias("score"))
     tol = rel_tol / n
-    ranks = nodes.select("p_id", "has_out", F.lit(1.0 / n).alias("score"))
-    dangling = float(nodes.where(~F.col("has_out")).count()) / n
-    for _ in range(max_rounds):
-        incoming = (
-            ranks.select(F.col("p_id").alias("src"), "score").join(links, "src")
-            .groupBy("dst").agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+    jump = (1.0 - damping) / n
+    folder = new_work_dir(spark, "pagerank")
+    y = nodes.select("p_id", F.lit(1.0 / n).alias("y"))
+    for round_no in range(max_rounds):
+        inflow = (
+            y.select(F.col("p_id").alias("src"), "y").join(links, "src")
+            .groupBy("dst").agg(F.sum(F.col("y") * F.col("share")).alias("inflow"))
         )
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = ranks.join(incoming.withColumnRenamed("dst", "p_id"), "p_id", "left").select(
-            "p_id", "has_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
-            F.col("score").alias("old"),
+        nxt = y.join(inflow.withColumnRenamed("dst", "p_id"), "p_id", "left").select(
+            "p_id",
+            (F.lit(jump) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("y"),
+            F.col("y").alias("old"),
         )
-        new = new.checkpoint()
-        stats = new.agg(
-            F.sum(F.abs(F.col("score") - F.col("old"))).alias("delta"),
-            F.sum(F.when(~F.col("has_out"), F.col("score")).otherwise(0.0)).alias("dangling"),
-        ).first()
-        ranks = new.drop("old")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] < tol:
+        nxt = materialize(nxt, f"{folder}/round-{round_no}")
+        delta = nxt.agg(F.sum(F.abs(F.col("y") - F.col("old")))).first()[0]
+        y = nxt.drop("old")
+        if delta < tol:
             break
-    return ranks.select("p_id", "score")
+    total = y.agg(F.sum("y")).first()[0]
+    return y.select("p_id", (F.col("y") / F.lit(total)).alias("score"))
