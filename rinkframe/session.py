@@ -27,6 +27,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int) -> dict[str, str]:
+    """Settings for a cluster session over large tables.
+
+    Shuffles start with four partitions per core and adaptive execution
+    merges them towards 128 MB each (by size, not by parallelism), so a
+    partition fits an executor's memory at any scale; scans split files into
+    256 MB pieces; skewed join partitions above 256 MB are split.  Pass these
+    to ``SparkSession.builder.config`` together with ``RECOMMENDED_CONF`` and
+    a shared ``spark.checkpoint.dir``."""
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(max(200, 4 * int(total_cores))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+    }
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rinkframe") -> SparkSession:
     """A local session with the recommended settings, for tests and small runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
