@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkframe import schemas
@@ -33,17 +34,24 @@ def quarantine(sources: dict[str, DataFrame]) -> DataFrame:
 
 def write_plays(plays_with_counts: DataFrame, path: str) -> dict:
     """Write plays that carry ``n_players`` (participants listed per play),
-    counting in the same pass the plays with more than four participants and
-    the participants the stored layout drops.  Returns the two counts."""
-    overflow = Observation("participants")
-    counted = plays_with_counts.observe(
-        overflow,
-        F.count_if(F.col("n_players") > 4).alias("plays_over_four"),
-        F.coalesce(F.sum(F.greatest(F.col("n_players") - 4, F.lit(0))), F.lit(0)).alias("participants_dropped"),
-    ).drop("n_players")
-    files.write_table(counted, path)
-    counts = overflow.get
-    if counts.get("plays_over_four"):
+    and count the plays with more than four participants and the
+    participants the stored layout drops.  Returns the two counts.
+
+    The parsed plays are persisted (memory, spilling to disk) so the bodies
+    are parsed once for both the write and the count.  (An ``Observation``
+    would count during the write, but in this Spark version using one leaves
+    the session unserialisable for later MLlib jobs.)"""
+    staged = plays_with_counts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        files.write_table(staged.drop("n_players"), path)
+        row = staged.agg(
+            F.count_if(F.col("n_players") > 4).alias("plays_over_four"),
+            F.coalesce(F.sum(F.greatest(F.col("n_players") - 4, F.lit(0))), F.lit(0)).alias("participants_dropped"),
+        ).first()
+    finally:
+        staged.unpersist()
+    counts = row.asDict()
+    if counts["plays_over_four"]:
         log.warning("%s plays list more than four participants; %s participants dropped",
                     counts["plays_over_four"], counts["participants_dropped"])
     return counts
