@@ -129,3 +129,23 @@ def assist_pagerank(plays: DataFrame, damping: float = 0.85, rel_tol: float = 1e
             break
     total = y.agg(F.sum("y")).first()[0]
     return y.select("p_id", (F.col("y") / F.lit(total)).alias("score"))
+
+
+# ---- the same result stated in DuckDB SQL -----------------------------------
+
+# Smallest reachable player id and component size, by label propagation
+# through (team, season) groups.
+TEAMMATE_COMPONENTS_SQL = """
+WITH RECURSIVE
+m AS (SELECT DISTINCT p_id, team_id, season FROM player_seasons WHERE team_id IS NOT NULL),
+lab(p_id, label, changed) USING KEY (p_id) AS (
+  SELECT DISTINCT p_id, p_id, 0 FROM player_seasons
+  UNION
+  SELECT m2.p_id, min(l1.label), 0
+  FROM lab l1 JOIN m m1 ON m1.p_id = l1.p_id
+  JOIN m m2 ON m2.team_id = m1.team_id AND m2.season = m1.season
+  JOIN recurring.lab cur ON cur.p_id = m2.p_id
+  GROUP BY m2.p_id
+  HAVING min(l1.label) < min(cur.label))
+SELECT p_id, label AS component, (count(*) OVER (PARTITION BY label))::BIGINT AS size FROM lab
+"""

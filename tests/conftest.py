@@ -29,3 +29,8 @@ def sf(data_dir) -> str:
 @pytest.fixture(scope="session")
 def odd(data_dir) -> str:
     return str(data_dir / "odd")
+
+
+@pytest.fixture(scope="session")
+def sf_large(data_dir) -> str:
+    return str(data_dir / "sf0.1")

@@ -4,7 +4,7 @@ repeated rows and repeated keys)."""
 
 import pytest
 
-from rinkframe.operators import dedupe, games, players, quality, report, shots, stats
+from rinkframe.operators import dedupe, games, graph, players, quality, report, shots, stats
 from rinkframe.plans import gather, incremental, jobs
 from rinkframe.sources import files, responses
 from rinkframe.streaming import live
@@ -75,6 +75,7 @@ CASES = {
     "stream_shot_shares": shots.SHOT_SHARES_SQL,
     "stream_live_scores": live.STREAM_LIVE_SCORES_SQL,
     "stream_hourly_attempts": live.STREAM_HOURLY_ATTEMPTS_SQL,
+    "teammate_components": graph.TEAMMATE_COMPONENTS_SQL,
 }
 
 
@@ -83,3 +84,8 @@ CASES = {
 def test_query_matches_sql(spark, request, name, which):
     root = request.getfixturevalue(which)
     assert_same(getattr(jobs, name)(spark, root), duck(root), CASES[name])
+
+
+def test_teammate_components_at_sf01(spark, sf_large):
+    """At sf0.01 no two players share a team-season; sf0.1 has real components."""
+    assert_same(jobs.teammate_components(spark, sf_large), duck(sf_large), graph.TEAMMATE_COMPONENTS_SQL)
