@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from rinkframe.operators.dedupe import first_per_key
+from rinkframe.operators.dedupe import FIRST_LINESCORE_SQL, first_per_key
 from rinkframe.session import new_work_dir
 
 RATINGS = StructType([
@@ -77,3 +77,32 @@ def team_elo(linescores: DataFrame, start: float = 1500.0, k: float = 20.0, chun
             .checkpoint()
         )
     return ratings
+
+
+# ---- the same result stated in DuckDB SQL -----------------------------------
+
+_RH = "coalesce(map_extract_value(r.ratings, g.home_id), 1500.0)"
+_RA = "coalesce(map_extract_value(r.ratings, g.away_id), 1500.0)"
+_EXPECTED_HOME = f"(1.0 / (1.0 + pow(10.0, ({_RA} - {_RH}) / 400.0)))"
+_SCORE_HOME = "(CASE WHEN g.home_goals > g.away_goals THEN 1.0 WHEN g.home_goals = g.away_goals THEN 0.5 ELSE 0.0 END)"
+_DELTA = f"(20.0 * ({_SCORE_HOME} - {_EXPECTED_HOME}))"
+_PLAYED_HOME = "map_concat(r.played, MAP {g.home_id: coalesce(map_extract_value(r.played, g.home_id), 0) + 1})"
+
+# Ratings after the last game, walking games in (season, gamePk) order with
+# the ratings as a map carried from game to game.
+TEAM_ELO_SQL = f"""
+WITH RECURSIVE l AS ({FIRST_LINESCORE_SQL}),
+g AS (SELECT row_number() OVER (ORDER BY season, gamePk) AS i, away_id, home_id, away_goals, home_goals
+      FROM l WHERE away_id IS NOT NULL AND home_id IS NOT NULL AND away_goals IS NOT NULL AND home_goals IS NOT NULL),
+r(i, ratings, played) AS (
+  SELECT 0::BIGINT, MAP {{}}::MAP(BIGINT, DOUBLE), MAP {{}}::MAP(BIGINT, BIGINT)
+  UNION ALL
+  SELECT g.i,
+    map_concat(map_concat(r.ratings, MAP {{g.home_id: {_RH} + {_DELTA}}}), MAP {{g.away_id: {_RA} - {_DELTA}}}),
+    map_concat({_PLAYED_HOME}, MAP {{g.away_id: coalesce(map_extract_value({_PLAYED_HOME}, g.away_id), 0) + 1}})
+  FROM r JOIN g ON g.i = r.i + 1),
+last AS (SELECT * FROM r ORDER BY i DESC LIMIT 1),
+t AS (SELECT unnest(map_keys(ratings)) AS team_id, unnest(map_values(ratings)) AS rating FROM last),
+c AS (SELECT unnest(map_keys(played)) AS team_id, unnest(map_values(played)) AS games FROM last)
+SELECT t.team_id, t.rating, c.games::BIGINT AS games FROM t JOIN c USING (team_id)
+"""

@@ -4,7 +4,7 @@ repeated rows and repeated keys)."""
 
 import pytest
 
-from rinkframe.operators import dedupe, games, graph, players, quality, report, shots, stats
+from rinkframe.operators import dedupe, games, graph, players, quality, ratings, report, shots, stats
 from rinkframe.plans import gather, incremental, jobs
 from rinkframe.sources import files, responses
 from rinkframe.streaming import live
@@ -76,6 +76,7 @@ CASES = {
     "stream_live_scores": live.STREAM_LIVE_SCORES_SQL,
     "stream_hourly_attempts": live.STREAM_HOURLY_ATTEMPTS_SQL,
     "teammate_components": graph.TEAMMATE_COMPONENTS_SQL,
+    "team_elo": ratings.TEAM_ELO_SQL,
 }
 
 
