@@ -82,7 +82,7 @@ def assist_edges(plays: DataFrame) -> DataFrame:
 
 
 def assist_pagerank(plays: DataFrame, damping: float = 0.85, rel_tol: float = 1e-9,
-                    max_rounds: int = 1000) -> DataFrame:
+                    max_rounds: int = 1000, check_every: int = 4) -> DataFrame:
     """PageRank over the assist network; dangling nodes spread evenly.
 
     Because dangling nodes spread their score the same way as the random
@@ -123,10 +123,11 @@ def assist_pagerank(plays: DataFrame, damping: float = 0.85, rel_tol: float = 1e
             F.col("y").alias("old"),
         )
         nxt = materialize(nxt, f"{folder}/round-{round_no}")
-        delta = nxt.agg(F.sum(F.abs(F.col("y") - F.col("old")))).first()[0]
         y = nxt.drop("old")
-        if delta < tol:
-            break
+        if round_no % check_every == check_every - 1:
+            delta = nxt.agg(F.sum(F.abs(F.col("y") - F.col("old")))).first()[0]
+            if delta < tol:
+                break
     total = y.agg(F.sum("y")).first()[0]
     return y.select("p_id", (F.col("y") / F.lit(total)).alias("score"))
 
