@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkframe.functions import scalars as S
-from rinkframe.operators.dedupe import dedupe_plays
+from rinkframe.operators.dedupe import DEDUPE_PLAYS_SQL, dedupe_plays
 from rinkframe.session import checkpoint_root, new_work_dir
 
 
@@ -150,3 +150,29 @@ lab(p_id, label, changed) USING KEY (p_id) AS (
   HAVING min(l1.label) < min(cur.label))
 SELECT p_id, label AS component, (count(*) OVER (PARTITION BY label))::BIGINT AS size FROM lab
 """
+
+# PageRank by 400 rounds of the standard iteration (dangling nodes spread
+# evenly), the score vector carried as a map from round to round.
+ASSIST_PAGERANK_SQL = f"""
+WITH RECURSIVE d AS ({DEDUPE_PLAYS_SQL}),
+g AS (SELECT * FROM d WHERE event = 'Goal' AND p1_type = 'Scorer' AND p1_id IS NOT NULL),
+e AS (SELECT src, dst, count(*)::DOUBLE AS w FROM (
+        SELECT p2_id AS src, p1_id AS dst FROM g WHERE p2_type = 'Assist'
+        UNION ALL SELECT p3_id, p1_id FROM g WHERE p3_type = 'Assist')
+      WHERE src IS NOT NULL AND src <> dst GROUP BY src, dst),
+l AS (SELECT src, dst, w / sum(w) OVER (PARTITION BY src) AS share FROM e),
+n AS (SELECT src AS p_id FROM l UNION SELECT dst FROM l),
+c AS (SELECT count(*)::DOUBLE AS n FROM n),
+inn AS (SELECT n.p_id, list({{'src': l.src, 'share': l.share}}) FILTER (WHERE l.src IS NOT NULL) AS ins
+        FROM n LEFT JOIN l ON l.dst = n.p_id GROUP BY n.p_id),
+v AS (SELECT list(p_id ORDER BY p_id) AS ids, list(coalesce(ins, []) ORDER BY p_id) AS ins FROM inn),
+r(i, ys) AS (
+  SELECT 0, map_from_entries(list_transform(v.ids, lambda p: {{'k': p, 'v': 1.0 / c.n}})) FROM v, c
+  UNION ALL
+  SELECT r.i + 1, map_from_entries(list_transform(list_zip(v.ids, v.ins), lambda z: {{'k': z[1],
+      'v': 0.15 / c.n + 0.85 * coalesce(list_sum(list_transform(z[2], lambda e: map_extract_value(r.ys, e.src) * e.share)), 0.0)}}))
+  FROM r, v, c WHERE r.i < 400),
+last AS (SELECT ys FROM r WHERE i = 400),
+t AS (SELECT unnest(map_keys(ys)) AS p_id, unnest(map_values(ys)) AS y FROM last)
+SELECT p_id, y / sum(y) OVER () AS score FROM t
+"""

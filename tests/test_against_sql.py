@@ -77,14 +77,18 @@ CASES = {
     "stream_hourly_attempts": live.STREAM_HOURLY_ATTEMPTS_SQL,
     "teammate_components": graph.TEAMMATE_COMPONENTS_SQL,
     "team_elo": ratings.TEAM_ELO_SQL,
+    "assist_pagerank": graph.ASSIST_PAGERANK_SQL,
 }
 
+# Iterative results agree to about 1e-10 relative; compare fewer digits.
+DIGITS = {"assist_pagerank": 7}
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_query_matches_sql(spark, request, name, which):
     root = request.getfixturevalue(which)
-    assert_same(getattr(jobs, name)(spark, root), duck(root), CASES[name])
+    assert_same(getattr(jobs, name)(spark, root), duck(root), CASES[name], DIGITS.get(name, 9))
 
 
 def test_teammate_components_at_sf01(spark, sf_large):
