@@ -54,14 +54,34 @@ def xg_model(plays: DataFrame) -> DataFrame:
 
     An unregularised logistic regression with an intercept: at its optimum
     the mean fitted probability equals the goal share, and equal inputs get
-    equal probabilities."""
+    equal probabilities.  The model only sees (distance, angle), so it is
+    fitted on the distinct inputs with their attempt and goal counts as
+    instance weights -- the same likelihood, hence the same optimum, as one
+    row per attempt, but the training set is bounded by the distinct rink
+    positions however many attempts there are.  The counts are one
+    aggregation with partial aggregation before the shuffle; the scoring
+    pass is a map over the attempts."""
     checkpoint_root(plays.sparkSession)
-    # The training rows are written once to the checkpoint folder, so the
-    # optimiser's passes and the scoring pass read them instead of
-    # reducing the plays again.
-    rows = _features(xg_rows(plays)).withColumn("label", F.col("is_goal").cast("double")).checkpoint()
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    model = LogisticRegression(maxIter=200, regParam=0.0, tol=1e-12, standardization=True).fit(assembled)
+    # The located attempts (narrow rows) are written once to the checkpoint
+    # folder: the counts and the scoring pass both read them, so the plays
+    # are reduced only once; the small weighted training set is written too
+    # and read by every optimiser pass.
+    rows = xg_rows(plays).checkpoint()
+    counts = rows.groupBy("distance", "angle").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_goal").alias("k")
+    )
+    weighted = counts.select(
+        "distance", "angle",
+        F.inline(F.array(
+            F.struct(F.lit(1.0).alias("label"), F.col("k").cast("double").alias("weight")),
+            F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("k")).cast("double").alias("weight")),
+        )),
+    ).where(F.col("weight") > 0)
+    train = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_features(weighted)).checkpoint()
+    model = LogisticRegression(
+        maxIter=200, regParam=0.0, tol=1e-12, standardization=True, weightCol="weight"
+    ).fit(train)
+    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_features(rows))
     scored = model.transform(assembled)
     return scored.select(
         "gamePk", "play_idx", "p_id", "season", "is_goal",
