@@ -28,45 +28,51 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def teammate_components(player_seasons: DataFrame, max_rounds: int = 200) -> DataFrame:
+def group_components(members: DataFrame) -> DataFrame:
+    """``node, label``: the smallest node that each node reaches through groups.
+
+    ``members`` has one row for each ``node`` (never null) and group ``grp`` it
+    belongs to.  The graph is bipartite, so no pairs of members are ever made: a
+    group of a third of all nodes costs one row per member.  In each round a
+    node is offered the smallest label of its groups, passes the offer on to the
+    node that its own label names, and then takes its label's label.  Passing
+    offers to labels lets whole components merge at once, so that chains need a number of rounds
+    that grows as the logarithm of their length.  It ends when nothing changes;
+    there is no other limit."""
+    spark = members.sparkSession
+    folder = new_work_dir(spark, "components")
+    members = materialize(members.select("node", "grp").distinct(), f"{folder}/members")
+    labels = members.select("node").distinct().withColumn("label", F.col("node"))
+    round_no = 0
+    while True:
+        named = members.join(labels, "node")
+        least = named.groupBy("grp").agg(F.min("label").alias("offer"))
+        offers = named.join(least, "grp").where("offer < label").select("node", "label", "offer")
+        passed = offers.select("node", "offer").unionByName(offers.select(F.col("label").alias("node"), "offer"))
+        best = passed.groupBy("node").agg(F.min("offer").alias("offer"))
+        taken = materialize(labels.join(best, "node", "left").select(
+            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("offer").isNotNull().alias("changed"),
+        ), f"{folder}/offers-{round_no}")
+        if taken.where("changed").select("node").isEmpty():
+            return taken.select("node", "label")
+        above = taken.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        labels = materialize(taken.join(above, "label").select("node", F.col("next").alias("label")), f"{folder}/labels-{round_no}")
+        round_no += 1
+
+
+def teammate_components(player_seasons: DataFrame) -> DataFrame:
     """Connected networks of teammates: component = smallest reachable p_id.
 
-    Players are linked through (team, season) groups, a bipartite graph, so
-    no pairs of teammates are ever generated: a group of a third of all
-    players costs one row per member.  Each round a group takes the smallest
-    label of its members and each player the smallest label of its groups;
-    a pointer-jumping step (a label takes its own label's label) shortens the
-    number of rounds on long chains.  Each round's labels are written to the
-    checkpoint folder and read back, so no plan history accumulates."""
-    spark = player_seasons.sparkSession
-    checkpoint_root(spark)
-    members = (
-        player_seasons.where(F.col("team_id").isNotNull())
-        .select("p_id", F.struct("team_id", "season").alias("grp"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = player_seasons.select("p_id").distinct().withColumn("label", F.col("p_id")).checkpoint()
-    folder = new_work_dir(spark, "components")
-    for round_no in range(max_rounds):
-        group_label = members.join(labels, "p_id").groupBy("grp").agg(F.min("label").alias("glabel"))
-        offered = members.join(group_label, "grp").groupBy("p_id").agg(F.min("glabel").alias("offer"))
-        stepped = labels.join(offered, "p_id", "left").select(
-            "p_id", "label", F.least("label", F.coalesce("offer", "label")).alias("new")
-        )
-        jumped = stepped.alias("a").join(
-            stepped.select(F.col("p_id").alias("j"), F.col("new").alias("jump")).alias("b"),
-            F.col("a.new") == F.col("b.j"), "left",
-        ).select(
-            "p_id", "label", F.least("new", F.coalesce("jump", "new")).alias("new")
-        )
-        jumped = materialize(jumped, f"{folder}/round-{round_no}")
-        changed = jumped.where(F.col("new") < F.col("label")).limit(1).count()
-        labels = jumped.select("p_id", F.col("new").alias("label"))
-        if changed == 0:
-            break
+    Players are linked through the (team, season) groups they played in; a player
+    without any is a component of one."""
+    players = player_seasons.where(F.col("p_id").isNotNull())
+    alone = players.select(F.col("p_id").alias("node"), F.struct(
+        F.lit(None).cast("bigint").alias("team_id"), F.lit(None).cast("string").alias("season"), F.col("p_id").alias("own")).alias("grp"))
+    teams = players.where(F.col("team_id").isNotNull()).select(
+        F.col("p_id").alias("node"), F.struct("team_id", "season", F.lit(None).cast("bigint").alias("own")).alias("grp"))
+    labels = group_components(teams.unionByName(alone))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("p_id", F.col("label").alias("component"), "size")
+    return labels.join(sizes, "label").select(F.col("node").alias("p_id"), F.col("label").alias("component"), "size")
 
 
 def assist_edges(plays: DataFrame) -> DataFrame:
