@@ -29,6 +29,7 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._limit = cached_pieces
         self._known: dict[str, bytes | None] = {}
+        self._newline = self._encode(["\n"])[0]
 
     @classmethod
     def of_worker(cls, definition: str) -> TokenEncoder:
@@ -55,14 +56,21 @@ class TokenEncoder:
             pieces[1:] = [" " + piece for piece in pieces[1:]]
             split.append(pieces)
             new.update(dict.fromkeys(piece for piece in pieces if piece not in known))
+        # A piece that spans lines is the ids of its lines with those of newlines between.
+        by_line = {piece: piece.split("\n") for piece in new}
+        lines = {line: None for parts in by_line.values() for line in parts if line not in known}
         alone = []
-        for piece in new:
-            inner = piece[1:] if piece[:1] == " " else piece
+        for line in lines:
+            inner = line[1:] if line[:1] == " " else line
             if inner and not inner[0].isspace() and not inner[-1].isspace():
-                alone.append(piece)
-            else:  # next to more white space, a piece can't be encoded on its own
-                known[piece] = None
+                alone.append(line)
+            else:  # next to more white space, a line can't be encoded on its own
+                known[line] = None
         known.update(zip(alone, self._encode(alone)))
+        for piece, parts in by_line.items():
+            if len(parts) > 1:
+                ids = [known[part] for part in parts]
+                known[piece] = None if None in ids else self._newline.join(ids)
         out: list[bytes | None] = []
         whole = []
         for i, pieces in enumerate(split):
