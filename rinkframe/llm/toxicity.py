@@ -219,7 +219,7 @@ def train(texts: list[str], toxic: list[bool], landmarks: int = 200, rounds: int
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_labelled: int = 4_000,
+    docs: DataFrame, labels: DataFrame, usable: Column | None = None, max_labelled: int = 2_000,
     doc_id: str = "doc_id", text: str = "text",
 ) -> ToxicWords:
     """Train on up to ``max_labelled`` toxic and as many clean rows of ``labels``
