@@ -71,9 +71,11 @@ def prefix_sizes(n: int, percent: int) -> tuple[int, int]:
     share with others to have a partner.
 
     With ``k`` more than the number that a partner may lack, the ``k`` smallest common
-    hashes are among those that both show; a partner may be smaller and show fewer."""
+    hashes are among those that both show; a partner may be smaller and show fewer.  A
+    greater ``k`` tells more classes apart, but sends more hashes; a third of what a partner may
+    lack already rules out nearly all that share only a passage."""
     def spare(size: int) -> int:
-        return max(1, size - least_overlap(size, percent))
+        return max(1, -(-(size - least_overlap(size, percent)) // 3))
 
     return min(n, n - least_overlap(n, percent) + spare(n)), spare(least_overlap(n, percent))
 
@@ -183,7 +185,7 @@ def near_duplicates(
     shared = posted.groupBy("hash").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("hash")
     n = F.col("n_shingles")
     lowest = F.ceil(n * percent / 100)
-    needed = F.greatest(F.lit(1), lowest - F.ceil(lowest * percent / 100))
+    needed = F.greatest(F.lit(1), F.ceil((lowest - F.ceil(lowest * percent / 100)) / 3))
     able = posted.join(shared, "hash").groupBy("class", "n_shingles").agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= needed)
     # One document of each class lends its text.
     lenders = described.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id")).join(able.select("class"), "class", "left_semi")

@@ -30,6 +30,7 @@ class TokenEncoder:
         self._limit = cached_pieces
         self._known: dict[str, bytes | None] = {}
         self._newline = self._encode(["\n"])[0]
+        self._mark, self._mark_id = self._find_mark()
 
     @classmethod
     def of_worker(cls, definition: str) -> TokenEncoder:
@@ -43,6 +44,31 @@ class TokenEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _find_mark(self) -> tuple[str, int]:
+        """A string that stands between pieces as one token of its own."""
+        letter = self._tokenizer.encode("a", add_special_tokens=False).ids
+        for mark in ("\n", " | "):
+            ids = self._tokenizer.encode(f"a{mark}a", add_special_tokens=False).ids
+            if len(ids) == 2 * len(letter) + 1 and ids[:len(letter)] == ids[-len(letter):] == letter:
+                return mark, ids[len(letter)]
+        return "", -1
+
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """Ids of pieces without white space inside.  Many go through the tokenizer as one
+        text, which takes a fraction of the time, and are told apart by the mark."""
+        out: dict[str, bytes] = {}
+        sign = self._mark.strip() or "\n"
+        joined = [piece for piece in pieces if sign not in piece] if self._mark else []
+        parts = [joined[at:at + 100] for at in range(0, len(joined), 100)]
+        for part, data in zip(parts, self._encode([self._mark.join(part) for part in parts])):
+            marks = np.flatnonzero(np.frombuffer(data, "<u4") == self._mark_id)
+            if len(marks) == len(part) - 1:
+                starts, ends = [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), len(data)]
+                out.update((piece, data[a:b]) for piece, a, b in zip(part, starts, ends))
+        rest = [piece for piece in pieces if piece not in out]
+        out.update(zip(rest, self._encode(rest)))
+        return out
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
         if len(self._known) > self._limit:
@@ -66,7 +92,7 @@ class TokenEncoder:
                 alone.append(line)
             else:  # next to more white space, a line can't be encoded on its own
                 known[line] = None
-        known.update(zip(alone, self._encode(alone)))
+        known.update(self._encode_pieces(alone))
         for piece, parts in by_line.items():
             if len(parts) > 1:
                 ids = [known[part] for part in parts]
