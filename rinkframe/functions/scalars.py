@@ -129,9 +129,9 @@ def clock_seconds(clock: Column | str = "periodTime") -> Column:
     """'MM:SS' -> 60*MM + SS as int; null unless two or more digits, a colon
     and two digits with SS below 60."""
     c = col(clock)
-    ok = c.rlike(r"^[0-9]{2,}:[0-9]{2}$")
+    ok = c.rlike(r"^[0-9]{2,}:[0-9]{2}\z")
     mm = F.regexp_extract(c, r"^([0-9]+):", 1).try_cast("long")
-    ss = F.regexp_extract(c, r":([0-9]{2})$", 1).try_cast("long")
+    ss = F.regexp_extract(c, r":([0-9]{2})\z", 1).try_cast("long")
     total = (mm * 60 + ss).try_cast("int")
     return F.when(ok & (ss < 60) & (mm < 35791394), total)
 

@@ -260,3 +260,17 @@ def test_misra_gries_tree_merge(spark):
     assert None not in got
     for p, est in got.items():
         assert exact[p] - n / 21 <= est <= exact[p]
+
+
+def test_clock_text_with_a_newline_is_no_clock(spark):
+    from rinkframe.functions import scalars
+
+    rows = spark.createDataFrame([("12:34",), ("12:34\n",), ("1:34",)], "periodTime string")
+    assert [row[0] for row in rows.select(scalars.clock_seconds()).collect()] == [754, None, None]
+
+
+def test_one_long_chain_is_one_component(spark):
+    from rinkframe.operators.graph import group_components
+
+    chain = spark.range(499).selectExpr("explode(array(500 - id, 499 - id)) AS node", "id AS grp")
+    assert [row[0] for row in group_components(chain).select("label").distinct().collect()] == [1]
