@@ -109,10 +109,11 @@ def test_language_model(docs):
 
 
 def test_toxic_words_with_inserted_characters():
-    # Made-up insults for the test: one word marks the toxic texts.
-    texts = [f"plain words number {i} with nothing else in{i}" + (" dumbhead" if i % 4 == 0 else "") for i in range(80)]
+    # Made-up insults for the test: one word marks the toxic texts, the others are random letters.
+    letters = np.random.default_rng(3).choice(list("aeiorstn"), (80, 12, 6))
+    texts = [" ".join("".join(word) for word in letters[i]) + (" dumbhead" if i % 4 == 0 else "") for i in range(80)]
     model = toxicity.train(texts, [i % 4 == 0 for i in range(80)])
-    scores = model.scores(["you dumbhead", "dumb.head", "d u m b h e a d", "plain words", "", None])
+    scores = model.scores(["you dumbhead", "dumb.head", "d u m b h e a d", "sorten tinaro", "", None])
     assert scores[:3].min() > 0.5 > scores[3:].max()
 
 
