@@ -34,7 +34,7 @@ def approx_shot_distance_quantiles(plays: DataFrame, accuracy: int = 10000) -> D
     ).select("p_id", "season", "located", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-SUMMARY = StructType([StructField("p_id", LongType()), StructField("attempts", LongType())])
+SUMMARY = StructType([StructField("p_id", LongType()), StructField("attempts", LongType()), StructField("seen", LongType())])
 
 
 def _prune(counts: pd.Series, capacity: int) -> pd.Series:
@@ -49,19 +49,19 @@ def _prune(counts: pd.Series, capacity: int) -> pd.Series:
 
 
 def _merge_frames(frames, capacity: int) -> pd.DataFrame:
-    """Merge summaries.  A row with a null ``p_id`` carries how many
-    attempts the merged summaries have seen."""
-    acc = pd.Series(dtype="int64")
+    """Merge summaries.  A last row without attempts carries in ``seen`` how
+    many attempts the merged summaries have seen."""
+    acc = pd.Series(dtype="int64", index=pd.Index([], dtype="int64"))
     seen = 0
     for pdf in frames:
         if len(pdf):
-            total_rows = pdf["p_id"].isna()
-            seen += int(pdf.loc[total_rows, "attempts"].sum())
-            part = pdf.loc[~total_rows].groupby("p_id")["attempts"].sum()
+            seen += int(pdf["seen"].sum())
+            part = pdf.loc[pdf["attempts"] > 0].groupby("p_id")["attempts"].sum()
             acc = _prune(acc.add(part, fill_value=0).astype("int64"), capacity)
     return pd.DataFrame({
-        "p_id": pd.array(list(acc.index.astype("int64")) + [None], dtype="Int64"),
-        "attempts": pd.array(list(acc.values.astype("int64")) + [seen], dtype="int64"),
+        "p_id": [*acc.index, 0],
+        "attempts": [*acc, 0],
+        "seen": [0] * len(acc) + [seen],
     })
 
 
@@ -74,13 +74,12 @@ def misra_gries(ids: DataFrame, capacity: int = 2000, fan_in: int = 16, min_shar
     of at least ``min_share * N``."""
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = (b.assign(attempts=1) for b in batches)
+        frames = (b.assign(attempts=1, seen=1) for b in batches)
         yield _merge_frames(frames, capacity)
 
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
         merged = _merge_frames([pdf], capacity)
-        seen = int(merged.loc[merged["p_id"].isna(), "attempts"].sum())
-        keep = merged["p_id"].notna() & (merged["attempts"] >= min_share * seen)
+        keep = (merged["attempts"] > 0) & (merged["attempts"] >= min_share * merged["seen"].sum())
         return merged.loc[keep]
 
     summaries = ids.select("p_id").where(F.col("p_id").isNotNull()).mapInPandas(summarise, SUMMARY)
@@ -94,7 +93,7 @@ def misra_gries(ids: DataFrame, capacity: int = 2000, fan_in: int = 16, min_shar
             .applyInPandas(step, SUMMARY)
         )
         if parts == 1:
-            return summaries
+            return summaries.drop("seen")
         summaries = summaries.repartition(parts)
 
 

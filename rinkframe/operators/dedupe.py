@@ -19,15 +19,22 @@ from pyspark.sql import functions as F
 _ROW = "__first_row"
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], cluster_by: Sequence[str] | None = None) -> DataFrame:
+def first_per_key(
+    df: DataFrame, keys: Sequence[str], cluster_by: Sequence[str] | None = None, upto: str | None = None,
+) -> DataFrame:
     """One row per distinct ``keys``: the smallest by the remaining columns.
 
     ``cluster_by`` (a prefix of coarser keys, e.g. ``["gamePk"]``) first
     hash-partitions the input on those columns, so later per-game windows or
     aggregations reuse the same partitioning instead of shuffling again.
+    ``upto`` names the last column that the caller needs: later ones are neither
+    read nor returned, which changes no value, since the smallest row starts with
+    the smallest leading columns.
     Running it on its own output changes nothing.
     """
     keys = list(keys)
+    if upto is not None:
+        df = df.select(*dict.fromkeys(keys + df.columns[:df.columns.index(upto) + 1]))
     others = [c for c in df.columns if c not in keys]
     if cluster_by:
         df = df.repartition(*cluster_by)
@@ -37,9 +44,9 @@ def first_per_key(df: DataFrame, keys: Sequence[str], cluster_by: Sequence[str]
     return reduced.select(*[F.col(c) if c in keys else F.col(f"{_ROW}.{c}").alias(c) for c in df.columns])
 
 
-def dedupe_plays(plays: DataFrame, cluster_by_game: bool = False) -> DataFrame:
+def dedupe_plays(plays: DataFrame, cluster_by_game: bool = False, upto: str | None = None) -> DataFrame:
     """Each play of each game once: ``first_per_key`` on ``(gamePk, play_idx)``."""
-    return first_per_key(plays, ["gamePk", "play_idx"], ["gamePk"] if cluster_by_game else None)
+    return first_per_key(plays, ["gamePk", "play_idx"], ["gamePk"] if cluster_by_game else None, upto)
 
 
 def first_linescore_per_game(linescores: DataFrame) -> DataFrame:

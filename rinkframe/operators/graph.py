@@ -78,7 +78,7 @@ def teammate_components(player_seasons: DataFrame) -> DataFrame:
 def assist_edges(plays: DataFrame) -> DataFrame:
     """Weighted assister -> scorer edges: weight 1 per assist slot of a goal,
     self-edges ignored."""
-    goals = dedupe_plays(plays).where(
+    goals = dedupe_plays(plays, upto="p3_type").where(
         S.null_safe_eq("event", "Goal") & S.null_safe_eq("p1_type", "Scorer") & F.col("p1_id").isNotNull()
     )
     slots = F.array(*[F.when(F.col(f"p{n}_type") == "Assist", F.col(f"p{n}_id")) for n in (2, 3)])

@@ -25,7 +25,7 @@ def xg_rows(plays: DataFrame) -> DataFrame:
     """Distinct located in-rink attempts of periods 1-3 with the model inputs:
     distance and angle to the goal, and the goal label."""
     pts = folded_points(
-        attempts(dedupe_plays(plays))
+        attempts(dedupe_plays(plays, upto="p1_type"))
         .where(F.col("period").isin(1, 2, 3) & F.col("x_coordinate").isNotNull() & F.col("y_coordinate").isNotNull())
     ).where(S.in_half_rink())
     return pts.select(
@@ -60,7 +60,7 @@ def xg_model(plays: DataFrame) -> DataFrame:
     row per attempt, but the training set is bounded by the distinct rink
     positions however many attempts there are.  The counts are one
     aggregation with partial aggregation before the shuffle; the scoring
-    pass is a map over the attempts."""
+    pass is a map over the attempts.  Plays without located attempts give no rows."""
     checkpoint_root(plays.sparkSession)
     # The located attempts (narrow rows) are written once to the checkpoint
     # folder: the counts and the scoring pass both read them, so the plays
@@ -78,6 +78,8 @@ def xg_model(plays: DataFrame) -> DataFrame:
         )),
     ).where(F.col("weight") > 0)
     train = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(_features(weighted)).checkpoint()
+    if train.isEmpty():
+        return rows.select("gamePk", "play_idx", "p_id", "season", "is_goal", F.lit(None).cast("double").alias("xg"))
     model = LogisticRegression(
         maxIter=200, regParam=0.0, tol=1e-12, standardization=True, weightCol="weight"
     ).fit(train)

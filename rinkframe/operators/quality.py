@@ -17,7 +17,7 @@ def plays_vs_linescores(plays: DataFrame, linescores: DataFrame) -> DataFrame:
     """Each game side's goals and shots on goal, stored against counted."""
     ls = first_per_key(linescores, ["gamePk"])
     counted = (
-        dedupe_plays(plays, cluster_by_game=True)
+        dedupe_plays(plays, cluster_by_game=True, upto="team_id")
         .where(F.col("period").isin(*GAME_PERIODS) & F.col("team_id").isNotNull())
         .groupBy("gamePk", "team_id")
         .agg(
@@ -47,7 +47,7 @@ def plays_vs_linescores(plays: DataFrame, linescores: DataFrame) -> DataFrame:
 def plays_vs_season_stats(plays: DataFrame, season_stats: DataFrame) -> DataFrame:
     """Each player-season's stored goals, assists and shots against plays."""
     stats = first_per_key(season_stats, ["p_id", "season"]).select("p_id", "season", "goals", "assists", "shots")
-    p = dedupe_plays(plays).where(F.col("period").isin(*GAME_PERIODS))
+    p = dedupe_plays(plays, upto="p3_type").where(F.col("period").isin(*GAME_PERIODS))
     goal = S.null_safe_eq("event", "Goal")
     scorer = goal & S.null_safe_eq("p1_type", "Scorer") & F.col("p1_id").isNotNull()
     shot = scorer | (S.null_safe_eq("event", "Shot") & S.null_safe_eq("p1_type", "Shooter") & F.col("p1_id").isNotNull())
@@ -81,6 +81,24 @@ def plays_vs_season_stats(plays: DataFrame, season_stats: DataFrame) -> DataFram
     )
 
 
+def penalty_minutes_check(season_stats: DataFrame, plays: DataFrame, penalties: DataFrame) -> DataFrame:
+    """Each player-season's stored penalty minutes against the lengths of the
+    penalties they took in plays.  A penalty stored twice has one length, the
+    largest; one without a stored length counts as ``unknown`` and adds nothing."""
+    stats = first_per_key(season_stats, ["p_id", "season"], upto="pim").select("p_id", "season", "pim")
+    taken = dedupe_plays(plays, upto="p1_type").where(
+        F.col("period").isin(*GAME_PERIODS) & S.null_safe_eq("event", "Penalty")
+        & S.null_safe_eq("p1_type", "PenaltyOn") & F.col("p1_id").isNotNull()
+    ).select("gamePk", "play_idx", F.col("p1_id").alias("p_id"), "season")
+    lengths = penalties.groupBy("gamePk", "play_idx").agg(F.max("penaltyMinutes").alias("minutes"))
+    counted = taken.join(lengths, ["gamePk", "play_idx"], "left").groupBy("p_id", "season").agg(
+        F.count(F.lit(1)).alias("penalties"), F.sum("minutes").alias("play_pim"), F.count_if(F.col("minutes").isNull()).alias("unknown"))
+    zero = F.lit(0).cast("long")
+    found = stats.join(counted, ["p_id", "season"], "left").select(
+        "p_id", "season", "pim", *[F.coalesce(c, zero).alias(c) for c in ("penalties", "play_pim", "unknown")])
+    return found.withColumn("pim_match", F.coalesce(F.col("pim") == F.col("play_pim"), F.lit(False)))
+
+
 def season_stats_conflicts(season_stats: DataFrame) -> DataFrame:
     """Player-seasons stored more than once, and whether the copies differ
     (rows are equal when every column is equal or both null)."""
@@ -114,7 +132,7 @@ def player_name_variants(plays: DataFrame) -> DataFrame:
 
 
 def players_missing_stats(plays: DataFrame, season_stats: DataFrame) -> DataFrame:
-    counted = attempts(dedupe_plays(plays)).groupBy("p_id", "season").agg(F.count(F.lit(1)).alias("attempts"))
+    counted = attempts(dedupe_plays(plays, upto="p1_type")).groupBy("p_id", "season").agg(F.count(F.lit(1)).alias("attempts"))
     return counted.join(season_stats.select("p_id", "season"), ["p_id", "season"], "left_anti")
 
 
@@ -137,7 +155,7 @@ def hits_vs_season_stats(plays: DataFrame, season_stats: DataFrame) -> DataFrame
     never matches."""
     stats = first_per_key(season_stats, ["p_id", "season"]).select("p_id", "season", "hits")
     counted = (
-        dedupe_plays(plays)
+        dedupe_plays(plays, upto="p1_type")
         .where(F.col("period").isin(*GAME_PERIODS) & S.null_safe_eq("event", "Hit")
                & S.null_safe_eq("p1_type", "Hitter") & F.col("p1_id").isNotNull())
         .groupBy(F.col("p1_id").alias("p_id"), "season")
@@ -190,6 +208,19 @@ SELECT s.p_id, s.season, s.goals, coalesce(g.n, 0)::BIGINT AS play_goals,
 FROM s LEFT JOIN g USING (p_id, season) LEFT JOIN a USING (p_id, season) LEFT JOIN h USING (p_id, season)
 """
 
+# Stored penalty minutes against the lengths of the penalties in plays.
+PENALTY_MINUTES_CHECK_SQL = f"""
+WITH s AS ({FIRST_SEASON_STATS_SQL}),
+l AS (SELECT gamePk, play_idx, max(penaltyMinutes) AS minutes FROM penalties GROUP BY ALL),
+t AS (SELECT d.p1_id AS p_id, d.season, l.minutes FROM ({DEDUPE_PLAYS_SQL}) d LEFT JOIN l USING (gamePk, play_idx)
+      WHERE d.period IN (1, 2, 3, 4) AND d.event = 'Penalty' AND d.p1_type = 'PenaltyOn'),
+c AS (SELECT p_id, season, count(*) AS penalties, coalesce(sum(minutes), 0) AS play_pim,
+             count(*) - count(minutes) AS unknown FROM t GROUP BY p_id, season)
+SELECT s.p_id, s.season, s.pim, coalesce(penalties, 0)::BIGINT AS penalties, coalesce(play_pim, 0)::BIGINT AS play_pim,
+       coalesce(unknown, 0)::BIGINT AS unknown, coalesce(s.pim = coalesce(play_pim, 0), false) AS pim_match
+FROM s LEFT JOIN c USING (p_id, season)
+"""
+
 # Player-seasons stored more than once, and whether the copies differ.
 SEASON_STATS_CONFLICTS_SQL = """
 WITH c AS (SELECT p_id, season, count(*) AS copies FROM season_stats GROUP BY p_id, season HAVING count(*) >= 2),

@@ -14,7 +14,8 @@ from rinkframe import schemas
 from rinkframe.functions import scalars as S
 from rinkframe.functions import text as T
 from rinkframe.operators import shots as SH
-from rinkframe.operators.dedupe import FIRST_SEASON_STATS_SQL, first_per_key, first_row_sql
+from rinkframe.operators.dedupe import DEDUPE_PLAYS_SQL, FIRST_SEASON_STATS_SQL, dedupe_plays, first_per_key, first_row_sql
+from rinkframe.operators.stats import GAME_PERIODS, slot_ids
 
 # Statistics of the report's "Other Statistics" table.
 REPORT_STATS = (
@@ -107,7 +108,12 @@ def goal_stat_rows(goal_stats: DataFrame) -> DataFrame:
 def _stat_text(name: str):
     """Integers in plain decimal, doubles as their shortest round-trip text,
     text unchanged; null stays null."""
-    return F.col(name).cast("string")
+    text = F.col(name).cast("string")
+    if schemas.SEASON_STATS[name].dataType.typeName() != "double":
+        return text
+    # Very small and large doubles come with an exponent.
+    plain = F.regexp_replace(text.try_cast("decimal(38,20)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
 def report_stats(season_stats: DataFrame) -> DataFrame:
@@ -241,6 +247,28 @@ def player_report(plays, goal_stats, season_stats, rankings, player_seasons) ->
     return out
 
 
+def goalie_report(plays: DataFrame, player_seasons: DataFrame) -> DataFrame:
+    """One row per goalie-season: header, shots and goals faced in each period,
+    save share, and the points of the half rink from which goals were scored."""
+    goal = F.col("event") == "Goal"
+    faced = (
+        dedupe_plays(plays, upto="p4_type")
+        .where(F.col("period").isin(*GAME_PERIODS) & F.col("event").isin("Shot", "Goal"))
+        .select("season", "period", "event", S.fold_x().alias("x"), S.fold_y().alias("y"), F.explode(slot_ids("Goalie")).alias("p_id"))
+    )
+    located_goal = goal & F.col("x").isNotNull() & F.col("y").isNotNull()
+    counts = faced.groupBy("p_id", "season").agg(
+        F.count(F.lit(1)).alias("shots"), F.count_if(goal).alias("goals"),
+        *[F.count_if(F.col("period") == n).alias(f"shots_{n}") for n in GAME_PERIODS],
+        *[F.count_if(goal & (F.col("period") == n)).alias(f"goals_{n}") for n in GAME_PERIODS],
+        F.sort_array(F.collect_list(F.when(located_goal, F.struct("x", "y")))).alias("goal_points"),
+    )
+    periods = [f"{what}_{n}" for what in ("shots", "goals") for n in GAME_PERIODS]
+    return counts.join(report_header(player_seasons), ["p_id", "season"], "left").select(
+        "p_id", "season", "fullName", "team_id", "team_name", "season_label", "shots", "goals",
+        S.share_pct(F.col("shots") - F.col("goals"), "shots").alias("save_pct"), *periods, "goal_points")
+
+
 def _left_join_null_safe(left: DataFrame, right: DataFrame, key) -> DataFrame:
     """Left join on ``key`` where a null key part matches a null (a
     player-season with an unknown season is still one player-season)."""
@@ -286,6 +314,30 @@ SELECT p_id, season, fullName, team_id, team_name,
   FROM player_seasons) WHERE rn_ = 1
 """
 
+_FACED_SQL = ", ".join(
+    [f"count(*) FILTER (WHERE period = {n})::BIGINT AS shots_{n}" for n in (1, 2, 3, 4)]
+    + [f"count(*) FILTER (WHERE period = {n} AND event = 'Goal')::BIGINT AS goals_{n}" for n in (1, 2, 3, 4)]
+)
+
+# Shots and goals faced per goalie-season, with the header of the same key.
+GOALIE_REPORT_SQL = f"""
+WITH f AS (
+  SELECT season, period, event,
+         CASE WHEN x_coordinate >= 0 THEN 0.0 - x_coordinate ELSE x_coordinate END + 0.0 AS x,
+         CASE WHEN x_coordinate >= 0 THEN 0.0 - y_coordinate ELSE y_coordinate END + 0.0 AS y,
+         unnest(list_distinct([CASE WHEN p1_type = 'Goalie' THEN p1_id END, CASE WHEN p2_type = 'Goalie' THEN p2_id END,
+                               CASE WHEN p3_type = 'Goalie' THEN p3_id END, CASE WHEN p4_type = 'Goalie' THEN p4_id END])) AS p_id
+  FROM ({DEDUPE_PLAYS_SQL}) WHERE period IN (1, 2, 3, 4) AND event IN ('Shot', 'Goal')),
+c AS (SELECT p_id, season, count(*)::BIGINT AS shots, count(*) FILTER (WHERE event = 'Goal')::BIGINT AS goals, {_FACED_SQL},
+             coalesce(list({{'x': x, 'y': y}} ORDER BY x, y)
+               FILTER (WHERE event = 'Goal' AND x IS NOT NULL AND y IS NOT NULL), []) AS goal_points
+      FROM f WHERE p_id IS NOT NULL GROUP BY p_id, season)
+SELECT c.p_id, c.season, fullName, team_id, team_name, season_label, shots, goals,
+       ((2000 * (shots - goals) + shots) // (2 * shots))::DOUBLE / 10 AS save_pct,
+       shots_1, shots_2, shots_3, shots_4, goals_1, goals_2, goals_3, goals_4, goal_points
+FROM c LEFT JOIN ({REPORT_HEADER_SQL}) h USING (p_id, season)
+"""
+
 # The 13 rank columns as (stat, value) rows, nulls kept.
 RANK_ROWS_SQL = f"""
 SELECT p_id, season, stat, value

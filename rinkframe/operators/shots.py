@@ -102,7 +102,7 @@ def shot_map(plays: DataFrame) -> DataFrame:
 def shot_zone_grid(plays: DataFrame, cells: int = 10) -> DataFrame:
     """Attempts and goals per cell of a cells x cells grid over the folded
     half rink (deduplicated plays, all periods)."""
-    pts = folded_points(attempts(dedupe_plays(plays))).where(S.in_half_rink())
+    pts = folded_points(attempts(dedupe_plays(plays, upto="p1_type"))).where(S.in_half_rink())
     width, height = S.RINK_X / cells, 2 * S.RINK_Y / cells
     zx = F.least(F.floor((F.col("x") + S.RINK_X) / width), F.lit(cells - 1)).cast("int")
     zy = F.least(F.floor((F.col("y") + S.RINK_Y) / height), F.lit(cells - 1)).cast("int")
@@ -125,7 +125,7 @@ def located_distances(plays: DataFrame) -> DataFrame:
 def shot_distance_stats(plays: DataFrame) -> DataFrame:
     """Per (p_id, season): located attempts and their distance to the goal
     (deduplicated plays; off-rink points count)."""
-    return located_distances(dedupe_plays(plays)).groupBy("p_id", "season").agg(
+    return located_distances(dedupe_plays(plays, upto="p1_type")).groupBy("p_id", "season").agg(
         F.count(F.lit(1)).alias("located"),
         F.avg("distance").alias("avg_distance"),
         F.min("distance").alias("min_distance"),
@@ -152,7 +152,7 @@ def rebound_attempts(plays: DataFrame, max_gap_seconds: int = 3) -> DataFrame:
     from pyspark.sql import Window
 
     att = (
-        attempts(dedupe_plays(plays, cluster_by_game=True))
+        attempts(dedupe_plays(plays, cluster_by_game=True, upto="p1_type"))
         .withColumn("t", S.clock_seconds("periodTime"))
         .where(F.col("t").isNotNull() & F.col("period").isNotNull() & F.col("team_id").isNotNull())
     )

@@ -36,7 +36,7 @@ def _goals(plays: DataFrame) -> DataFrame:
 
 def team_period_goals(plays: DataFrame) -> DataFrame:
     return (
-        dedupe_plays(plays)
+        dedupe_plays(plays, upto="team_id")
         .where(S.null_safe_eq("event", "Goal") & F.col("team_id").isNotNull() & F.col("period").isNotNull())
         .groupBy("team_id", "season", "period")
         .agg(F.count(F.lit(1)).alias("goals"))
@@ -46,7 +46,7 @@ def team_period_goals(plays: DataFrame) -> DataFrame:
 def goalie_save_pct(plays: DataFrame) -> DataFrame:
     """Shots and goals faced per goalie-season (periods 1-4)."""
     faced = (
-        dedupe_plays(plays)
+        dedupe_plays(plays, upto="p4_type")
         .where(F.col("period").isin(*GAME_PERIODS) & F.col("event").isin("Shot", "Goal"))
         .select("season", "event", F.explode(slot_ids("Goalie")).alias("goalie_id"))
     )
@@ -60,7 +60,7 @@ def goalie_save_pct(plays: DataFrame) -> DataFrame:
 
 def assist_pairs(plays: DataFrame) -> DataFrame:
     """How many goals each player assisted for each scorer, per season."""
-    goals = _goals(dedupe_plays(plays)).select(
+    goals = _goals(dedupe_plays(plays, upto="p3_type")).select(
         "season", F.col("p1_id").alias("scorer_id"), F.explode(slot_ids("Assist", (2, 3))).alias("assister_id")
     )
     return goals.groupBy("season", "scorer_id", "assister_id").agg(F.count(F.lit(1)).alias("goals"))
@@ -72,7 +72,7 @@ def top_scorers(plays: DataFrame, k: int = 10) -> DataFrame:
     ``rank() <= k`` is planned with a group limit before the shuffle, so each
     task forwards at most k (plus ties) scorers per season."""
     goals = (
-        _goals(dedupe_plays(plays)).where(F.col("period").isin(*GAME_PERIODS))
+        _goals(dedupe_plays(plays, upto="p1_type")).where(F.col("period").isin(*GAME_PERIODS))
         .groupBy("season", F.col("p1_id").alias("p_id"))
         .agg(F.count(F.lit(1)).alias("goals"))
     )
@@ -83,7 +83,7 @@ def top_scorers(plays: DataFrame, k: int = 10) -> DataFrame:
 
 
 def faceoff_win_pct(plays: DataFrame) -> DataFrame:
-    faceoffs = dedupe_plays(plays).where(S.null_safe_eq("event", "Faceoff"))
+    faceoffs = dedupe_plays(plays, upto="p2_type").where(S.null_safe_eq("event", "Faceoff"))
     wins = faceoffs.where(S.null_safe_eq("p1_type", "Winner") & F.col("p1_id").isNotNull()).select(
         F.col("p1_id").alias("p_id"), "season", F.lit(1).alias("w"), F.lit(0).alias("l"))
     losses = faceoffs.where(S.null_safe_eq("p2_type", "Loser") & F.col("p2_id").isNotNull()).select(
@@ -163,7 +163,7 @@ def player_event_roles(plays: DataFrame) -> DataFrame:
     slots = F.array(*[F.struct(F.col(f"p{n}_id").alias("p_id"), F.col(f"p{n}_type").alias("role"))
                       for n in (1, 2, 3, 4)])
     taken = (
-        dedupe_plays(plays)
+        dedupe_plays(plays, upto="p4_type")
         .where(F.col("event").isNotNull())
         .select("gamePk", "play_idx", "season", "event", F.explode(F.array_distinct(slots)).alias("s"))
         .where(F.col("s.p_id").isNotNull() & F.col("s.role").isNotNull())

@@ -241,6 +241,10 @@ def hits_vs_season_stats(spark: SparkSession, root: str) -> DataFrame:
     return Q.hits_vs_season_stats(_t(spark, root, "plays"), _t(spark, root, "season_stats"))
 
 
+def penalty_minutes_check(spark: SparkSession, root: str) -> DataFrame:
+    return Q.penalty_minutes_check(_t(spark, root, "season_stats"), _t(spark, root, "plays"), _t(spark, root, "penalties"))
+
+
 def players_missing_stats(spark: SparkSession, root: str) -> DataFrame:
     return Q.players_missing_stats(_t(spark, root, "plays"), _t(spark, root, "season_stats"))
 
@@ -263,6 +267,10 @@ def player_report(spark: SparkSession, root: str) -> DataFrame:
     return RP.player_report(*_report_tables(spark, root))
 
 
+def goalie_report(spark: SparkSession, root: str) -> DataFrame:
+    return RP.goalie_report(_t(spark, root, "plays"), _t(spark, root, "player_seasons"))
+
+
 def validate_report_requests(spark: SparkSession, root: str) -> DataFrame:
     return RP.validate_report_requests(_t(spark, root, "report_requests"))
 

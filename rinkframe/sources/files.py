@@ -11,6 +11,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MALFORMED = "_corrupt_record"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -73,24 +76,15 @@ def write_jsonl(df: DataFrame, path: str, encoding: str = "UTF-8") -> str:
 
 
 def read_jsonl(spark: SparkSession, path: str, schema=None, encoding: str | None = None) -> DataFrame:
-    """Read JSON lines; with no schema the schema is inferred.  A trailing
-    newline can leave one all-null record in files written by other tools,
-    which is dropped."""
+    """Read JSON lines.  With no schema it is inferred, and malformed lines, if there
+    are any, keep their text in a column ``_corrupt_record``.  With a schema a
+    malformed line is an error, so that none is lost."""
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("mode", "FAILFAST")
     if encoding:
         reader = reader.option("encoding", encoding)
-    df = reader.json(path)
-    cols = [c for c in df.columns if c != "_corrupt_record"]
-    if not cols:
-        return df
-    from pyspark.sql import functions as F
-
-    any_value = F.lit(False)
-    for c in cols:
-        any_value = any_value | F.col(c).isNotNull()
-    return df.where(any_value)
+    return reader.json(path)
 
 
 def convert_json_dir(spark: SparkSession, src: str, dst: str, suffix: str = ".json") -> list[tuple[str, str]]:
@@ -98,14 +92,24 @@ def convert_json_dir(spark: SparkSession, src: str, dst: str, suffix: str = ".js
     Parquet table ``dst/<name>``; other entries are ignored.  An entry is a
     JSON-lines file or a folder of JSON-lines part files (as Spark writes
     them).  Refuses to overwrite an existing table; schemas are inferred.
-    Returns (table, path) pairs."""
+    Malformed lines are set aside with their text in ``dst/<name>-malformed``.
+    Returns (table, path) pairs of the converted tables."""
     done = []
     for name, _is_file in sorted(list_dir(spark, src)):
         if not name.endswith(suffix) or name.startswith(("_", ".")):
             continue
         table = name[: -len(suffix)]
         out = f"{dst.rstrip('/')}/{table}"
-        write_table(read_jsonl(spark, f"{src.rstrip('/')}/{name}"), out)
+        path = f"{src.rstrip('/')}/{name}"
+        rows = read_jsonl(spark, path)
+        if rows.columns == [MALFORMED]:
+            # Not one line can be read.
+            write_table(spark.read.text(path).withColumnRenamed("value", MALFORMED), f"{out}-malformed")
+            continue
+        if MALFORMED in rows.columns:
+            write_table(rows.where(F.col(MALFORMED).isNotNull()), f"{out}-malformed")
+            rows = rows.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
+        write_table(rows, out)
         done.append((table, out))
     return done
 

@@ -18,6 +18,16 @@ EMPTY_BODY = "empty_body"
 MALFORMED = "malformed"
 
 
+def is_json_object(body: Column) -> Column:
+    """The whole text is one JSON object, in double quotes.
+
+    Spark's parsers stop at the end of the first value, so the body is put in a list
+    before an element of its own: what follows the object then breaks the list."""
+    followed = F.get_json_object(F.concat(F.lit("["), body, F.lit(',"end of body"]')), "$[1]")
+    malformed = F.from_json(body, "_corrupt_record string", {"allowSingleQuotes": "false"})["_corrupt_record"]
+    return F.coalesce(body.rlike(r"^[ \t\r\n]*\{") & malformed.isNull() & (followed == "end of body"), F.lit(False))
+
+
 def rejection_reason(status: Column | str = "status", body: Column | str = "body") -> Column:
     """Why a response cannot be used, or null when it can; first match wins."""
     status = F.col(status) if isinstance(status, str) else status
@@ -25,8 +35,8 @@ def rejection_reason(status: Column | str = "status", body: Column | str = "body
     return (
         F.when(status.isNull(), F.lit(NO_RESPONSE))
         .when((status < 200) | (status > 399), F.lit(HTTP_ERROR))
-        .when(body.isNull() | (F.trim(body) == "null"), F.lit(EMPTY_BODY))
-        .when(F.json_object_keys(body).isNull(), F.lit(MALFORMED))
+        .when(body.isNull() | (body.rlike(r"^[ \t\r\n]*null[ \t\r\n]*\z")), F.lit(EMPTY_BODY))
+        .when(~is_json_object(body), F.lit(MALFORMED))
     )
 
 
@@ -115,7 +125,7 @@ def rejection_reason_sql(status: str = "status", body: str = "body") -> str:
     return (
         f"CASE WHEN {status} IS NULL THEN 'no_response' "
         f"WHEN {status} < 200 OR {status} > 399 THEN 'http_error' "
-        f"WHEN {body} IS NULL OR trim({body}) = 'null' THEN 'empty_body' "
+        f"WHEN {body} IS NULL OR regexp_full_match({body}, '\\s*null\\s*') THEN 'empty_body' "
         f"WHEN NOT coalesce(json_valid({body}) AND json_type({body}) = 'OBJECT', false) THEN 'malformed' END"
     )
 
@@ -141,7 +151,7 @@ def usable_sql(table: str, where: str = "TRUE") -> str:
     """SQL for the usable responses of ``table`` that also satisfy ``where``."""
     return (
         f"SELECT * FROM {table} WHERE ({where}) AND status BETWEEN 200 AND 399 AND body IS NOT NULL "
-        f"AND trim(body) <> 'null' AND coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false)"
+        f"AND coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false)"
     )
 
 

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "plays", "linescores", "season_stats", "goal_stats", "rankings", "player_seasons",
-    "feed_docs", "schedule_docs", "roster_docs", "stat_docs", "people_docs", "report_requests",
+    "feed_docs", "schedule_docs", "roster_docs", "stat_docs", "people_docs", "report_requests", "penalties",
 )
 
 
@@ -31,6 +31,8 @@ def _norm(v, digits: int):
         if math.isnan(v):
             return "nan"
         return float(f"{v:.{digits}g}") + 0.0
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
@@ -39,8 +41,6 @@ def _norm(v, digits: int):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if hasattr(v, "asDict"):
-        return _norm(tuple(v), digits)
     return v
 
 

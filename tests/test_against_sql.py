@@ -38,9 +38,11 @@ CASES = {
     "plays_vs_linescores": quality.PLAYS_VS_LINESCORES_SQL,
     "plays_vs_season_stats": quality.PLAYS_VS_SEASON_STATS_SQL,
     "season_stats_conflicts": quality.SEASON_STATS_CONFLICTS_SQL,
+    "penalty_minutes_check": quality.PENALTY_MINUTES_CHECK_SQL,
     "players_missing_stats": quality.PLAYERS_MISSING_STATS_SQL,
     "stint_number_check": quality.STINT_NUMBER_CHECK_SQL,
     "latest_team": report.LATEST_TEAM_SQL,
+    "goalie_report": report.GOALIE_REPORT_SQL,
     "report_header": report.REPORT_HEADER_SQL,
     "rank_rows": report.RANK_ROWS_SQL,
     "ordered_rankings": report.ORDERED_RANKINGS_SQL,

@@ -274,3 +274,29 @@ def test_one_long_chain_is_one_component(spark):
 
     chain = spark.range(499).selectExpr("explode(array(500 - id, 499 - id)) AS node", "id AS grp")
     assert [row[0] for row in group_components(chain).select("label").distinct().collect()] == [1]
+
+
+def test_frequent_ids_above_double_precision_stay_whole(spark):
+    from rinkframe.operators.approx import misra_gries
+
+    big = 1152921504606846977
+    ids = spark.createDataFrame([(big,)] * 5 + [(0,)] * 3, "p_id bigint").repartition(4)
+    assert {r.p_id: r.attempts for r in misra_gries(ids, capacity=10, fan_in=2).collect()} == {big: 5, 0: 3}
+
+
+def test_small_and_large_doubles_print_without_exponent(spark):
+    from rinkframe import schemas
+    from rinkframe.operators.report import other_stat_rows
+
+    values = [0.0005, 12345678.0, 51.25]
+    rows = [tuple(n if f.name == "p_id" else "20202021" if f.name == "season" else value if f.name == "faceOffPct" else None
+                  for f in schemas.SEASON_STATS.fields) for n, value in enumerate(values)]
+    found = other_stat_rows(spark.createDataFrame(rows, schemas.SEASON_STATS)).where("stat = 'faceOffPct'").orderBy("p_id")
+    assert [row.value for row in found.collect()] == ["0.0005", "12345678.0", "51.25"]
+
+
+def test_expected_goals_of_no_plays(spark):
+    from rinkframe import schemas
+    from rinkframe.operators.models import goals_above_expected
+
+    assert goals_above_expected(spark.createDataFrame([], schemas.PLAYS)).collect() == []

@@ -110,3 +110,31 @@ def test_quarantine_reasons(spark, root, tmp_path):
             if why:
                 want.append((t, r["response_id"], r["url"], r["status"], why))
     assert got == norm(want)
+
+
+def test_malformed_json_lines_are_set_aside(spark, tmp_path):
+    from rinkframe.sources import files
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made up for the test: the second line breaks off, as an interrupted run leaves it.
+    (landing / "games.json").write_text('{"gamePk": 1, "season": null}\n{"gamePk": 2, "sea\n{"gamePk": 3, "season": "20202021"}\n')
+    (landing / "broken.json").write_text('{"gamePk"\n')
+    out = str(tmp_path / "tables")
+    assert files.convert_json_dir(spark, str(landing), out) == [("games", f"{out}/games")]
+    assert sorted(row.gamePk for row in spark.read.parquet(f"{out}/games").collect()) == [1, 3]
+    assert [row[files.MALFORMED] for row in spark.read.parquet(f"{out}/games-malformed").collect()] == ['{"gamePk": 2, "sea']
+    assert spark.read.parquet(f"{out}/broken-malformed").count() == 1
+
+
+def test_only_whole_json_objects_are_usable(spark):
+    from rinkframe.sources.responses import rejection_reason
+
+    # Bodies made up for the test.
+    reasons = {
+        '{"a": [1, {"b": "it\'s"}]}\n': None, '{}': None, '{"a": 1, "a": 2}': None,
+        '{"a": 1} trailing': "malformed", '{"a": 1}}': "malformed", '{"a": 1}]': "malformed", '{"a": 1}{"b": 2}': "malformed",
+        "{'a': 1}": "malformed", '{"a": ': "malformed", "": "malformed", "[1]": "malformed", "null\n": "empty_body",
+    }
+    rows = spark.createDataFrame([(200, body) for body in reasons], "status int, body string")
+    assert {row.body: row.reason for row in rows.select("body", rejection_reason().alias("reason")).collect()} == reasons

@@ -42,3 +42,8 @@ def test_shot_shares_reads_only_needed_columns(spark, sf):
     text = plan(jobs.shot_shares(spark, sf))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
     assert sorted(f.split(":")[0] for f in schema.split(",")) == ["event", "p1_id", "p1_type", "season"]
+
+
+@pytest.mark.parametrize("name", ["team_period_goals", "goalie_save_pct", "top_scorers", "shot_zone_grid", "players_missing_stats"])
+def test_reduced_plays_are_read_without_names(spark, sf, name):
+    assert "p1_name" not in plan(getattr(jobs, name)(spark, sf))
