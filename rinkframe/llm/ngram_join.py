@@ -173,11 +173,13 @@ def near_duplicates(
                 if len(shown) > 2_000_000:
                     shown.clear()
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
-                ], ["doc_id", "n_shingles", "class", "prefix"])
+                    part.column(0), part.column(2), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
+                ], ["doc_id", "row_key", "n_shingles", "class", "prefix"])
 
-    described = materialize(docs.select(F.col(doc_id), F.col(text).cast("binary")).mapInArrow(
-        describe, f"doc_id {id_type}, n_shingles bigint, class bigint, prefix array<bigint>"), f"{folder}/documents")
+    # Names a row by its content, so that rows without an id or with a repeated one can be found again.
+    row_key = F.xxhash64(doc_id, text).alias("row_key")
+    described = materialize(docs.select(F.col(doc_id), F.col(text).cast("binary"), row_key).mapInArrow(
+        describe, f"doc_id {id_type}, row_key bigint, n_shingles bigint, class bigint, prefix array<bigint>"), f"{folder}/documents")
 
     # 1. Classes that share enough of the hashes they show.
     posted = described.where("prefix IS NOT NULL").select("class", "n_shingles", F.explode("prefix").alias("hash"))
@@ -187,8 +189,10 @@ def near_duplicates(
     lowest = F.ceil(n * percent / 100)
     needed = F.greatest(F.lit(1), F.ceil((lowest - F.ceil(lowest * percent / 100)) / 3))
     able = posted.join(shared, "hash").groupBy("class", "n_shingles").agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= needed)
-    # One document of each class lends its text.
-    lenders = described.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id")).join(able.select("class"), "class", "left_semi")
+    # One document of each class lends its text.  While the list of lenders is small, Spark
+    # sends it to the texts; beyond that, both are shuffled.
+    lenders = described.where("class IS NOT NULL").groupBy("class").agg(F.min("row_key").alias("row_key"))
+    lenders = materialize(lenders.join(able.select("class"), "class", "left_semi"), f"{folder}/lenders")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,8 +201,11 @@ def near_duplicates(
                 sets = [shingles(content, width).view(np.int64) for content in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"])
 
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text")).join(lenders, "doc_id")
-    sets = materialize(texts.select("class", "text").mapInArrow(whole, "class bigint, shingles array<bigint>").dropDuplicates(["class"]), f"{folder}/sets")
+    texts = docs.select(row_key, F.col(text).cast("binary").alias("text")).join(lenders, "row_key")
+    sets = materialize(texts.select("class", "text").mapInArrow(whole, "class bigint, shingles array<bigint>"), f"{folder}/sets")
+    if not sets.groupBy("class").count().where("count > 1").isEmpty():
+        # Rows that are repeated whole.
+        sets = materialize(sets.dropDuplicates(["class"]), f"{folder}/distinct-sets")
 
     # 2. Blocks of classes that share one of their rarest shingles.
     held = sets.select("class", F.size("shingles").alias("n"), F.explode("shingles").alias("hash"))
@@ -209,10 +216,11 @@ def near_duplicates(
     blocks = group_components(keys).select(F.col("node").alias("class"), F.col("label").alias("block"))
 
     # 3. Search within blocks.  A block too large for a task is cut into parts, and each pair of parts is a task.
-    blocked = materialize(sets.join(blocks, "class"), f"{folder}/blocks")
-    sizes = blocked.groupBy("block").agg(F.ceil(F.sum(F.size("shingles")) / block_shingles).cast("int").alias("parts"), F.count(F.lit(1)).alias("n"))
-    part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
-    tasks = blocked.join(sizes.where("n > 1").drop("n"), "block").withColumn("part", part).select(
+    members = sets.select("class", F.size("shingles").alias("n")).join(blocks, "class")
+    sizes = members.groupBy("block").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("parts"), F.count(F.lit(1)).alias("classes"))
+    part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int").alias("part")
+    placed = materialize(members.join(sizes.where("classes > 1"), "block").select("class", "block", "parts", part), f"{folder}/blocks")
+    tasks = sets.join(placed, "class").select(
         "class", "shingles", "block", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(
             F.least(k, "part").alias("i"), F.greatest(k, "part").alias("j")))).alias("pair"))
 
@@ -227,7 +235,7 @@ def near_duplicates(
     # A class linked with none has nothing to tell.
     links = materialize(links, f"{folder}/links")
     joined = group_components(links).withColumnRenamed("node", "class")
-    named = described.drop("prefix").join(joined, "class", "left").withColumn("label", F.coalesce("label", "class"))
+    named = described.drop("prefix", "row_key").join(joined, "class", "left").withColumn("label", F.coalesce("label", "class"))
     names = named.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return named.join(names, "label", "left").select(
         "doc_id", "n_shingles", F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
