@@ -118,6 +118,7 @@ def assist_pagerank(plays: DataFrame, damping: float = 0.85, rel_tol: float = 1e
     jump = (1.0 - damping) / n
     folder = new_work_dir(spark, "pagerank")
     y = nodes.select("p_id", F.lit(1.0 / n).alias("y"))
+    delta = None
     for round_no in range(max_rounds):
         inflow = (
             y.select(F.col("p_id").alias("src"), "y").join(links, "src")
@@ -134,6 +135,8 @@ def assist_pagerank(plays: DataFrame, damping: float = 0.85, rel_tol: float = 1e
             delta = nxt.agg(F.sum(F.abs(F.col("y") - F.col("old")))).first()[0]
             if delta < tol:
                 break
+    else:
+        raise RuntimeError(f"no convergence after {max_rounds} rounds: the scores still change by {delta}")
     total = y.agg(F.sum("y")).first()[0]
     return y.select("p_id", (F.col("y") / F.lit(total)).alias("score"))
 
