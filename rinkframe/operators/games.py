@@ -75,7 +75,7 @@ def linescores(schedules: DataFrame) -> DataFrame:
     return first.select("gamePk", *[F.col(f"f.{f.name}") for f in schemas.LINESCORES.fields[1:]])
 
 
-def feed_plays(feeds: DataFrame, keep_response: bool = False, with_participants: bool = False) -> DataFrame:
+def feed_plays(feeds: DataFrame, keep_response: bool = False) -> DataFrame:
     """One row per ``liveData.plays.allPlays`` element of each feed, in the
     stored plays layout.  Feeds without ``gamePk`` give nothing.  Coordinates
     count only when the object has exactly two keys; participants past the
@@ -104,8 +104,6 @@ def feed_plays(feeds: DataFrame, keep_response: bool = False, with_participants:
         "team_id": p["team"]["id"],
         **S.participant_slots(players, len(PLAYER_SLOTS)),
     }
-    if with_participants:
-        extra = extra + [F.coalesce(F.size(players), F.lit(0)).alias("n_players")]
     return exploded.select(*[c.alias(name) for name, c in cols.items()], *extra)
 
 
@@ -117,7 +115,7 @@ def plays(feeds: DataFrame) -> DataFrame:
 def participant_overflow(feeds: DataFrame) -> DataFrame:
     """Per game, plays listing more than four participants and how many
     participants beyond the fourth a load drops."""
-    doc = R.decode(R.latest_per_url(feeds), schemas.FEED_BODY).where(F.col("doc.gamePk").isNotNull())
+    doc = R.decode(R.latest_per_url(feeds), schemas.FEED_PARTICIPANTS).where(F.col("doc.gamePk").isNotNull())
     per_play = doc.select(
         F.col("doc.gamePk").alias("gamePk"),
         F.explode(F.col("doc.liveData.plays.allPlays")).alias("p"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,29 +31,14 @@ def quarantine(sources: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def write_plays(plays_with_counts: DataFrame, path: str) -> dict:
-    """Write plays that carry ``n_players`` (participants listed per play),
-    and count the plays with more than four participants and the
-    participants the stored layout drops.  Returns the two counts.
-
-    The parsed plays are persisted (memory, spilling to disk) so the bodies
-    are parsed once for both the write and the count.  (An ``Observation``
-    would count during the write, but in this Spark version using one leaves
-    the session unserialisable for later MLlib jobs.)"""
-    staged = plays_with_counts.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        files.write_table(staged.drop("n_players"), path)
-        row = staged.agg(
-            F.count_if(F.col("n_players") > 4).alias("plays_over_four"),
-            F.coalesce(F.sum(F.greatest(F.col("n_players") - 4, F.lit(0))), F.lit(0)).alias("participants_dropped"),
-        ).first()
-    finally:
-        staged.unpersist()
-    counts = row.asDict()
-    if counts["plays_over_four"]:
-        log.warning("%s plays list more than four participants; %s participants dropped",
-                    counts["plays_over_four"], counts["participants_dropped"])
-    return counts
+def write_plays(plays: DataFrame, overflow: DataFrame, path: str) -> None:
+    """Write plays, and warn of participants that the stored layout has no place
+    for, given ``overflow`` (``plays, dropped`` per game).  They are counted from the responses with
+    a narrow schema, so the parsed plays are never held."""
+    files.write_table(plays, path)
+    over, dropped = overflow.agg(F.sum("plays"), F.sum("dropped")).first()
+    if over:
+        log.warning("%s plays list more than four participants; %s participants dropped", over, dropped)
 
 
 def load_plays(spark: SparkSession, feed_docs: DataFrame, out_root: str) -> DataFrame:
@@ -62,7 +46,7 @@ def load_plays(spark: SparkSession, feed_docs: DataFrame, out_root: str) -> Data
     replace it) and their unusable responses under ``out_root/quarantine``."""
     files.write_table(R.rejected_responses(feed_docs, "feed_docs"), f"{out_root.rstrip('/')}/quarantine")
     path = f"{out_root.rstrip('/')}/plays"
-    write_plays(G.feed_plays(R.latest_per_url(feed_docs), with_participants=True), path)
+    write_plays(G.plays(feed_docs), G.participant_overflow(feed_docs), path)
     return spark.read.schema(schemas.PLAYS).parquet(path)
 
 
@@ -94,8 +78,9 @@ def gather_season_range(
     files.write_table(linescores, paths["linescores"])
     stored_games = spark.read.parquet(paths["linescores"]).select("gamePk")
 
-    doc_plays = G.feed_plays(R.latest_per_url(feed_docs), with_participants=True)
-    write_plays(G.restrict_to_ids(doc_plays, stored_games, "gamePk"), paths["plays"])
+    write_plays(
+        G.restrict_to_ids(G.plays(feed_docs), stored_games, "gamePk"),
+        G.restrict_to_ids(G.participant_overflow(feed_docs), stored_games, "gamePk"), paths["plays"])
 
     players = P.roster_player_ids(roster_docs, season_start, season_end)
     for name, rows in (

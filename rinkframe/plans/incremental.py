@@ -5,8 +5,8 @@
   run writes its new games as one part and commits it with a single rename,
   so a run adds all of its games or none, and a rerun finds them stored.
 * Upserts (statistics, stints) replace every stored row of each delivered
-  key and keep the rest unchanged; the result is a pure function of the
-  stored rows and the landed responses, so reruns give the same table.
+  key and keep the rest unchanged.  Each run starts from the table's current
+  version and writes the next one, so reruns give the same table.
 """
 
 from __future__ import annotations
@@ -101,11 +101,13 @@ def refresh_player_seasons(stored: DataFrame, people_docs: DataFrame) -> DataFra
     return kept.unionByName(P.player_seasons(people_docs).select(*stored.columns))
 
 
-def write_version(spark: SparkSession, df: DataFrame, table_dir: str) -> DataFrame:
-    """Write a merge result as a new table folder (never over an old one) and
-    read it back."""
-    path = files.commit_folder(spark, df, table_dir)
-    return spark.read.parquet(path)
+def store_merged(spark: SparkSession, first: DataFrame, delivered: DataFrame, merge, table_dir: str) -> DataFrame:
+    """Merge delivered responses into the table's current version under ``table_dir``
+    (``first`` as long as there is none) and make the result the current version."""
+    current = files.current_version(spark, table_dir)
+    stored = first if current is None else spark.read.schema(first.schema).parquet(current)
+    path = files.commit_version(spark, merge(stored, delivered), table_dir)
+    return spark.read.schema(first.schema).parquet(path)
 
 
 # ---- the same results stated in DuckDB SQL ----------------------------------

@@ -386,29 +386,24 @@ def append_linescores(spark: SparkSession, root: str, parts_dir: str | None = No
     )
 
 
-def _versioned(spark: SparkSession, df: DataFrame, table_dir: str | None, purpose: str, schema) -> DataFrame:
-    path = files.commit_folder(spark, df, _out(spark, table_dir, purpose))
-    return spark.read.schema(schema).parquet(path)
-
-
 def upsert_season_stats(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    merged = INC.upsert_season_stats(_t(spark, root, "season_stats"), _t(spark, root, "stat_docs"))
-    return _versioned(spark, merged, table_dir, "season-stats-versions", schemas.SEASON_STATS)
+    return INC.store_merged(spark, _t(spark, root, "season_stats"), _t(spark, root, "stat_docs"), INC.upsert_season_stats,
+                            _out(spark, table_dir, "season-stats-versions"))
 
 
 def upsert_goal_stats(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    merged = INC.upsert_goal_stats(_t(spark, root, "goal_stats"), _t(spark, root, "stat_docs"))
-    return _versioned(spark, merged, table_dir, "goal-stats-versions", schemas.GOAL_STATS)
+    return INC.store_merged(spark, _t(spark, root, "goal_stats"), _t(spark, root, "stat_docs"), INC.upsert_goal_stats,
+                            _out(spark, table_dir, "goal-stats-versions"))
 
 
 def upsert_rankings(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    merged = INC.upsert_rankings(_t(spark, root, "rankings"), _t(spark, root, "stat_docs"))
-    return _versioned(spark, merged, table_dir, "rankings-versions", schemas.RANKINGS)
+    return INC.store_merged(spark, _t(spark, root, "rankings"), _t(spark, root, "stat_docs"), INC.upsert_rankings,
+                            _out(spark, table_dir, "rankings-versions"))
 
 
 def refresh_player_seasons(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    merged = INC.refresh_player_seasons(_t(spark, root, "player_seasons"), _t(spark, root, "people_docs"))
-    return _versioned(spark, merged, table_dir, "player-seasons-versions", schemas.PLAYER_SEASONS)
+    return INC.store_merged(spark, _t(spark, root, "player_seasons"), _t(spark, root, "people_docs"), INC.refresh_player_seasons,
+                            _out(spark, table_dir, "player-seasons-versions"))
 
 
 # ---- streams ------------------------------------------------------------------------

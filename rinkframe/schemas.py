@@ -186,6 +186,14 @@ FEED_BODY = _struct(
     ("liveData", _struct(("plays", _struct(("allPlays", ArrayType(PLAY_ELEMENT)))))),
 )
 
+# Only what tells how many participants each play lists.
+FEED_PARTICIPANTS = _struct(
+    ("gamePk", LongType()),
+    ("liveData", _struct(("plays", _struct(("allPlays", ArrayType(_struct(
+        ("players", ArrayType(_struct(("playerType", StringType())))),
+    ))))))),
+)
+
 # ``stat`` is a map of raw texts: an absent key and an explicit null differ.
 STATS_BODY = _struct(
     ("stats", ArrayType(_struct(

@@ -114,14 +114,30 @@ def convert_json_dir(spark: SparkSession, src: str, dst: str, suffix: str = ".js
     return done
 
 
-def commit_folder(spark: SparkSession, df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
-    """Append ``df`` to a folder-of-folders table atomically: write it whole
-    under a staging name, then rename it into ``table_dir/part-<id>``."""
-    run = uuid.uuid4().hex
-    staging = f"{table_dir.rstrip('/')}/_staging-{run}"
-    final = f"{table_dir.rstrip('/')}/part-{run}"
-    df.write.mode("errorifexists").format(fmt).save(staging)
-    rename(spark, staging, final)
+def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The newest complete version of a table kept as ``table_dir/version-<number>``,
+    or None if there is none yet."""
+    numbers = [int(name.removeprefix("version-")) for name, is_file in list_dir(spark, table_dir)
+               if not is_file and name.removeprefix("version-").isdecimal()]
+    return f"{table_dir.rstrip('/')}/version-{max(numbers)}" if numbers else None
+
+
+def commit_version(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` whole under a staging name, then rename it to the next version,
+    which thereby becomes the current one.  Older versions stay as they are.  If
+    another run has taken the same number meanwhile, this run raises an error."""
+    folder = table_dir.rstrip("/")
+    current = current_version(spark, folder)
+    final = f"{folder}/version-{int(current.rpartition('-')[2]) + 1 if current else 1}"
+    staging = f"_staging-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(f"{folder}/{staging}")
+    taken = path_exists(spark, final)
+    if not taken:
+        rename(spark, f"{folder}/{staging}", final)
+        # A rename to a folder that exists by now moves into it instead.
+        taken = path_exists(spark, f"{final}/{staging}")
+    if taken:
+        raise FileExistsError(f"another run has written {final}")
     return final
 
 

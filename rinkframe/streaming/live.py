@@ -23,7 +23,7 @@ from rinkframe.operators import games as G
 from rinkframe.operators import shots as SH
 from rinkframe.sources import responses as R
 from rinkframe.sources.responses import latest_sql
-from rinkframe.streaming.sinks import BatchLog, run_available, table_stream
+from rinkframe.streaming.sinks import BATCH_BYTES, BatchLog, run_available, table_stream
 
 # Play times are ISO-8601 UTC instants such as 2020-01-04T19:07:30Z.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
@@ -46,7 +46,7 @@ def event_time(col: str = "dateTime"):
 
 # ---- plays from landed feeds -----------------------------------------------
 
-def stream_load_plays(spark: SparkSession, root: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_load_plays(spark: SparkSession, root: str, out_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep plays current from landed feeds read as a stream.
 
     Each micro-batch logs (a) its usable responses' (url, fetched_at,
@@ -55,7 +55,7 @@ def stream_load_plays(spark: SparkSession, root: str, out_dir: str, files_per_tr
     the logged plays of the newest usable fetch of every URL, so a newer
     fetch of a game replaces its rows and a game's rows always come from one
     response.  No play bodies are kept in streaming state."""
-    feeds = table_stream(spark, root, "feed_docs", schemas.RESPONSE, files_per_trigger)
+    feeds = table_stream(spark, root, "feed_docs", schemas.RESPONSE, batch_bytes)
     fetches = BatchLog(_dir(out_dir, "fetches"))
     plays_log = BatchLog(_dir(out_dir, "plays_log"))
     quarantine = BatchLog(_dir(out_dir, "quarantine"))
@@ -83,13 +83,13 @@ def current_plays(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- running shot shares ---------------------------------------------------
 
-def stream_shot_shares(spark: SparkSession, root: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_shot_shares(spark: SparkSession, root: str, out_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Running goal and on-net shares per player-season while plays arrive.
 
     The counts are streaming aggregation state (checkpointed); each
     micro-batch logs the player-seasons it changed, and the result is each
     player-season's latest logged row."""
-    plays = table_stream(spark, root, "plays", schemas.PLAYS, files_per_trigger)
+    plays = table_stream(spark, root, "plays", schemas.PLAYS, batch_bytes)
     shares = SH.shot_shares(plays)
     log = BatchLog(_dir(out_dir, "shares_log"))
     run_available(shares.writeStream.outputMode("update").foreachBatch(log.write), _dir(out_dir, "_checkpoint"))
@@ -123,13 +123,13 @@ def feed_goal_counts(feeds: DataFrame) -> DataFrame:
     ).select("url", "fetched_at", "response_id", "gamePk", counts.alias("counts"))
 
 
-def stream_live_scores(spark: SparkSession, root: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_live_scores(spark: SparkSession, root: str, out_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Goals per game and team from each URL's newest usable fetch.
 
     Streaming state is one small row per URL: the newest (fetched_at,
     response_id) with that fetch's game and per-team counts, so a newer
     fetch replaces the counts of its game."""
-    feeds = table_stream(spark, root, "feed_docs", schemas.RESPONSE, files_per_trigger)
+    feeds = table_stream(spark, root, "feed_docs", schemas.RESPONSE, batch_bytes)
     newest = feed_goal_counts(feeds).groupBy("url").agg(
         F.max(F.struct("fetched_at", "response_id", "gamePk", "counts")).alias("latest")
     )
@@ -159,10 +159,10 @@ def _hourly(df: DataFrame) -> DataFrame:
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "attempts", "goals")
 
 
-def stream_hourly_attempts(spark: SparkSession, root: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_hourly_attempts(spark: SparkSession, root: str, out_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Attempts and goals per UTC hour of event time; late rows still count
     (windows never close, so the state is one row per hour seen)."""
-    plays = table_stream(spark, root, "plays", schemas.PLAYS, files_per_trigger)
+    plays = table_stream(spark, root, "plays", schemas.PLAYS, batch_bytes)
     hourly = _hourly(_timed_attempts(plays))
     log = BatchLog(_dir(out_dir, "hourly_log"))
     run_available(hourly.writeStream.outputMode("update").foreachBatch(log.write), _dir(out_dir, "_checkpoint"))
@@ -170,12 +170,12 @@ def stream_hourly_attempts(spark: SparkSession, root: str, out_dir: str, files_p
 
 
 def stream_late_drop_windows(spark: SparkSession, root: str, out_dir: str, lateness: str = "2 hours",
-                             files_per_trigger: int = 1) -> DataFrame:
+                             batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Hourly attempts that close a window once the watermark (the largest
     event time seen, minus ``lateness``) passes its end; rows arriving for a
     closed window are dropped.  Each window is emitted once, when it closes,
     so windows still open at the end of the input are not in the result."""
-    plays = table_stream(spark, root, "plays", schemas.PLAYS, files_per_trigger)
+    plays = table_stream(spark, root, "plays", schemas.PLAYS, batch_bytes)
     hourly = _hourly(_timed_attempts(plays).withWatermark("event_time", lateness))
     log = BatchLog(_dir(out_dir, "closed_windows"))
     run_available(hourly.writeStream.outputMode("append").foreachBatch(log.write), _dir(out_dir, "_checkpoint"))

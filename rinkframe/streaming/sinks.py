@@ -19,6 +19,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rinkframe.sources import files
 
+# Input of one micro-batch.
+BATCH_BYTES = 64 << 30
+
 
 class BatchLog:
     """An append-only log of micro-batch outputs under ``path``."""
@@ -52,11 +55,11 @@ class BatchLog:
         return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in others])
 
 
-def table_stream(spark: SparkSession, root: str, name: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A table of the landing folder ``root`` read as a stream: every file
     named ``<name>.parquet`` (or anywhere inside a ``<name>.parquet`` folder) arrives
-    as new data, ``files_per_trigger`` files per micro-batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    as new data, up to ``batch_bytes`` of files per micro-batch, but at least one file."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     folder = f"{root.rstrip('/')}/{name}.parquet"
     if files.path_exists(spark, folder) and not files.is_file(spark, folder):
         return reader.option("recursiveFileLookup", "true").parquet(folder)

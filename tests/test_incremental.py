@@ -4,7 +4,8 @@ rerun gives the same table."""
 from pyspark.sql import functions as F
 
 from rinkframe import schemas
-from rinkframe.plans import jobs
+from rinkframe.plans import incremental, jobs
+from rinkframe.sources import files
 from rinkframe.sources.tables import read_table
 
 from compare import rows_of
@@ -40,6 +41,20 @@ def _check_upsert(spark, sf, tmp_path, job, table, load):
     assert rows_of(merged) == rows_of(kept.unionByName(delivered))
     again = job(spark, sf, table_dir=str(tmp_path / "v"))
     assert rows_of(again) == rows_of(merged)
+    current = files.current_version(spark, str(tmp_path / "v"))
+    assert current.endswith("/version-2")
+    assert rows_of(spark.read.schema(stored.schema).parquet(current)) == rows_of(merged)
+
+
+def test_a_second_upsert_starts_from_the_first(spark, tmp_path):
+    def merge(stored, delivered):
+        return incremental.replace_delivered(stored, delivered, ["k"])
+
+    first, one, two = (spark.createDataFrame(rows, "k int, v string") for rows in (
+        [(1, "a"), (2, "a"), (None, "a")], [(1, "b")], [(2, "c"), (3, "c")]))
+    incremental.store_merged(spark, first, one, merge, str(tmp_path / "v"))
+    got = incremental.store_merged(spark, first, two, merge, str(tmp_path / "v"))
+    assert sorted(map(tuple, got.collect()), key=str) == [(1, "b"), (2, "c"), (3, "c"), (None, "a")]
 
 
 def test_upsert_season_stats(spark, sf, tmp_path):

@@ -34,21 +34,21 @@ def test_stream_shot_shares_equals_batch_with_restart(spark, sf, tmp_path):
     out = str(tmp_path / "out")
     for i in range(2):
         df.where(F.col("_part") == i).drop("_part").write.parquet(f"{folder}/p{i}")
-    live.stream_shot_shares(spark, landing, out)
+    live.stream_shot_shares(spark, landing, out, batch_bytes=1)
     for i in range(2, 4):
         df.where(F.col("_part") == i).drop("_part").write.parquet(f"{folder}/p{i}")
     # A second run resumes from the checkpoint and only adds the new files.
-    got = live.stream_shot_shares(spark, landing, out)
+    got = live.stream_shot_shares(spark, landing, out, batch_bytes=1)
     want = SH.shot_shares(read_table(spark, sf, "plays"))
     assert rows_of(got.select(*want.columns)) == rows_of(want)
-    again = live.stream_shot_shares(spark, landing, out)
+    again = live.stream_shot_shares(spark, landing, out, batch_bytes=1)
     assert rows_of(again.select(*want.columns)) == rows_of(want)
 
 
 def test_stream_load_plays_equals_batch_load(spark, sf, tmp_path):
     landing = str(tmp_path / "landing")
     split_table(spark, sf, "feed_docs", landing, 3, "response_id")
-    got = live.stream_load_plays(spark, landing, str(tmp_path / "out"))
+    got = live.stream_load_plays(spark, landing, str(tmp_path / "out"), batch_bytes=1)
     want = jobs.load_plays(spark, sf, out_dir=str(tmp_path / "batch"))
     assert rows_of(got) == rows_of(want)
 
@@ -60,7 +60,7 @@ def test_stream_load_plays_newer_fetch_replaces_game(spark, sf, tmp_path):
     url, body = first.select("url", "body").first()
     first.write.parquet(f"{landing}/feed_docs.parquet/a")
     out = str(tmp_path / "out")
-    before = live.stream_load_plays(spark, landing, out).count()
+    before = live.stream_load_plays(spark, landing, out, batch_bytes=1).count()
     assert before > 0
     # A newer fetch of the same game whose feed has a single play (made up for the test).
     newer = spark.createDataFrame(
@@ -70,14 +70,14 @@ def test_stream_load_plays_newer_fetch_replaces_game(spark, sf, tmp_path):
         schemas.RESPONSE,
     )
     newer.write.parquet(f"{landing}/feed_docs.parquet/b")
-    after = live.stream_load_plays(spark, landing, out)
+    after = live.stream_load_plays(spark, landing, out, batch_bytes=1)
     assert [(r.gamePk, r.play_idx, r.event) for r in after.collect()] == [(1, 0, "Faceoff")]
 
 
 def test_stream_live_scores_match_batch_count(spark, sf, tmp_path):
     landing = str(tmp_path / "landing")
     split_table(spark, sf, "feed_docs", landing, 3, "response_id")
-    got = live.stream_live_scores(spark, landing, str(tmp_path / "out"))
+    got = live.stream_live_scores(spark, landing, str(tmp_path / "out"), batch_bytes=1)
     plays = jobs.load_plays(spark, sf, out_dir=str(tmp_path / "batch"))
     want = (plays.where((F.col("event") == "Goal") & F.col("period").between(1, 4) & F.col("team_id").isNotNull())
             .groupBy("gamePk", "team_id").agg(F.count(F.lit(1)).alias("goals")))
@@ -87,7 +87,7 @@ def test_stream_live_scores_match_batch_count(spark, sf, tmp_path):
 def test_stream_hourly_attempts_equals_batch(spark, sf, tmp_path):
     landing = str(tmp_path / "landing")
     split_table(spark, sf, "plays", landing, 4, "gamePk")
-    got = live.stream_hourly_attempts(spark, landing, str(tmp_path / "out"))
+    got = live.stream_hourly_attempts(spark, landing, str(tmp_path / "out"), batch_bytes=1)
     plays = read_table(spark, sf, "plays").where(F.col("p1_type").isin("Shooter", "Scorer"))
     t = F.try_to_timestamp("dateTime", F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
     want = (plays.where(t.isNotNull())
@@ -116,6 +116,6 @@ def test_stream_late_drop_windows_drops_rows_past_the_bound(spark, tmp_path):
     out = str(tmp_path / "out")
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, schemas.PLAYS).write.parquet(f"{folder}/b{i}")
-        got = live.stream_late_drop_windows(spark, landing, out, lateness="1 hour")
+        got = live.stream_late_drop_windows(spark, landing, out, batch_bytes=1, lateness="1 hour")
     result = {r.window_start.strftime("%H:%M"): (r.attempts, r.goals) for r in got.collect()}
     assert result == {"10:00": (2, 1), "12:00": (1, 0), "13:00": (1, 0)}
