@@ -92,10 +92,9 @@ class _Index:
         self.ends = np.append(first, len(flat))
 
     def lists(self, query: np.ndarray) -> list[np.ndarray]:
-        at = np.searchsorted(self.keys, query)
-        at = at[at < len(self.keys)]
-        at = at[np.isin(self.keys[at], query, assume_unique=True)] if len(at) else at
-        return sorted((self.docs[self.ends[i]:self.ends[i + 1]] for i in np.unique(at)), key=len)
+        # A shingle that isn't in the index lands on the next greater key.
+        at = np.minimum(np.searchsorted(self.keys, query), len(self.keys) - 1)
+        return sorted((self.docs[self.ends[i]:self.ends[i + 1]] for i in at[self.keys[at] == query]), key=len)
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:

@@ -73,6 +73,20 @@ def test_linked_groups_equal_brute_force():
     assert len(set(zip(group.tolist(), label))) == len(set(label)) == len(set(group.tolist()))
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_sets_just_below_the_similarity_stay_apart(percent):
+    # Copies leave the index early, so all but the first of them search an index that holds only the others.
+    rng = np.random.default_rng(2)
+    size = 1000
+    common = next(k for k in range(size, 0, -1) if 100 * k < percent * (2 * size - k))
+    for _ in range(10):
+        base = rng.integers(0, 2**60, size, np.uint64)
+        copies = [np.unique(np.append(base[1:], rng.integers(0, 2**60, 1, np.uint64))) for _ in range(6)]
+        for kept, groups in ((common, 2), (common + 1, 1)):
+            partner = np.unique(np.append(base[-kept:], rng.integers(0, 2**60, size - kept, np.uint64)))
+            assert len(set(ngram_join.linked_groups([*copies, partner], percent).tolist())) == groups
+
+
 def test_repeated_lines(docs):
     found = {(row.doc_id, row.line): row for row in line_dedup.repeated_lines(docs.where("doc_id >= 10")).collect()}
     assert found[10, 0].kept and not found[10, 1].kept and not found[10, 3].kept and not found[11, 0].kept
