@@ -7,7 +7,8 @@ themselves: a tag that seldom or never occurs within articles costs much.
 
 Parts that are never article text (scripts, menus, forms, adverts, comments of
 readers and the like) are taken out before the scan, by the element's name or by
-the words of its ``class``, ``id`` and ``role``.
+the words of its ``class``, ``id`` and ``role``.  Within an article only a whole class or role
+counts: ids there name sections by their headings.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ _MARKUP = re.compile(
     r"|<(?P<raw>script|style|textarea|noscript|title|template|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.IGNORECASE | re.DOTALL)
-_ROLE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_ROLE = re.compile(r"(?<![\w:-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 # Elements that never hold article text.
 DROPPED = frozenset("head nav footer aside form button select dialog menu object canvas".split())
 # Words of class, id or role that name such parts on an element of any kind.
@@ -44,20 +45,30 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ARTICLE = frozenset(("article", "main"))
 
 
-def _unwanted(name: str, attributes: str, within_article: bool) -> bool:
+def _unwanted(name: str, attributes: str, around: list[str]) -> bool:
+    """Whether an element within the open elements ``around`` is never article text."""
+    within_article = not ARTICLE.isdisjoint(around)
     if name in DROPPED or name == "header" and not within_article:
         return True
     if name in ARTICLE or name in ("html", "body") or not attributes:
         return False
-    return any(part in DROPPED_ROLES for found in _ROLE.findall(attributes)
-               for part in re.split(r"[^a-z0-9]+", "".join(found).lower()))
+    for attribute, *values in _ROLE.findall(attributes):
+        value = "".join(values).lower()
+        parts = re.findall(r"[a-z0-9]+", value)
+        if attribute.lower() == "id":
+            # An id such as "related-work" may come from a heading, also on pages that mark no article.
+            if parts and "article" not in around and DROPPED_ROLES.issuperset(parts):
+                return True
+        elif not DROPPED_ROLES.isdisjoint(value.split() if within_article else parts):
+            return True
+    return False
 
 
 def page_tokens(page: str) -> Iterator[tuple[str, str]]:
     """``("", text)`` for text and ``(tag, "")`` for tags, such as ``p`` or ``/p``,
     without the parts that are never article text.  An element left open ends with the
     page or with the article around it."""
-    at, dropping, depth, articles = 0, "", 0, 0
+    at, dropping, depth, articles = 0, "", 0, []
     for found in _MARKUP.finditer(page):
         if not dropping and found.start() > at:
             yield "", page[at:found.start()]
@@ -72,10 +83,11 @@ def page_tokens(page: str) -> Iterator[tuple[str, str]]:
             elif name in ARTICLE and not found["close"] and dropping != "form":
                 dropping = ""  # the part before the article was never closed
         if not dropping:
-            if not found["close"] and name not in VOID and _unwanted(name, found["attributes"], articles > 0):
+            if not found["close"] and name not in VOID and _unwanted(name, found["attributes"], articles):
                 dropping, depth = name, 1
                 continue
-            articles += (name in ARTICLE) * (-1 if found["close"] else 1)
+            if name in ARTICLE:
+                articles = articles[:-1] if found["close"] else [*articles, name]
             yield found["close"] + name, ""
     if not dropping and at < len(page):
         yield "", page[at:]

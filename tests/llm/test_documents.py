@@ -137,3 +137,14 @@ def test_page_text():
     costs = html_text.tag_costs([page])
     assert html_text.main_text(page, costs) == "Head & more\nFirst bold text.\nSecond"
     assert html_text.main_text(None, costs) == html_text.main_text("<p></p>", {}) == ""
+
+
+def words_of(page):
+    return " ".join("".join(text or " " for _, text in html_text.page_tokens(page)).split())
+
+
+def test_article_sections_stay_whatever_their_ids():
+    sections = ("<section id='social-history'>one</section><h2 id=related-work>two</h2><div id='search-algorithms'>three</div>"
+                "<p id='notice-period' class='no-sidebar' data-id='ad'>four</p>")
+    assert words_of(f"<article>{sections}<p class='wide ad'>buy</p><div role=search>find</div></article>") == "one two three four"
+    assert words_of("<div id=content><h2 id=related-work>two</h2></div><div id='cookie-notice'>accept</div><div class='left-sidebar'>x</div>") == "two"
