@@ -43,6 +43,17 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
+_IN_FORM = re.compile(r"<(/?form|article|main)\b", re.IGNORECASE)
+# Start tags that end an open paragraph.
+_ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr li main menu nav ol p pre search section summary table ul".split())
+# Elements that end at the next of these, unless a new list or table lies between.
+_SIBLINGS = {name: group for group in (
+    ("li",), ("dt", "dd"), ("td", "th"), ("tr",), ("tbody", "thead", "tfoot"), ("option",)) for name in group}
+_PARENTS = frozenset("ul ol menu dl table select".split()) | ARTICLE
+# What an end tag doesn't reach out of, if not a table.
+_BOUNDS = {"li": _PARENTS, "dt": _PARENTS, "dd": _PARENTS}
 
 
 def _unwanted(name: str, attributes: str, around: list[str]) -> bool:
@@ -64,32 +75,59 @@ def _unwanted(name: str, attributes: str, around: list[str]) -> bool:
     return False
 
 
+def _level_after(name: str, closing: bool, around: list[str]) -> int:
+    """How many of the open elements ``around`` stay open at a tag.  HTML lets many
+    elements go without an end tag: they end at the next of their kind or with their parent."""
+    level = len(around)
+    if closing:
+        for at in range(level - 1, -1, -1):
+            if around[at] == name:
+                return at
+            # Ends of inline elements don't reach out of a block, nor those of blocks out of a table or list.
+            if name in INLINE and around[at] not in INLINE or name not in ARTICLE and around[at] in _BOUNDS.get(name, ("table",)):
+                break
+        return level
+    if name in _ENDS_PARAGRAPH:
+        at = level - 1
+        while at >= 0 and around[at] in INLINE:
+            at -= 1
+        if at >= 0 and around[at] == "p":
+            level = at
+    if name in _SIBLINGS:
+        for at in range(level - 1, -1, -1):
+            if around[at] in _SIBLINGS[name]:
+                return at
+            if around[at] in _PARENTS:
+                break
+    return level
+
+
 def page_tokens(page: str) -> Iterator[tuple[str, str]]:
     """``("", text)`` for text and ``(tag, "")`` for tags, such as ``p`` or ``/p``,
-    without the parts that are never article text.  An element left open ends with the
-    page or with the article around it."""
-    at, dropping, depth, articles = 0, "", 0, []
+    without the parts that are never article text.  An element left open ends where HTML ends it, at
+    the latest with the page or with the article around it.  A form around an article is kept."""
+    at, around, dropped = 0, [], None  # the open elements, and the place of the dropped one among them
     for found in _MARKUP.finditer(page):
-        if not dropping and found.start() > at:
+        if dropped is None and found.start() > at:
             yield "", page[at:found.start()]
         at = found.end()
         name = (found["name"] or "").lower()
         if not name:
             continue
-        if dropping:
-            if name == dropping:
-                depth += -1 if found["close"] else 1
-                dropping = dropping if depth else ""
-            elif name in ARTICLE and not found["close"] and dropping != "form":
-                dropping = ""  # the part before the article was never closed
-        if not dropping:
-            if not found["close"] and name not in VOID and _unwanted(name, found["attributes"], articles):
-                dropping, depth = name, 1
-                continue
-            if name in ARTICLE:
-                articles = articles[:-1] if found["close"] else [*articles, name]
+        closing = bool(found["close"])
+        level = _level_after(name, closing, around)
+        own_end = closing and level == dropped and around[level] == name
+        del around[level:]
+        if dropped is not None and (level <= dropped or name in ARTICLE and not closing):
+            dropped = None  # at an article, the part before it was never closed
+        if not closing and name not in VOID:
+            if dropped is None and _unwanted(name, found["attributes"], around) and not (
+                    name == "form" and (inner := _IN_FORM.search(page, at)) and inner[1].lower() in ARTICLE):
+                dropped = len(around)
+            around.append(name)
+        if dropped is None and not own_end:
             yield found["close"] + name, ""
-    if not dropping and at < len(page):
+    if dropped is None and at < len(page):
         yield "", page[at:]
 
 

@@ -148,3 +148,18 @@ def test_article_sections_stay_whatever_their_ids():
                 "<p id='notice-period' class='no-sidebar' data-id='ad'>four</p>")
     assert words_of(f"<article>{sections}<p class='wide ad'>buy</p><div role=search>find</div></article>") == "one two three four"
     assert words_of("<div id=content><h2 id=related-work>two</h2></div><div id='cookie-notice'>accept</div><div class='left-sidebar'>x</div>") == "two"
+
+
+@pytest.mark.parametrize("page, words", [
+    ("<article><p>a<p class=ad>x<b>x</b><p>b</p><p>c</p></article>d", "a b c d"),
+    ("<article><div><p class=ad>x</div>b</article>", "b"),
+    ("<article><ul><li>a<li class=ad>x<ul><li>x</ul><li>b</ul>c</article>", "a b c"),
+    ("<article><ul><li class=ad>x</ul>c</article>", "c"),
+    ("<article>a<div class=ad>x<div>x</div></article><p>b</p>", "a b"),
+    ("<article><table><tr class=ad><td>x<tr><td>a</table>b</article>", "a b"),
+    ("<article>a <div class=ad>x</b></p><div>x</div>x</div>b</article>", "a b"),
+    ("<form><h1>a</h1><article><p>b</p></article></form><form>x</form>c", "a b c"),
+    ("<nav>x<article>b</article>", "b"),
+])
+def test_dropped_parts_end_where_html_ends_them(page, words):
+    assert words_of(page) == words
