@@ -1,16 +1,15 @@
 """Language-model scores by deleted interpolation.
 
-The model predicts each byte of a text from up to four bytes before it.  For each
+The model predicts each word of a text from up to two words before it.  For each
 order the maximum-likelihood estimate of the counts is mixed with the estimate of the next lower
 order; the weight depends on how often the context was seen.  Weights are learned by
 expectation-maximisation on counts of held-out texts, a slice of the training
 texts that was left out of the counts.
 
-Counts of contexts that may be many lie in tables of fixed size, addressed by a
-hash, so that what goes to the workers has a bound at any corpus size.  The plain word model beside
-it (add-one unigrams) has an entry for each word of the corpus.  It grows with the corpus,
-so it is never sent whole: each chunk of documents asks for the counts of its own
-words, by a shuffle on the word and one back on the chunk.
+Each n-gram of the corpus has a count of its own, and so has each word in the plain word model beside
+it (add-one unigrams).  Both grow with the corpus, so they are never sent whole: each chunk of
+documents asks for the counts of its own n-grams and words, by a shuffle on the n-gram or word and
+one back on the chunk.  N-grams are named by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -22,109 +21,81 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkframe.llm.workers import worker_state
 from rinkframe.operators.graph import materialize
 from rinkframe.session import new_work_dir
 
-ORDER = 5
-CELLS = 1 << 20
+ORDER = 3
 BUCKETS = 24
-RATIOS = 200
-SLICE_BYTES = 2_000_000
+RATIOS = 400
 DOCS_PER_CHUNK = 4_000
-_M = np.uint64(0x9E3779B97F4A7C15)
-
-
-def slices(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Texts in slices: the bytes of each text and an end (a zero byte); which bytes
-    count; where texts begin.  Further zeros keep contexts from reaching into the text before."""
-    gap = b"\x00" * (ORDER - 1)
-    held: list[bytes] = []
-    size = 0
-    for i, text in enumerate(texts):
-        held.append((text or b"") + gap)
-        size += len(held[-1])
-        if size >= SLICE_BYTES or i == len(texts) - 1:
-            data = np.frombuffer(b"".join(held), np.uint8)
-            ends = np.cumsum([len(x) for x in held])
-            counts = np.ones(len(data), bool)
-            for k in range(1, ORDER - 1):
-                counts[ends - k] = False
-            yield data, counts, np.concatenate([[0], ends[:-1]])
-            held, size = [], 0
-
-
-def _cells(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order from 1: the cells of the contexts and of the n-grams."""
-    before = np.zeros(len(data), np.uint64)
-    past = np.concatenate([np.zeros(ORDER, np.uint8), data]).astype(np.uint64)
-    for order in range(1, ORDER + 1):
-        if order > 1:
-            before = (before + past[ORDER - order + 1:][:len(data)] + np.uint64(order)) * _M
-            before ^= before >> np.uint64(31)
-        yield (before >> np.uint64(44)).astype(np.int64), ((before + past[ORDER:]) * _M >> np.uint64(44)).astype(np.int64)
-
-
-def count_ngrams(texts: list[bytes | None], tables: np.ndarray) -> None:
-    """Add the texts' n-grams to ``tables[order - 1, 0]`` (contexts) and ``[order - 1, 1]``."""
-    for data, counts, _ in slices(texts):
-        for table, (context, gram) in zip(tables, _cells(data)):
-            table[0] += np.bincount(context[counts], minlength=CELLS)
-            table[1] += np.bincount(gram[counts], minlength=CELLS)
+KNOWN_WORDS = 1_000_000
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def ngrams(texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each order the n-gram that ends at each token, and each token's place in its text.
+    A text is a start (place 0), its words in lower case and an end; n-grams don't reach before the start."""
+    from xxhash import xxh3_64_intdigest
+
+    known = worker_state("word_hashes", dict)
+    parts = []
+    for text in texts:
+        words = text.lower().split()
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        for word in {b"", *words}.difference(known):
+            known[word] = xxh3_64_intdigest(word)
+        parts.append(np.fromiter((1, *map(known.__getitem__, words), known[b""]), np.uint64, len(words) + 2))
+    sizes = np.array([len(part) for part in parts])
+    tokens = np.concatenate(parts)
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    grams = [_mix(tokens + np.uint64(1))]
+    for order in range(2, ORDER + 1):
+        before = np.concatenate([grams[-1][:1], grams[-1][:-1]])
+        grams.append(_mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens + np.uint64(order)))
+    return [gram.view(np.int64) for gram in grams], place
+
+
+def estimates(
+    texts: list[bytes], learned: np.ndarray, keys: np.ndarray, totals: np.ndarray, tokens: int,
+) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """For each order the counts of the context and of the n-gram at each token, and the tokens' places.
+
+    ``keys`` (sorted) have their counts in ``totals``; other n-grams occur only in those of
+    the texts that are ``learned``."""
+    grams, place = ngrams(texts)
+    own = np.repeat(learned, np.diff(np.append(np.flatnonzero(place == 0), len(place)))).astype(np.int64)
+    out = []
+    context = np.full(len(place), tokens)
+    for order, gram in enumerate(grams, 1):
+        distinct, at = np.unique(gram, return_inverse=True)
+        count = np.bincount(at, own, len(distinct)).astype(np.int64)
+        if len(keys):
+            found = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
+            count = np.where(keys[found] == distinct, totals[found], count)
+        count = np.where(place >= order - 1, count[at], 0)
+        out.append((np.where(place >= order - 1, context, 0), count))
+        context = np.concatenate([[0], count[:-1]])
+    return out, place
 
 
 def _bucket(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(counts + 1.0), BUCKETS - 1).astype(np.int64)
 
 
-class ByteModel:
-    """Counts of n-grams, what to scale them by, and the share of the next lower order, by cell and order."""
-
-    def __init__(self, found: list[np.ndarray], scale: list[np.ndarray], lower: list[np.ndarray]):
-        self.found, self.scale, self.lower = found, scale, lower
-
-    @classmethod
-    def of_counts(cls, tables: np.ndarray, weights: list[np.ndarray]) -> ByteModel:
-        found = [table[1].astype(np.float32) for table in tables[:len(weights)]]
-        mixes = [weight[_bucket(table[0])] for weight, table in zip(weights, tables)]
-        scale = [(mix / np.maximum(table[0], 1)).astype(np.float32) for mix, table in zip(mixes, tables)]
-        return cls(found, scale, [(1 - mix).astype(np.float32) for mix in mixes])
-
-    @property
-    def arrays(self) -> tuple:
-        """What a worker needs to build the same model."""
-        return self.found, self.scale, self.lower
-
-    def chances(self, data: np.ndarray) -> np.ndarray:
-        chance = np.full(len(data), 1 / 256, np.float32)
-        for found, scale, lower, (context, gram) in zip(self.found, self.scale, self.lower, _cells(data)):
-            # Cells that several n-grams share could add up to more than 1.
-            chance = np.minimum(1, found[gram] * scale[context] + lower[context] * chance)
-        return chance
-
-    def scores(self, texts: list[bytes | None]) -> list[float]:
-        """The log10 probability of each text and its end."""
-        out: list[float] = []
-        for data, counts, starts in slices(texts):
-            logs = np.log10(self.chances(data), dtype=np.float64)
-            logs[~counts] = 0
-            out += np.add.reduceat(logs, starts).tolist()
-        return out
-
-
-def ratio_counts(texts: list[bytes | None], model: ByteModel, table: np.ndarray) -> np.ndarray:
-    """Held-out counts by bucket of the next order's context and by the ratio of its
-    estimate to the model's, in steps of an eighth of e."""
-    order = len(model.found)
-    out = np.zeros((BUCKETS, RATIOS), np.int64)
-    for data, counts, _ in slices(texts):
-        lower = model.chances(data)
-        context, gram = list(_cells(data))[order]
-        n = table[0][context]
-        ratio = np.minimum(1, table[1][gram] / np.maximum(n, 1)) / lower
-        with np.errstate(divide="ignore"):
-            step = np.clip(np.log(ratio) * 8 + RATIOS / 2, 0, RATIOS - 1).astype(np.int64)
-        out += np.bincount((_bucket(n) * RATIOS + step)[counts], minlength=BUCKETS * RATIOS).reshape(out.shape)
-    return out
+def chances(counts: list[tuple[np.ndarray, np.ndarray]], weights: list[np.ndarray], words: int) -> np.ndarray | float:
+    """The probability of each token; all words that were never learned share one place beside the ``words`` known."""
+    chance = 1 / (words + 1)
+    for weight, (context, gram) in zip(weights, counts):
+        mix = weight[_bucket(context)]
+        chance = mix * gram / np.maximum(context, 1) + (1 - mix) * chance
+    return chance
 
 
 def learn_weight(histogram: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -139,52 +110,29 @@ def learn_weight(histogram: np.ndarray, rounds: int = 50) -> np.ndarray:
     return weight
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes | None]]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            yield batch.column(0).slice(at, 1000).to_pylist()
-
-
-def _ngram_tables(texts: DataFrame) -> np.ndarray:
-    """The count tables of a column of texts, summed over all tasks."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((ORDER, 2, CELLS), np.int64)
-        for part in _texts(batches):
-            count_ngrams(part, tables)
-        flat = tables.ravel()
-        cells = np.flatnonzero(flat)
-        for at in range(0, len(cells), 100_000):
-            own = cells[at:at + 100_000]
-            yield pa.RecordBatch.from_pydict({"cell": pa.array(own, pa.int32()), "n": pa.array(flat[own], pa.int64())})
-
-    sums = texts.mapInArrow(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
-    found = sums.toArrow()  # at most 2 * ORDER * CELLS rows
-    tables = np.zeros(ORDER * 2 * CELLS, np.int64)
-    tables[found.column("cell").to_numpy()] = found.column("n").to_numpy()
-    return tables.reshape(ORDER, 2, CELLS)
-
-
-def fit_byte_model(texts: DataFrame, held_out: DataFrame) -> ByteModel:
-    """Counts from ``texts``, weights from ``held_out``, order by order, then
-    the counts of both.  Each has one binary column."""
-    tables = _ngram_tables(texts)
+def fit_weights(held_out: DataFrame, words: int) -> list[np.ndarray]:
+    """Weights by order and bucket from ``estimates`` of held-out tokens: the columns
+    ``context_1, gram_1, context_2, ...``."""
     weights: list[np.ndarray] = []
     for order in range(ORDER):
-        shared = texts.sparkSession.sparkContext.broadcast((tables[:order + 1], weights))
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counted, known = shared.value
-            model = ByteModel.of_counts(counted, known)
-            total = sum((ratio_counts(part, model, counted[-1]) for part in _texts(batches)), np.zeros((BUCKETS, RATIOS), np.int64))
+        def compare(batches: Iterator[pa.RecordBatch], known: tuple = tuple(weights), order: int = order) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(BUCKETS * RATIOS, np.int64)
+            for batch in batches:
+                columns = [column.to_numpy() for column in batch.columns]
+                counts = list(zip(columns[::2], columns[1::2]))
+                context, gram = counts[order]
+                ratio = gram / np.maximum(context, 1) / chances(counts, known, words)
+                with np.errstate(divide="ignore"):
+                    step = np.clip(np.log(ratio) * 8 + RATIOS / 2, 0, RATIOS - 1).astype(np.int64)
+                total += np.bincount(_bucket(context) * RATIOS + step, minlength=len(total))
             cells = np.flatnonzero(total)
-            yield pa.RecordBatch.from_pydict({"cell": pa.array(cells, pa.int32()), "n": pa.array(total.ravel()[cells], pa.int64())})
+            yield pa.RecordBatch.from_pydict({"cell": pa.array(cells, pa.int32()), "n": pa.array(total[cells], pa.int64())})
 
         histogram = np.zeros(BUCKETS * RATIOS)
         for cell, n in held_out.mapInArrow(compare, "cell int, n bigint").groupBy("cell").agg(F.sum("n")).collect():
             histogram[cell] = n
         weights.append(learn_weight(histogram.reshape(BUCKETS, RATIOS)))
-        shared.destroy()
-    return ByteModel.of_counts(tables + _ngram_tables(held_out), weights)
+    return weights
 
 
 def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -192,9 +140,9 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     base_score, score``.
 
     Only rows for which ``learn`` (a condition on columns of ``docs``) holds are learned from; a
-    tenth of them, by a hash of their text, is held out for the weights.  Tokens of the word
-    model are words in lower case (A-Z) and one end for each text; a null text is
-    empty.  ``score`` is the byte model's log10 probability of the whole text and its end."""
+    tenth of them, by a hash of their text, is held out for the weights.  Tokens of both
+    models are words in lower case (A-Z) and one end for each text; a null text is
+    empty.  ``score`` is the interpolated model's log10 probability of the whole text and its end."""
     spark = docs.sparkSession
     folder = new_work_dir(spark, "lm")
     chunked = materialize(docs.select(
@@ -202,9 +150,7 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
         F.coalesce(learn, F.lit(False)).alias("learn"),
         F.floor(F.monotonically_increasing_id() / DOCS_PER_CHUNK).cast("bigint").alias("chunk"),
     ), f"{folder}/chunks")
-    slice_out = F.pmod(F.xxhash64("text"), F.lit(10)) == 0
-    learned = chunked.where("learn")
-    model = fit_byte_model(learned.where(~slice_out).select("text"), learned.where(slice_out).select("text"))
+    held = F.col("learn") & (F.pmod(F.xxhash64("text"), F.lit(10)) == 0)
 
     def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, counts = None, {}
@@ -235,11 +181,67 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
         "chunk", "word", F.sum("n").over(by_word).alias("n"), (F.row_number().over(by_word.orderBy("chunk")) == 1).alias("first"),
     ), f"{folder}/words")
     tokens, words = counts.where("first AND n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    shared = spark.sparkContext.broadcast(model.arrays)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, texts, fitted, kept = None, [], [], []
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            if not texts:
+                return
+            grams, place = ngrams(texts)
+            sizes = np.diff(np.append(np.flatnonzero(place == 0), len(place)))
+            for order, gram in enumerate(grams, 1):
+                inside = place >= order - 1
+                distinct, at = np.unique(gram[inside], return_inverse=True)
+                columns = [np.bincount(at, np.repeat(which, sizes)[inside], len(distinct)).astype(np.int64) for which in (fitted, kept)]
+                for a in range(0, len(distinct), 100_000):
+                    part = slice(a, a + 100_000)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(distinct[part]), chunk)), pa.array(distinct[part]), *(pa.array(column[part]) for column in columns),
+                    ], ["chunk", "gram", "fitted", "held"])
+
+        for batch in batches:
+            for own, content, learned, is_held in zip(*(column.to_pylist() for column in batch.columns)):
+                if own != chunk:
+                    yield from rows()
+                    chunk, texts, fitted, kept = own, [], [], []
+                texts.append(content)
+                fitted.append(learned and not is_held)
+                kept.append(is_held)
+        yield from rows()
+
+    # An n-gram with a single row is known to its chunk; only held-out texts need its count without their own.
+    by_gram = Window.partitionBy("gram")
+    grams = materialize(chunked.select("chunk", "text", "learn", held.alias("held")).mapInArrow(
+        count, "chunk bigint, gram bigint, fitted bigint, held bigint").select(
+        "chunk", "gram", F.sum("fitted").over(by_gram).alias("fitted"), F.sum(F.col("fitted") + F.col("held")).over(by_gram).alias("n"),
+        (F.col("held") > 0).alias("asked"), (F.count(F.lit(1)).over(by_gram) > 1).alias("shared"),
+    ).where("asked OR shared"), f"{folder}/ngrams")
+
+    def lookup(table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
+        keys, totals = table.column("gram").to_numpy(), table.column(column).to_numpy()
+        order = np.argsort(keys)
+        return keys[order], totals[order]
+
+    names = [f"{kind}_{order}" for order in range(1, ORDER + 1) for kind in ("context", "gram")]
+
+    def compare(texts: pa.Table, known: pa.Table) -> pa.Table:
+        contents = texts.column("text").to_pylist()
+        if not contents:
+            return pa.table({name: pa.array([], pa.int64()) for name in names})
+        counts, place = estimates(contents, np.zeros(len(contents), bool), *lookup(known, "fitted"), tokens)
+        return pa.table({name: pa.array(column[place > 0], pa.int64()) for name, column in zip(names, (c for pair in counts for c in pair))})
+
+    held_out = materialize(chunked.where(held).select("chunk", "text").groupBy("chunk").cogroup(
+        grams.where("asked").select("chunk", "gram", "fitted").groupBy("chunk")).applyInArrow(
+        compare, ", ".join(f"{name} bigint" for name in names)), f"{folder}/held-out")
+    # Held-out tokens are no part of the counts that they are compared with.
+    weights = fit_weights(held_out.withColumn("context_1", F.col("context_1") - held_out.count()), words)
     rest = float(np.log10(tokens + words + 1))
     id_type = chunked.schema["doc_id"].dataType.simpleString()
 
-    def score(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    def score(texts: pa.Table, asked: pa.Table) -> pa.Table:
+        vocabulary = asked.filter(asked.column("word").is_valid())
         names = vocabulary.column("word").to_pylist()
         n = vocabulary.column("n").to_numpy()
         logs = dict(zip(names, np.log10(n + 1.0).tolist()))
@@ -252,11 +254,16 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
             lengths.append(len(own))
             known.append(len(own) - sum(map(unknown.__contains__, own)))
             base.append(sum(map(logs.__getitem__, own)) - len(own) * rest)
+        counts, place = estimates(
+            contents, texts.column("learn").to_numpy(), *lookup(asked.filter(asked.column("word").is_null()), "n"), tokens)
+        logs_of_tokens = np.where(place > 0, np.log10(chances(counts, weights, words)), 0)
         return pa.table({
             "doc_id": texts.column("doc_id"), "n_tokens": pa.array(lengths, pa.int64()), "n_known": pa.array(known, pa.int64()),
             "train_tokens": pa.array([tokens] * len(lengths), pa.int64()), "base_score": pa.array(base, pa.float64()),
-            "score": pa.array(ByteModel(*shared.value).scores(contents), pa.float64()),
+            "score": pa.array(np.add.reduceat(logs_of_tokens, np.flatnonzero(place == 0)), pa.float64()),
         })
 
-    return chunked.drop("learn").groupBy("chunk").cogroup(counts.drop("first").groupBy("chunk")).applyInArrow(
+    asked = counts.select("chunk", "word", F.lit(None).cast("bigint").alias("gram"), "n").unionByName(
+        grams.where("shared").select("chunk", F.lit(None).cast("binary").alias("word"), "gram", "n"))
+    return chunked.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(
         score, f"doc_id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

@@ -122,6 +122,30 @@ def test_language_model(docs):
     assert found[1].score > found[1].base_score
 
 
+def test_language_model_counts_each_ngram_exactly(spark, monkeypatch):
+    # Made-up texts of random words, most of them rare, in several chunks.
+    monkeypatch.setattr(lm_scoring, "DOCS_PER_CHUNK", 20)
+    weights = [np.append(0, np.full(lm_scoring.BUCKETS - 1, weight)) for weight in (0.9, 0.6, 0.5)]
+    monkeypatch.setattr(lm_scoring, "fit_weights", lambda held_out, words: weights)
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.3, 30) % 5000) for _ in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    tokens = [["<s>", *text.split(), "</s>"] for text in texts]
+    seen = Counter(tuple(own[i - n + 1:i + 1]) for own in tokens[::2] for n in (1, 2, 3) for i in range(n - 1, len(own)))
+    total = sum(len(own) - 1 for own in tokens[::2])
+    words = len({word for own in tokens[::2] for word in own[1:]})
+    for row in lm_scoring.score_texts(docs, F.col("doc_id") % 2 == 0).collect():
+        own, expected = tokens[row.doc_id], 0.0
+        for i in range(1, len(own)):
+            chance = 1 / (words + 1)
+            for n, weight in zip((1, 2, 3), (0.9, 0.6, 0.5)):
+                context = total if n == 1 else seen[tuple(own[i - n + 1:i])] if i >= n - 1 else 0
+                if context:
+                    chance = weight * seen[tuple(own[i - n + 1:i + 1])] / context + (1 - weight) * chance
+            expected += np.log10(chance)
+        assert row.score == pytest.approx(expected)
+
+
 def test_toxic_words_with_inserted_characters():
     # Made-up insults for the test: one word marks the toxic texts, the others are random letters.
     letters = np.random.default_rng(3).choice(list("aeiorstn"), (80, 12, 6))
