@@ -1,7 +1,7 @@
 """The corpus operators over the tables of a folder, with production settings.
 
-Each function takes ``(spark, root)``, reads ``<root>/<table>.parquet`` whole
-and returns one row per document, page or piece.
+Most functions take ``(spark, root)``, read ``<root>/<table>.parquet`` whole
+and return one row per document, page or piece; some take a DataFrame instead.
 """
 
 from __future__ import annotations
@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkframe.llm import exact_dedup, html_text, line_dedup, lm_scoring, ngram_join, packing, quality_rules, source_mixing, token_files, toxicity
+from rinkframe.llm import (
+    bpe_trie, exact_dedup, html_text, line_dedup, lm_scoring, ngram_join, packing, quality_rules, source_mixing, token_files, toxicity,
+    whitening, word_runs,
+)
 from rinkframe.session import new_work_dir
 
 
@@ -96,3 +99,36 @@ def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Which line of which document each line repeats, if any."""
     return line_dedup.repeated_lines(_table(spark, root, "documents"))
+
+
+def decoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    file = tokenizer_file("byte_bpe_50k.json")
+    encoded = bpe_trie.encode_documents(_table(spark, root, "documents"), file).withColumn("ids_sha256", F.sha2("ids", 256))
+    return bpe_trie.decode_documents(encoded, file).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whitened_components(vectors: DataFrame) -> DataFrame:
+    """One row for each vector (``vec_id, vector``, an array of integers) and component."""
+    model = whitening.fit_whitening(vectors, "vector", components=32)
+    explained = F.array(*[F.lit(float(x)) for x in model.explained]) if model else F.lit(None).cast("array<double>")
+    return whitening.whiten(vectors, "vector", model, keep=("vec_id",)).select(
+        "row.vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else None).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error if model else None).cast("double").alias("identity_error"))
+
+
+def document_runs(docs: DataFrame) -> DataFrame:
+    """The strongest run of each document (``doc_id, text``), and digests of all runs and of the text without repeats.
+
+    The strongest run has the most periods; of equal ones the first, then that of the shortest period."""
+    found = word_runs.collapse_runs(docs, keep=("doc_id",))
+    best = F.aggregate(F.slice("runs", 2, 1 << 30), F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "row.doc_id", F.size("runs").cast("bigint").alias("n_runs"), best.alias("best"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    ).select("doc_id", "n_runs", "best.start", "best.length", "best.period",
+             F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
