@@ -18,8 +18,8 @@ import json
 import math
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,11 @@ from pyspark.sql import functions as F
 from rinkframe.llm.workers import worker_state
 
 # White space as the tokenizer's split pattern sees it (the Unicode property White_Space).
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No word of the tokenizer reaches beyond one of these pieces.
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+# Pieces that are a single word: Latin letters after a space or none.
+_LETTERS = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
 CACHE_BYTES = 64_000_000
 PART_BYTES = 4_000_000
 
@@ -77,13 +79,13 @@ class TrieEncoder:
             self._made_of[vocabulary[left + right]] = *pair, rank
         if len(self._made_of) < len(self._ranks):
             raise ValueError("a token can be merged in two ways")
-        # How long the tokens with the same last two bytes are, longest first.
+        # How long the tokens are that can end where a string with these last three bytes does, longest first.
         lengths: dict[bytes, set[int]] = {}
         for token in self._ids:
-            if len(token) > 1:
-                lengths.setdefault(token[-2:], {1}).add(len(token))
+            if len(token) > 2:
+                lengths.setdefault(token[-3:], set()).add(len(token))
         self._lengths = {tail: sorted(found, reverse=True) for tail, found in lengths.items()}
-        self._apart: dict[tuple[int, int], bool] = {}
+        self._apart: dict[int, bool] = {}
         self._whole: dict[int, bool] = {}
         self._known: dict[str, bytes] = {}
         self._limit, self._used = cache_bytes, 0
@@ -119,47 +121,58 @@ class TrieEncoder:
 
     def _follows(self, before: int, token: int) -> bool:
         """Whether ``token`` can stand after ``before`` (-1: at the beginning)."""
-        pair = before, token
-        if pair not in self._apart:
-            self._apart[pair] = self._is_whole(token) and (before < 0 or next(self._merged_across(before, token), None) is None)
-        return self._apart[pair]
+        found = self._is_whole(token) and (before < 0 or next(self._merged_across(before, token), None) is None)
+        self._apart[before << 32 | token] = found
+        return found
 
-    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, list[int]]:
+    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         """Ids of distinct words."""
         if len(self._apart) > 400_000:
             self._apart.clear()
+        ids, lengths, apart = self._ids, self._lengths, self._apart
         out = {}
         path, before = [-1], b""  # the last token after each byte of the word before
         for word in sorted(words):
-            del path[len(commonprefix((before, word))) + 1:]
-            for end in range(len(path), len(word) + 1):
-                for length in self._lengths.get(word[max(0, end - 2):end], (1,)):
-                    token = self._ids.get(word[end - length:end]) if length <= end else None
-                    if token is not None and self._follows(path[end - length], token):
-                        path.append(token)
-                        break
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
+            del path[shared + 1:]
+            for end in range(shared + 1, len(word) + 1):
+                for length in (*lengths.get(word[end - 3:end], ()), 2, 1) if end > 2 else range(end, 0, -1):
+                    if length <= end and (token := ids.get(word[end - length:end])) is not None:
+                        follows = apart.get(path[end - length] << 32 | token)
+                        if follows or follows is None and self._follows(path[end - length], token):
+                            path.append(token)
+                            break
                 else:
                     raise ValueError(f"no token ends at byte {end} of {word[:80]!r}")
-            ids, at = [], len(word)
+            own, at = [], len(word)
             while at:
-                ids.append(path[at])
+                own.append(path[at])
                 at -= self._length[path[at]]
-            out[word] = ids[::-1]
+            own.reverse()
+            out[word] = array("I", own).tobytes()
             before = word
         return out
 
+    @staticmethod
+    def _size(known: dict[str, bytes]) -> int:
+        """About how many bytes of memory the pieces take."""
+        return 200 * len(known) + 2 * sum(map(len, known)) + sum(map(len, known.values()))
+
     def _learn(self, pieces: set[str]) -> None:
-        words = {piece: [piece[a:b].encode() for _, (a, b) in self._split(piece)] for piece in pieces}
-        ids = self.encode_words({word for own in words.values() for word in own})
-        for piece, own in words.items():
-            self._known[piece] = np.array([number for word in own for number in ids[word]], "<u4").tobytes()
-            self._used += 200 + 2 * len(piece) + len(self._known[piece])
+        single = {piece: piece.encode() for piece in pieces if _LETTERS.fullmatch(piece)}
+        split = {piece: [piece[a:b].encode() for _, (a, b) in self._split(piece)] for piece in pieces if piece not in single}
+        ids = self.encode_words({*single.values(), *(word for own in split.values() for word in own)})
+        found = {piece: ids[word] for piece, word in single.items()}
+        found.update((piece, b"".join(map(ids.__getitem__, own))) for piece, own in split.items())
+        self._known.update(found)
+        self._used += self._size(found)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none.  Special tokens are found in texts as well."""
-        if self._used > self._limit:
-            self._known.clear()
-            self._used = 0
         split: list[list[str]] = []
         for text in texts:
             if self._added_pattern and text and any(token in text for token in self._added):
@@ -167,9 +180,14 @@ class TrieEncoder:
                 split.append([piece for i, part in enumerate(parts) for piece in ([part] if i % 2 else _PIECES.findall(part))])
             else:
                 split.append(_PIECES.findall(text or ""))
-        new = set().union(*split).difference(self._known)
+        pieces = set().union(*split)
+        if self._used > self._limit:
+            # What comes back now is worth keeping.
+            self._known = {piece: ids for piece in pieces if (ids := self._known.get(piece)) is not None}
+            self._used = self._size(self._known)
+        new = pieces.difference(self._known)
         for token in new.intersection(self._added):
-            self._known[token] = np.array([self._added[token]], "<u4").tobytes()
+            self._known[token] = array("I", [self._added[token]]).tobytes()
         self._learn(new.difference(self._added))
         return [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
 

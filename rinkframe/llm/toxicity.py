@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rinkframe.llm.workers import release_worker_state
+
 # Positions of three to five characters in a row or with one other between them.
 DECAY = 0.5
 PATTERNS = [(tuple(range(n)), 1.0) for n in (3, 4, 5)] + [
@@ -242,15 +244,21 @@ def score_toxicity(docs: DataFrame, model: ToxicWords, text: str = "text", keep:
     from 0 to 1.
 
     Whole texts are scored where they are read; a null text counts as empty."""
-    whole = docs.select(F.struct(*keep).alias("row"), F.col(text).alias("text"))
+    whole = docs.select(F.struct(*keep).alias("row"))
+    fields = whole.schema["row"].dataType.names
+    within = fields.index(text) if fields.count(text) == 1 else None
+    if within is None:
+        whole = docs.select(F.struct(*keep).alias("row"), F.col(text).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast((model.table, model.slope, model.offset))
     schema = whole.select("row").schema.add("score", "double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_worker_state()
         own = ToxicWords(*shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(own.scores(part.column(1).to_pylist()), pa.float64())], schema.names)
+                texts = part.column(1) if within is None else part.column(0).field(within)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(own.scores(texts.to_pylist()), pa.float64())], schema.names)
 
     return whole.mapInArrow(score, schema)

@@ -10,10 +10,20 @@ from typing import Any
 _HOLDER = "_corpus_worker_state"
 
 
+def release_worker_state(kept: str = "") -> None:
+    """Free what other operators have left in this worker process."""
+    held = vars(sys.modules.setdefault(_HOLDER, types.ModuleType(_HOLDER)))
+    for name in [name for name in held if name != kept and not name.startswith("__")]:
+        del held[name]
+
+
 def worker_state(name: str, make: Callable[[], Any]) -> Any:
     """One object per worker process, kept from task to task, so that a
-    loaded tokenizer or a cache isn't built anew for each task."""
-    holder = sys.modules.setdefault(_HOLDER, types.ModuleType(_HOLDER))
+    loaded tokenizer or a cache isn't built anew for each task.
+
+    A process holds the state of one operator at a time: asking for another one frees it."""
+    release_worker_state(name)
+    holder = sys.modules[_HOLDER]
     if not hasattr(holder, name):
         setattr(holder, name, make())
     return getattr(holder, name)
