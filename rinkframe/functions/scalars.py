@@ -11,7 +11,7 @@ __all__ = [
     "col", "is_attempt", "is_located_attempt", "fold_x", "fold_y", "in_half_rink",
     "on_rink", "distance_to_goal", "angle_to_goal", "share_pct", "share_pct_complement",
     "outcome_label", "ordinal_value", "stat_label", "season_label", "season_of_year",
-    "clock_seconds", "url_player_id", "url_last_number", "null_safe_eq",
+    "clock_seconds", "event_time", "url_player_id", "url_last_number", "null_safe_eq",
     "coordinate_pair", "participant_slots",
 ]
 
@@ -136,6 +136,18 @@ def clock_seconds(clock: Column | str = "periodTime") -> Column:
     return F.when(ok & (ss < 60) & (mm < 35791394), total)
 
 
+# The only accepted form of a play time: date, 'T', time to the second, 'Z' for UTC.
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
+
+
+def event_time(time: Column | str = "dateTime") -> Column:
+    """The play's time as a UTC instant; null when the text is not of the
+    form 2020-01-04T19:07:30Z or does not read as a time."""
+    c = col(time)
+    return F.when(c.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(c, F.lit(EVENT_TIME_FORMAT)))
+
+
 def url_player_id(url: Column | str = "url") -> Column:
     """The first run of digits right after a slash in the URL."""
     return F.nullif(F.regexp_extract(col(url), r"/([0-9]+)", 1), F.lit("")).try_cast("long")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rinkframe import schemas
 from rinkframe.operators import games as G
@@ -63,14 +63,16 @@ def append_new_season_plays(spark, base_paths, parts_dir, feed_docs: DataFrame)
     return append_new_games(spark, base_paths, parts_dir, G.plays(feed_docs), schemas.PLAYS)
 
 
+def regular_season_pulls() -> Column:
+    """Schedule pulls of the regular season, any year, without a team filter."""
+    return (R.url_param("gameType") == "R") & R.url_param("teamId").isNull()
+
+
 def append_linescores(spark, base_paths, parts_dir, schedule_docs: DataFrame,
                       regular_only: bool = True) -> DataFrame:
     """Stored linescores plus finished regular-season games not yet stored
     (pulls with ``gameType=R`` and no team filter, any season)."""
-    chosen = schedule_docs
-    if regular_only:
-        chosen = chosen.where(R.url_param("gameType") == "R")
-    chosen = chosen.where(R.url_param("teamId").isNull())
+    chosen = schedule_docs.where(regular_season_pulls() if regular_only else R.url_param("teamId").isNull())
     return append_new_games(spark, base_paths, parts_dir, G.linescores(chosen), schemas.LINESCORES)
 
 

@@ -21,11 +21,13 @@ from rinkframe.operators import models as M
 from rinkframe.operators import players as P
 from rinkframe.operators import quality as Q
 from rinkframe.operators import ratings as RT
+from rinkframe.operators import rebuild as RB
 from rinkframe.operators import report as RP
 from rinkframe.operators import shots as SH
 from rinkframe.operators import stats as ST
 from rinkframe.plans import gather as GA
 from rinkframe.plans import incremental as INC
+from rinkframe.plans import refresh as RF
 from rinkframe.session import new_work_dir
 from rinkframe.sources import files
 from rinkframe.sources import responses as R
@@ -253,6 +255,18 @@ def restrict_plays_to_schedule(spark: SparkSession, root: str) -> DataFrame:
     return G.restrict_to_ids(_t(spark, root, "plays"), _t(spark, root, "linescores"), "gamePk")
 
 
+def rebuild_goal_stats(spark: SparkSession, root: str) -> DataFrame:
+    return RB.rebuild_goal_stats(_t(spark, root, "plays"))
+
+
+def rebuild_rankings(spark: SparkSession, root: str) -> DataFrame:
+    return RB.rebuild_rankings(_t(spark, root, "season_stats"))
+
+
+def player_game_log(spark: SparkSession, root: str) -> DataFrame:
+    return RB.player_game_log(_t(spark, root, "plays"))
+
+
 # ---- the report -------------------------------------------------------------
 
 def _report_tables(spark: SparkSession, root: str):
@@ -406,6 +420,12 @@ def refresh_player_seasons(spark: SparkSession, root: str, table_dir: str | None
                             _out(spark, table_dir, "player-seasons-versions"))
 
 
+def refresh_all_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    responses = {name: _t(spark, root, name) for name in schemas.RESPONSE_TABLES if name != "roster_docs"}
+    first = {name: [table_path(root, name)] for name in schemas.STORED_TABLES}
+    return RF.rows_by_season(spark, RF.refresh_tables(spark, _out(spark, store, "stored-tables"), first, responses))
+
+
 # ---- streams ------------------------------------------------------------------------
 
 def stream_load_plays(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -126,8 +126,12 @@ def commit_version(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
     """Write ``df`` whole under a staging name, then rename it to the next version,
     which thereby becomes the current one.  Older versions stay as they are.  If
     another run has taken the same number meanwhile, this run raises an error."""
+    return commit_version_after(spark, df, table_dir, current_version(spark, table_dir))
+
+
+def commit_version_after(spark: SparkSession, df: DataFrame, table_dir: str, current: str | None) -> str:
+    """``commit_version`` for a caller that has read the version ``current`` (None: there was none)."""
     folder = table_dir.rstrip("/")
-    current = current_version(spark, folder)
     final = f"{folder}/version-{int(current.rpartition('-')[2]) + 1 if current else 1}"
     staging = f"_staging-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(f"{folder}/{staging}")

@@ -25,25 +25,10 @@ from rinkframe.sources import responses as R
 from rinkframe.sources.responses import latest_sql
 from rinkframe.streaming.sinks import BATCH_BYTES, BatchLog, run_available, table_stream
 
-# Play times are ISO-8601 UTC instants such as 2020-01-04T19:07:30Z.
-EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssXXX"
-
-
 def _dir(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
 
-# The only accepted form of a play time: date, 'T', time to the second, 'Z'.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-
-
-def event_time(col: str = "dateTime"):
-    """The play's time as a UTC instant; null when the text is not of the
-    form 2020-01-04T19:07:30Z or does not read as a time."""
-    c = F.col(col)
-    return F.when(c.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(c, F.lit(EVENT_TIME_FORMAT)))
-
-
 # ---- plays from landed feeds -----------------------------------------------
 
 def stream_load_plays(spark: SparkSession, root: str, out_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -147,7 +132,7 @@ def stream_live_scores(spark: SparkSession, root: str, out_dir: str, batch_bytes
 def _timed_attempts(plays: DataFrame) -> DataFrame:
     return (
         plays.where(S.is_attempt(require_id=False))
-        .select(event_time().alias("event_time"), "event")
+        .select(S.event_time().alias("event_time"), "event")
         .where(F.col("event_time").isNotNull())
     )
 
