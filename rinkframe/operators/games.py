@@ -8,7 +8,7 @@ task that reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkframe import schemas
@@ -20,10 +20,10 @@ from rinkframe.sources.responses import latest_sql, selected_sql, url_param_sql,
 FINAL = "Final"
 
 
-def schedule_entries(schedules: DataFrame) -> DataFrame:
+def schedule_entries(schedules: DataFrame, body=schemas.SCHEDULE_BODY) -> DataFrame:
     """One row per ``dates[].games[]`` entry, with its listing order
     ``(fetched_at, response_id, date_pos, game_pos)``."""
-    doc = R.decode(schedules, schemas.SCHEDULE_BODY)
+    doc = R.decode(schedules, body)
     dates = doc.select(
         "response_id", "fetched_at",
         F.posexplode(F.col("doc.dates")).alias("date_pos", "d"),
@@ -112,19 +112,30 @@ def plays(feeds: DataFrame) -> DataFrame:
     return feed_plays(R.latest_per_url(feeds))
 
 
+def _overflow(doc: str) -> Column:
+    """How many participants beyond the fourth each play of a feed lists, where there are any."""
+    sizes = F.transform(F.col(f"{doc}.liveData.plays.allPlays"), lambda play: F.size(play["players"]) - len(PLAYER_SLOTS))
+    return F.filter(sizes, lambda more: more > 0)
+
+
 def participant_overflow(feeds: DataFrame) -> DataFrame:
     """Per game, plays listing more than four participants and how many
     participants beyond the fourth a load drops."""
-    doc = R.decode(R.latest_per_url(feeds), schemas.FEED_PARTICIPANTS).where(F.col("doc.gamePk").isNotNull())
-    per_play = doc.select(
-        F.col("doc.gamePk").alias("gamePk"),
-        F.explode(F.col("doc.liveData.plays.allPlays")).alias("p"),
-    ).select("gamePk", F.size(F.col("p.players")).alias("n"))
-    return (
-        per_play.where(F.col("n") > 4)
-        .groupBy("gamePk")
-        .agg(F.count(F.lit(1)).alias("plays"), F.sum(F.col("n") - 4).alias("dropped"))
-    )
+    doc = R.decode(R.latest_per_url(feeds), schemas.FEED_PARTICIPANTS)
+    return overflow_per_game(doc.select(F.col("doc.gamePk").alias("gamePk"), _overflow("doc").alias("more")))
+
+
+def overflow_per_game(feeds: DataFrame) -> DataFrame:
+    """``plays, dropped`` of each ``gamePk`` from the lists ``more`` of its feeds."""
+    return feeds.where(F.col("gamePk").isNotNull()).select("gamePk", F.explode("more").alias("more")).groupBy("gamePk").agg(
+        F.count(F.lit(1)).alias("plays"), F.sum("more").alias("dropped"))
+
+
+def examined_feeds(feeds: DataFrame) -> DataFrame:
+    """What a load must know of each feed before it parses any plays, without the body: why it can't be used
+    (``reason``), its game, and how many participants of its plays find no place (``more``)."""
+    doc = R.decode(feeds.withColumn("reason", R.rejection_reason()), schemas.FEED_PARTICIPANTS)
+    return doc.select("response_id", "url", "status", "fetched_at", "reason", F.col("doc.gamePk").alias("gamePk"), _overflow("doc").alias("more"))
 
 
 def scheduled_final_games(schedules: DataFrame) -> DataFrame:
@@ -192,7 +203,7 @@ SELECT gamePk, idx::INTEGER AS play_idx, season,
 FROM c
 """
 
-_ENTRIES_SQL = """
+ENTRIES_SQL = """
 d AS (SELECT fetched_at, response_id, unnest(json_extract(body, '$.dates[*]')) AS d,
              unnest(range(len(json_extract(body, '$.dates[*]')))) AS di FROM u),
 g AS (SELECT fetched_at, response_id, di, unnest(json_extract(d, '$.games[*]')) AS g,
@@ -212,7 +223,7 @@ _SIDES_SQL = ", ".join(
 def linescores_sql(where: str) -> str:
     """SQL for one linescore per finished game of the pulls matching ``where``."""
     return f"""
-WITH u AS ({latest_sql("schedule_docs", where)}),{_ENTRIES_SQL},
+WITH u AS ({latest_sql("schedule_docs", where)}),{ENTRIES_SQL},
 f AS (SELECT *, row_number() OVER (PARTITION BY gamePk ORDER BY fetched_at, response_id, di, gi) AS rn_
       FROM e WHERE state = 'Final' AND gamePk IS NOT NULL AND season IS NOT NULL)
 SELECT gamePk, season, {_SIDES_SQL} FROM f WHERE rn_ = 1
@@ -224,13 +235,13 @@ LOAD_LINESCORES_SQL = linescores_sql(selected_sql(2020, 2020))
 
 # Every game id listed by the selected schedule pulls of 20202021-20212022.
 SCHEDULE_GAME_IDS_SQL = f"""
-WITH u AS ({usable_sql("schedule_docs", selected_sql(2020, 2021))}),{_ENTRIES_SQL}
+WITH u AS ({usable_sql("schedule_docs", selected_sql(2020, 2021))}),{ENTRIES_SQL}
 SELECT gamePk FROM e WHERE gamePk IS NOT NULL
 """
 
 # Finished scheduled games without a usable feed.
 MISSING_FEEDS_SQL = f"""
-WITH u AS ({usable_sql("schedule_docs")}),{_ENTRIES_SQL},
+WITH u AS ({usable_sql("schedule_docs")}),{ENTRIES_SQL},
 s AS (SELECT gamePk, min(season) AS season FROM e WHERE state = 'Final' AND gamePk IS NOT NULL GROUP BY gamePk),
 h AS (SELECT DISTINCT TRY_CAST(json_extract(body, '$.gamePk') AS BIGINT) AS gamePk FROM ({usable_sql("feed_docs")}))
 SELECT gamePk, season FROM s WHERE gamePk NOT IN (SELECT gamePk FROM h WHERE gamePk IS NOT NULL)

@@ -7,7 +7,7 @@ windows on ``(p_id, season)``, so groups are bounded by one player's season.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkframe import schemas
@@ -84,25 +84,28 @@ def ordered_rankings(rankings: DataFrame) -> DataFrame:
 
 # ---- statistic tables ---------------------------------------------------
 
-def _positioned_rows(df: DataFrame, names, value_type: str, as_text=None) -> DataFrame:
-    """One (position, stat, value) row per named column, position by code-point
+def _positioned(names, value_type: str, as_text=None) -> Column:
+    """A list of (position, stat, value), one for each named column, position by code-point
     order of the name."""
-    ordered = sorted(names)
-    entries = [
+    return F.array(*[
         F.struct(
             F.lit(i + 1).alias("position"),
             F.lit(name).alias("stat"),
             (as_text(name) if as_text else F.col(name)).cast(value_type).alias("value"),
         )
-        for i, name in enumerate(ordered)
-    ]
-    return df.select("p_id", "season", F.inline(F.array(*entries)))
+        for i, name in enumerate(sorted(names))
+    ])
 
 
 def goal_stat_rows(goal_stats: DataFrame) -> DataFrame:
     """The 15 rows of the goal statistics table per player-season."""
+    return goal_stat_lists(goal_stats).select("p_id", "season", F.inline("goal_stats"))
+
+
+def goal_stat_lists(goal_stats: DataFrame) -> DataFrame:
+    """The same 15 rows as one list per player-season."""
     one = first_per_key(goal_stats, ["p_id", "season"])
-    return _positioned_rows(one, schemas.GOAL_COUNTERS, "bigint")
+    return one.select("p_id", "season", _positioned(schemas.GOAL_COUNTERS, "bigint").alias("goal_stats"))
 
 
 def _stat_text(name: str):
@@ -123,8 +126,13 @@ def report_stats(season_stats: DataFrame) -> DataFrame:
 
 def other_stat_rows(season_stats: DataFrame) -> DataFrame:
     """The 15 rows of the other statistics table per player-season, as text."""
+    return other_stat_lists(season_stats).select("p_id", "season", F.inline("other_stats"))
+
+
+def other_stat_lists(season_stats: DataFrame) -> DataFrame:
+    """The same 15 rows as one list per player-season."""
     one = report_stats(first_per_key(season_stats, ["p_id", "season"]))
-    return _positioned_rows(one, REPORT_STATS, "string", as_text=_stat_text)
+    return one.select("p_id", "season", _positioned(REPORT_STATS, "string", as_text=_stat_text).alias("other_stats"))
 
 
 # ---- lookups ------------------------------------------------------------
@@ -201,50 +209,62 @@ def report_completeness(plays, goal_stats, season_stats, rankings, player_season
                           & F.col(flags[3]) & F.col(flags[4]))
 
 
-def player_report(plays, goal_stats, season_stats, rankings, player_seasons) -> DataFrame:
+def shot_parts(plays: DataFrame) -> DataFrame:
+    """Shares, shot map and attempts by period of each player-season, from one pass over the plays.
+
+    Attempts are first counted per distinct point and outcome, so the list held in one report row is
+    bounded by the distinct rink positions, not by how many attempts a player takes."""
+    key, periods = ["p_id", "season"], SH.REGULATION_PERIODS
+    shown = S.in_half_rink()
+    points = SH.folded_points(SH.attempts(plays)).select(
+        *key, "period", F.when(shown, F.col("x")).alias("x"), F.when(shown, F.col("y")).alias("y"),
+        S.null_safe_eq("event", "Goal").alias("goal"), S.null_safe_eq("event", "Missed Shot").alias("missed"),
+    ).groupBy(*key, "x", "y", "goal", "missed").agg(
+        F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("period") == period).alias(f"n{period}") for period in periods])
+
+    def total(count: str, of: Column | None = None) -> Column:
+        return F.coalesce(F.sum(F.when(of, F.col(count)) if of is not None else count), F.lit(0))
+
+    point = F.struct("x", "y", F.when(F.col("goal"), "Goal").otherwise("No Goal").alias("goal_label"),
+                     F.when(F.col("missed"), "Missed Net").otherwise("On Net").alias("net_label"), F.col("n").alias("attempts"))
+    agg = points.groupBy(*key).agg(
+        total("n").alias("attempts"), total("n", F.col("goal")).alias("goals"), total("n", ~F.col("missed")).alias("on_net"),
+        F.sort_array(F.collect_list(F.when(F.col("x").isNotNull(), point))).alias("points"),
+        F.array(*[F.struct(F.lit(period).cast("bigint").alias("period"), total(f"n{period}").alias("attempts"),
+                           total(f"n{period}", F.col("goal")).alias("goals")) for period in periods]).alias("periods"))
+    played = F.filter("periods", lambda period: period["attempts"] > 0)
+    return agg.select(*key, F.struct(*SH.share_columns()).alias("shot_shares"), F.when(F.size("points") > 0, F.col("points")).alias("shot_map"),
+                      F.when(F.size(played) > 0, played).alias("by_period"))
+
+
+def player_report(plays, goal_stats, season_stats, rankings, player_seasons, keys: DataFrame | None = None) -> DataFrame:
     """One row per player-season with every part of the report.
 
-    Each part is aggregated to one row per (p_id, season) first, then the
-    parts are left-joined on that key: all joins share one key, so adaptive
-    execution can keep the partitioning and coalesce tiny partitions."""
+    ``keys`` (``p_id, season``) names the player-seasons that are wanted; then the rows of all others are left out
+    of every table before anything is aggregated.  Each table is read once and reduced to one row per
+    player-season; one more aggregation on that key brings the parts together, a null season being a season of its own."""
     key = ["p_id", "season"]
-    base = report_completeness(plays, goal_stats, season_stats, rankings, player_seasons)
-    header = report_header(player_seasons).select(
-        *key, F.struct("fullName", "team_id", "team_name", "season_label").alias("header")
-    )
-    shares = SH.shot_shares(plays).select(
-        *key, F.struct("attempts", "goals", "on_net", "goal_pct", "no_goal_pct",
-                       "on_net_pct", "missed_pct").alias("shot_shares")
-    )
-    # Shot-map points are first counted per distinct (point, labels): the
-    # list held in one report row is bounded by the distinct rink positions,
-    # not by how many attempts a player takes.
-    points = (
-        SH.shot_map(plays)
-        .groupBy(*key, "x", "y", "goal_label", "net_label")
-        .agg(F.count(F.lit(1)).alias("attempts"))
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list(F.struct("x", "y", "goal_label", "net_label", "attempts"))).alias("shot_map"))
-    )
-    periods = _left_join_null_safe(SH.shots_by_period(plays), SH.goals_by_period(plays), key + ["period"])
-    periods = periods.groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct(
-            "period", "attempts", F.coalesce("goals", F.lit(0)).alias("goals")))).alias("by_period")
-    )
-    ranks = ordered_rankings(rankings).groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct("position", "stat", "rank_text", "rank_value", "level")))
-        .alias("ranks")
-    )
-    goal_rows = goal_stat_rows(goal_stats).groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct("position", "stat", "value"))).alias("goal_stats")
-    )
-    other_rows = other_stat_rows(season_stats).groupBy(*key).agg(
-        F.sort_array(F.collect_list(F.struct("position", "stat", "value"))).alias("other_stats")
-    )
-    out = base
-    for part in (header, shares, points, periods, ranks, goal_rows, other_rows):
-        out = _left_join_null_safe(out, part, key)
-    return out
+    if keys is not None:
+        wanted = keys.select(*key).distinct()
+        goal_stats, season_stats, rankings, player_seasons = (
+            table.join(wanted, key, "left_semi") for table in (goal_stats, season_stats, rankings, player_seasons))
+        plays = plays.join(wanted.withColumnRenamed("p_id", "p1_id"), ["p1_id", "season"], "left_semi")
+    parts = {
+        "has_header": report_header(player_seasons).select(*key, F.struct("fullName", "team_id", "team_name", "season_label").alias("header")),
+        "has_shots": shot_parts(plays),
+        "has_goal_stats": goal_stat_lists(goal_stats),
+        "has_season_stats": other_stat_lists(season_stats),
+        "has_rankings": ordered_rankings(rankings).groupBy(*key).agg(
+            F.sort_array(F.collect_list(F.struct("position", "stat", "rank_text", "rank_value", "level"))).alias("ranks")),
+    }
+    every = None
+    for flag, part in parts.items():
+        flagged = part.withColumn(flag, F.lit(True))
+        every = flagged if every is None else every.unionByName(flagged, allowMissingColumns=True)
+    lists = ["header", "shot_shares", "shot_map", "by_period", "ranks", "goal_stats", "other_stats"]
+    joined = every.groupBy(*key).agg(
+        *[F.coalesce(F.bool_or(flag), F.lit(False)).alias(flag) for flag in parts], *[F.first(name, ignorenulls=True).alias(name) for name in lists])
+    return joined.select(*key, *parts, F.forall(F.array(*parts), lambda flag: flag).alias("is_complete"), *lists)
 
 
 def goalie_report(plays: DataFrame, player_seasons: DataFrame) -> DataFrame:
@@ -280,7 +300,7 @@ def _left_join_null_safe(left: DataFrame, right: DataFrame, key) -> DataFrame:
 def report_for_requests(requests, plays, goal_stats, season_stats, rankings, player_seasons) -> DataFrame:
     """Each request with its status and, when valid and known, the full report."""
     checked = validate_report_requests(requests)
-    reports = player_report(plays, goal_stats, season_stats, rankings, player_seasons)
+    reports = player_report(plays, goal_stats, season_stats, rankings, player_seasons, keys=checked.where("valid"))
     joined = _left_join_null_safe(checked, reports, ["p_id", "season"])
     status = (
         F.when(~F.col("valid"), F.lit("invalid"))

@@ -9,7 +9,7 @@ partial aggregation before the shuffle, so a player present in every season
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkframe.functions import scalars as S
@@ -46,13 +46,18 @@ def shot_shares(plays: DataFrame) -> DataFrame:
         F.count_if(S.null_safe_eq("event", "Goal")).alias("goals"),
         F.count_if(~S.null_safe_eq("event", "Missed Shot")).alias("on_net"),
     )
-    return agg.select(
-        "p_id", "season", "attempts", "goals", "on_net",
+    return agg.select("p_id", "season", *share_columns())
+
+
+def share_columns() -> list[Column]:
+    """The columns ``attempts, goals, on_net`` with the percentages of the pie charts."""
+    return [
+        F.col("attempts"), F.col("goals"), F.col("on_net"),
         S.share_pct("goals", "attempts").alias("goal_pct"),
         S.share_pct_complement("goals", "attempts").alias("no_goal_pct"),
         S.share_pct("on_net", "attempts").alias("on_net_pct"),
         S.share_pct_complement("on_net", "attempts").alias("missed_pct"),
-    )
+    ]
 
 
 def regulation_shots(shots: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from rinkframe import schemas
 from rinkframe.operators import games as G
 from rinkframe.operators import players as P
+from rinkframe.operators.graph import materialize
 from rinkframe.operators.report import season_range
+from rinkframe.session import new_work_dir
 from rinkframe.sources import files
 from rinkframe.sources import responses as R
 from rinkframe.sources.responses import selected_sql, usable_sql
@@ -31,22 +33,29 @@ def quarantine(sources: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def write_plays(plays: DataFrame, overflow: DataFrame, path: str) -> None:
-    """Write plays, and warn of participants that the stored layout has no place
-    for, given ``overflow`` (``plays, dropped`` per game).  They are counted from the responses with
-    a narrow schema, so the parsed plays are never held."""
-    files.write_table(plays, path)
-    over, dropped = overflow.agg(F.sum("plays"), F.sum("dropped")).first()
+def write_plays(spark: SparkSession, feed_docs: DataFrame, path: str, games: DataFrame | None = None) -> DataFrame:
+    """Write the plays of landed feeds to ``path``, those of ``games`` only if given, and return the unusable responses.
+
+    Bodies are long, so they are read twice at most: once to examine them, which leaves a narrow table, and once to
+    parse the plays of the feeds that were chosen from it.  Feeds of other games are never parsed.  Participants
+    that the stored layout has no place for are counted and reported."""
+    examined = materialize(G.examined_feeds(feed_docs), f"{new_work_dir(spark, 'examined-feeds')}/feeds")
+    usable = examined.where("reason IS NULL")
+    chosen = usable.join(R.latest_ids(usable), "response_id", "left_semi")
+    if games is not None:
+        chosen = G.restrict_to_ids(chosen, games, "gamePk")
+    files.write_table(G.feed_plays(feed_docs.join(chosen.select("response_id"), "response_id", "left_semi")), path)
+    over, dropped = G.overflow_per_game(chosen).agg(F.sum("plays"), F.sum("dropped")).first()
     if over:
         log.warning("%s plays list more than four participants; %s participants dropped", over, dropped)
+    return R.rejected(examined, "feed_docs")
 
 
 def load_plays(spark: SparkSession, feed_docs: DataFrame, out_root: str) -> DataFrame:
     """Landed feeds -> the plays table under ``out_root/plays`` (refusing to
     replace it) and their unusable responses under ``out_root/quarantine``."""
-    files.write_table(R.rejected_responses(feed_docs, "feed_docs"), f"{out_root.rstrip('/')}/quarantine")
     path = f"{out_root.rstrip('/')}/plays"
-    write_plays(G.plays(feed_docs), G.participant_overflow(feed_docs), path)
+    files.write_table(write_plays(spark, feed_docs, path), f"{out_root.rstrip('/')}/quarantine")
     return spark.read.schema(schemas.PLAYS).parquet(path)
 
 
@@ -78,9 +87,7 @@ def gather_season_range(
     files.write_table(linescores, paths["linescores"])
     stored_games = spark.read.parquet(paths["linescores"]).select("gamePk")
 
-    write_plays(
-        G.restrict_to_ids(G.plays(feed_docs), stored_games, "gamePk"),
-        G.restrict_to_ids(G.participant_overflow(feed_docs), stored_games, "gamePk"), paths["plays"])
+    rejected_feeds = write_plays(spark, feed_docs, paths["plays"], stored_games)
 
     players = P.roster_player_ids(roster_docs, season_start, season_end)
     for name, rows in (
@@ -91,8 +98,8 @@ def gather_season_range(
         files.write_table(G.restrict_to_ids(rows, players, "p_id"), paths[name])
     files.write_table(P.player_seasons(people_docs), paths["player_seasons"])
     files.write_table(
-        quarantine({"schedule_docs": schedule_docs, "roster_docs": roster_docs, "feed_docs": feed_docs,
-                    "stat_docs": stat_docs, "people_docs": people_docs}),
+        quarantine({"schedule_docs": schedule_docs, "roster_docs": roster_docs, "stat_docs": stat_docs,
+                    "people_docs": people_docs}).unionByName(rejected_feeds),
         f"{out_root.rstrip('/')}/quarantine",
     )
     counts = [(t, spark.read.parquet(paths[t]).count()) for t in TABLES]

@@ -23,6 +23,7 @@ from rinkframe.operators import quality as Q
 from rinkframe.operators import ratings as RT
 from rinkframe.operators import rebuild as RB
 from rinkframe.operators import report as RP
+from rinkframe.operators import scouting as SC
 from rinkframe.operators import shots as SH
 from rinkframe.operators import stats as ST
 from rinkframe.plans import gather as GA
@@ -267,6 +268,10 @@ def player_game_log(spark: SparkSession, root: str) -> DataFrame:
     return RB.player_game_log(_t(spark, root, "plays"))
 
 
+def scout_upcoming_games(spark: SparkSession, root: str) -> DataFrame:
+    return SC.scout_upcoming_games(_t(spark, root, "schedule_docs"), _t(spark, root, "player_seasons"), _t(spark, root, "plays"))
+
+
 # ---- the report -------------------------------------------------------------
 
 def _report_tables(spark: SparkSession, root: str):
@@ -277,8 +282,8 @@ def report_completeness(spark: SparkSession, root: str) -> DataFrame:
     return RP.report_completeness(*_report_tables(spark, root))
 
 
-def player_report(spark: SparkSession, root: str) -> DataFrame:
-    return RP.player_report(*_report_tables(spark, root))
+def player_report(spark: SparkSession, root: str, keys: DataFrame | None = None) -> DataFrame:
+    return RP.player_report(*_report_tables(spark, root), keys=keys)
 
 
 def goalie_report(spark: SparkSession, root: str) -> DataFrame:

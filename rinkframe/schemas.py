@@ -156,6 +156,17 @@ SCHEDULE_BODY = _struct(
     ))),
 )
 
+# What a schedule says of games still to be played.
+UPCOMING_BODY = _struct(
+    ("dates", ArrayType(_struct(
+        ("games", ArrayType(_struct(
+            ("gamePk", LongType()),
+            ("status", _struct(("abstractGameState", StringType()))),
+            ("teams", _struct(("away", _struct(("team", _TEAM))), ("home", _struct(("team", _TEAM))))),
+        ))),
+    ))),
+)
+
 ROSTER_BODY = _struct(
     ("teams", ArrayType(_struct(
         ("roster", _struct(("roster", ArrayType(_struct(

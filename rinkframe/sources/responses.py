@@ -47,9 +47,12 @@ def usable_responses(responses: DataFrame) -> DataFrame:
 
 def rejected_responses(responses: DataFrame, source: str | None = None) -> DataFrame:
     """Responses a load cannot use, one row each, with the reason."""
-    out = responses.select(
-        "response_id", "url", "status", rejection_reason().alias("reason")
-    ).where(F.col("reason").isNotNull())
+    return rejected(responses.select("response_id", "url", "status", rejection_reason().alias("reason")), source)
+
+
+def rejected(examined: DataFrame, source: str | None = None) -> DataFrame:
+    """Those of ``examined`` responses that have a ``reason``."""
+    out = examined.select("response_id", "url", "status", "reason").where(F.col("reason").isNotNull())
     if source is not None:
         out = out.select(F.lit(source).alias("source"), "*")
     return out
@@ -65,12 +68,13 @@ def latest_per_url(responses: DataFrame) -> DataFrame:
     are usable by construction, so bodies are not tested a second time.
     """
     usable = usable_responses(responses.select("response_id", "url", "status", "body", "fetched_at"))
-    winners = (
-        usable.groupBy("url")
-        .agg(F.max(F.struct("fetched_at", "response_id")).alias("w"))
-        .select(F.col("w.response_id").alias("response_id"))
-    )
-    return responses.join(winners, "response_id", "left_semi")
+    return responses.join(latest_ids(usable), "response_id", "left_semi")
+
+
+def latest_ids(usable: DataFrame) -> DataFrame:
+    """The ``response_id`` of each URL's latest fetch."""
+    latest = usable.groupBy("url").agg(F.max(F.struct("fetched_at", "response_id")).alias("w"))
+    return latest.select(F.col("w.response_id").alias("response_id"))
 
 
 def decode(responses: DataFrame, schema, column: str = "doc") -> DataFrame:
@@ -126,7 +130,7 @@ def rejection_reason_sql(status: str = "status", body: str = "body") -> str:
         f"CASE WHEN {status} IS NULL THEN 'no_response' "
         f"WHEN {status} < 200 OR {status} > 399 THEN 'http_error' "
         f"WHEN {body} IS NULL OR regexp_full_match({body}, '\\s*null\\s*') THEN 'empty_body' "
-        f"WHEN NOT coalesce(json_valid({body}) AND json_type({body}) = 'OBJECT', false) THEN 'malformed' END"
+        f"WHEN NOT CASE WHEN json_valid({body}) THEN json_type({body}) = 'OBJECT' ELSE false END THEN 'malformed' END"
     )
 
 
@@ -151,7 +155,7 @@ def usable_sql(table: str, where: str = "TRUE") -> str:
     """SQL for the usable responses of ``table`` that also satisfy ``where``."""
     return (
         f"SELECT * FROM {table} WHERE ({where}) AND status BETWEEN 200 AND 399 AND body IS NOT NULL "
-        f"AND coalesce(json_valid(body) AND json_type(body) = 'OBJECT', false)"
+        f"AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END"
     )
 
 

@@ -4,7 +4,7 @@ repeated rows and repeated keys)."""
 
 import pytest
 
-from rinkframe.operators import dedupe, games, graph, players, quality, ratings, report, shots, stats
+from rinkframe.operators import dedupe, games, graph, players, quality, ratings, rebuild, report, scouting, shots, stats
 from rinkframe.plans import gather, incremental, jobs
 from rinkframe.sources import files, responses
 from rinkframe.streaming import live
@@ -80,6 +80,10 @@ CASES = {
     "teammate_components": graph.TEAMMATE_COMPONENTS_SQL,
     "team_elo": ratings.TEAM_ELO_SQL,
     "assist_pagerank": graph.ASSIST_PAGERANK_SQL,
+    "rebuild_goal_stats": rebuild.REBUILD_GOAL_STATS_SQL,
+    "rebuild_rankings": rebuild.REBUILD_RANKINGS_SQL,
+    "player_game_log": rebuild.PLAYER_GAME_LOG_SQL,
+    "scout_upcoming_games": scouting.SCOUT_UPCOMING_GAMES_SQL,
 }
 
 # Iterative results agree to about 1e-10 relative; compare fewer digits.

@@ -2,10 +2,12 @@
 they need, no row-at-a-time Python UDFs, and no window over a whole table."""
 
 import re
+import uuid
 
 import pytest
 
-from rinkframe.plans import jobs
+from rinkframe.plans import gather, jobs
+from rinkframe.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -18,7 +20,8 @@ BATCH_QUERIES = [
     "faceoff_win_pct", "team_season_records", "points_per_game", "player_career_summary", "traded_players",
     "plays_vs_linescores", "plays_vs_season_stats", "players_missing_stats", "ordered_rankings",
     "goal_stat_rows", "other_stat_rows", "latest_team", "report_header", "player_report",
-    "report_completeness", "player_name_variants", "player_event_roles", "load_plays",
+    "report_completeness", "player_name_variants", "player_event_roles", "load_plays", "rebuild_goal_stats",
+    "rebuild_rankings", "player_game_log", "scout_upcoming_games",
 ]
 
 
@@ -47,3 +50,26 @@ def test_shot_shares_reads_only_needed_columns(spark, sf):
 @pytest.mark.parametrize("name", ["team_period_goals", "goalie_save_pct", "top_scorers", "shot_zone_grid", "players_missing_stats"])
 def test_reduced_plays_are_read_without_names(spark, sf, name):
     assert "p1_name" not in plan(getattr(jobs, name)(spark, sf))
+
+
+def test_report_for_requests_reads_plays_once_and_filters_first(spark, sf):
+    lines = plan(jobs.report_for_requests(spark, sf)).splitlines()
+    scans = [i for i, line in enumerate(lines) if re.search(r"FileScan parquet.*plays\.parquet", line)]
+    assert len(scans) == 1
+    # Plans are read from the bottom: the first step that joins or aggregates the scanned rows is the filter by requested keys.
+    assert "LeftSemi" in next(line for line in reversed(lines[:scans[0]]) if "Join" in line or "Aggregate" in line)
+
+
+def test_loads_read_bodies_twice_at_most(spark, sf, tmp_path):
+    scans = tmp_path / "scans"
+    scans.mkdir()
+
+    def noted(batches):
+        for batch in batches:
+            (scans / uuid.uuid4().hex).write_text(str(batch.num_rows))
+            yield batch
+
+    feeds = read_table(spark, sf, "feed_docs")
+    watched = feeds.coalesce(1).mapInArrow(noted, feeds.schema)
+    gather.load_plays(spark, watched, str(tmp_path / "out")).count()
+    assert sum(int(file.read_text()) for file in scans.iterdir()) <= 2 * feeds.count()
