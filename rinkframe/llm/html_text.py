@@ -37,6 +37,9 @@ DROPPED_ROLES = frozenset(
     "ad ads advert adverts advertisement banner sponsored promo promotion sidebar nav navbar navigation menu breadcrumb "
     "breadcrumbs header footer masthead notice cookie cookies consent popup modal newsletter subscribe comment comments "
     "disqus share sharing social related recommended complementary contentinfo search toolbar pagination pager".split())
+# Headers that belong to a text, not to the page around it.
+TEXT_HEADERS = frozenset(("page-header", "entry-header", "post-header", "article-header"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # Elements within a line of text; all others begin a new block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
@@ -61,11 +64,11 @@ def _unwanted(name: str, attributes: str, around: list[str]) -> bool:
     within_article = not ARTICLE.isdisjoint(around)
     if name in DROPPED or name == "header" and not within_article:
         return True
-    if name in ARTICLE or name in ("html", "body") or not attributes:
+    if name in ARTICLE or name in HEADINGS or name in ("html", "body") or not attributes:
         return False
     for attribute, *values in _ROLE.findall(attributes):
         value = "".join(values).lower()
-        parts = re.findall(r"[a-z0-9]+", value)
+        parts = re.findall(r"[a-z0-9]+", " ".join(own for own in value.split() if own not in TEXT_HEADERS))
         if attribute.lower() == "id":
             # An id such as "related-work" may come from a heading, also on pages that mark no article.
             if parts and "article" not in around and DROPPED_ROLES.issuperset(parts):
@@ -75,6 +78,12 @@ def _unwanted(name: str, attributes: str, around: list[str]) -> bool:
     return False
 
 
+def _is_certain(name: str, attributes: str) -> bool:
+    """Whether an unwanted element is so by its name or by a whole class, id or role."""
+    return name in DROPPED or name == "header" or any(
+        not DROPPED_ROLES.isdisjoint("".join(values).lower().split()) for _, *values in _ROLE.findall(attributes))
+
+
 def _level_after(name: str, closing: bool, around: list[str]) -> int:
     """How many of the open elements ``around`` stay open at a tag.  HTML lets many
     elements go without an end tag: they end at the next of their kind or with their parent."""
@@ -105,8 +114,25 @@ def _level_after(name: str, closing: bool, around: list[str]) -> int:
 def page_tokens(page: str) -> Iterator[tuple[str, str]]:
     """``("", text)`` for text and ``(tag, "")`` for tags, such as ``p`` or ``/p``,
     without the parts that are never article text.  An element left open ends where HTML ends it, at
-    the latest with the page or with the article around it.  A form around an article is kept."""
+    the latest with the page or with the article around it.  A form around an article is kept, and so is an element
+    that is named like a menu or the like (``has-sidebar``) but holds most words of the page."""
+    kept: set[int] = set()
+    while True:
+        doubtful: list[tuple[int, int]] = []
+        tokens = list(_tokens(page, kept, doubtful))
+        words = [len(_MARKUP.sub(" ", page[start:end]).split()) for start, end in doubtful]
+        every = sum(words) + sum(len(text.split()) for _, text in tokens)
+        more = {start for (start, _), own in zip(doubtful, words) if 2 * own > every}
+        if not more:
+            return iter(tokens)
+        kept |= more
+
+
+def _tokens(page: str, kept: set[int], doubtful: list[tuple[int, int]]) -> Iterator[tuple[str, str]]:
+    """The tokens of ``page_tokens``.  Elements whose start tags end at the places ``kept`` stay.  ``doubtful`` receives the
+    ranges of dropped parts that only a part of their attributes' words tells from text."""
     at, around, dropped = 0, [], None  # the open elements, and the place of the dropped one among them
+    doubt = None  # where a doubtful part begins
     for found in _MARKUP.finditer(page):
         if dropped is None and found.start() > at:
             yield "", page[at:found.start()]
@@ -120,20 +146,30 @@ def page_tokens(page: str) -> Iterator[tuple[str, str]]:
         del around[level:]
         if dropped is not None and (level <= dropped or name in ARTICLE and not closing):
             dropped = None  # at an article, the part before it was never closed
+            if doubt is not None:
+                doubtful.append((doubt, found.start()))
+                doubt = None
         if not closing and name not in VOID:
-            if dropped is None and _unwanted(name, found["attributes"], around) and not (
+            if dropped is None and at not in kept and _unwanted(name, found["attributes"], around) and not (
                     name == "form" and (inner := _IN_FORM.search(page, at)) and inner[1].lower() in ARTICLE):
                 dropped = len(around)
+                if ARTICLE.isdisjoint(around) and not _is_certain(name, found["attributes"]):
+                    doubt = at
             around.append(name)
         if dropped is None and not own_end:
             yield found["close"] + name, ""
+    if doubt is not None:
+        doubtful.append((doubt, len(page)))
     if dropped is None and at < len(page):
         yield "", page[at:]
 
 
 def tag_costs(pages: list[str], word_score: float = 1.0, prior: float = 0.01) -> dict[str, float]:
     """Cost of each tag from pages that mark one article: the log odds of standing
-    outside rather than inside, times 10 words, at least a tenth of a word."""
+    outside rather than inside, at least a tenth of a word.
+
+    The marks of articles themselves cost ten times as much, so that no region reaches beyond them.  For
+    other tags one more of each kind is counted than was seen: a tag that is rare in articles costs some words, not an article."""
     inside, outside = Counter(), Counter()
     for page in pages:
         level = 0
@@ -142,8 +178,11 @@ def tag_costs(pages: list[str], word_score: float = 1.0, prior: float = 0.01) ->
                 level -= tag.startswith("/") and tag[1:] in ARTICLE
                 (inside if level > 0 else outside)[tag] += 1
                 level += tag in ARTICLE
-    return {tag: max(0.1, 10 * word_score * math.log((outside[tag] + prior) / (inside[tag] + prior)))
-            for tag in inside | outside}
+    def cost(tag: str) -> float:
+        weight, more = (10, prior) if tag.removeprefix("/") in ARTICLE else (1, 1)
+        return max(0.1, weight * word_score * math.log((outside[tag] + more) / (inside[tag] + more)))
+
+    return {tag: cost(tag) for tag in inside | outside}
 
 
 def main_text(page: str | None, costs: dict[str, float], unseen: float = 1.0) -> str:
@@ -190,10 +229,13 @@ def extract_text(
 
     Costs come from up to ``labelled_pages`` pages with exactly one article element,
     picked by a hash of the page; without any, each block tag costs one word.  A null
-    page is empty.  Nothing is shuffled."""
-    marked = pages.where(F.regexp_count(F.lower(F.col(column)), F.lit(r"<article\b")) == 1)
-    sample = [row[0] for row in marked.select(column).orderBy(F.xxhash64(column)).limit(labelled_pages).collect()]
-    costs = tag_costs(sample)
+    page is empty.  Only the sample is shuffled."""
+    marked = pages.where(F.regexp_count(F.lower(F.col(column)), F.lit(r"<article\b")) == 1).select(
+        F.xxhash64(column).alias("key"), F.col(column).alias("page"))
+    # The sample is chosen by narrow keys; only its pages reach Spark's driver, one of equal ones.
+    keys = [row.key for row in marked.select("key").distinct().orderBy("key").limit(labelled_pages).collect()]
+    sample = marked.where(F.col("key").isin(keys)).groupBy("key").agg(F.first("page").alias("page"))
+    costs = tag_costs([row.page for row in sample.orderBy("key").collect()])
     schema = pages.select(*keep).schema.add("text", "string")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -187,3 +187,27 @@ def test_article_sections_stay_whatever_their_ids():
 ])
 def test_dropped_parts_end_where_html_ends_them(page, words):
     assert words_of(page) == words
+
+
+def made_up_words(n, kind="w"):
+    return " ".join(f"{kind}{i}" for i in range(n))
+
+
+def test_text_stays_in_elements_named_like_the_page_around_it():
+    page = (f"<body><div class='content has-sidebar'><div class='page-header'><h1 class=header>Title</h1></div><p>{made_up_words(50)}</p>"
+            f"<div class=sidebar>{made_up_words(9, 's')}</div></div><div class='left-sidebar'>{made_up_words(9, 't')}</div></body>")
+    assert words_of(page) == "Title " + made_up_words(50)
+
+
+def test_a_rare_tag_does_not_cut_an_article():
+    # Made-up sample in which div stands only outside articles.
+    sample = [f"<body><div>menu</div><div>more</div><article><h1>Head</h1><p>{made_up_words(30)}</p></article><div>end</div></body>"] * 200
+    page = f"<body><div>menu</div><article><h1 class=header>Title</h1><p>{made_up_words(60)}</p><div>middle</div><p>{made_up_words(80)}</p></article><div>{made_up_words(20, 'f')}</div></body>"
+    found = html_text.main_text(page, html_text.tag_costs(sample)).split("\n")
+    assert found == ["Title", made_up_words(60), "middle", made_up_words(80)]
+
+
+def test_pages_as_a_table(spark):
+    pages = spark.createDataFrame([(1, "u", "<article><p>a b</p></article>"), (1, "u", "<article><p>a b</p></article>"), (None, None, None)], "page_id int, url string, html string")
+    assert sorted(row.text for row in html_text.extract_text(pages).collect()) == ["", "a b", "a b"]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
