@@ -6,10 +6,12 @@ order; the weight depends on how often the context was seen.  Weights are learne
 expectation-maximisation on counts of held-out texts, a slice of the training
 texts that was left out of the counts.
 
-Each n-gram of the corpus has a count of its own, and so has each word in the plain word model beside
-it (add-one unigrams).  Both grow with the corpus, so they are never sent whole: each chunk of
-documents asks for the counts of its own n-grams and words, by a shuffle on the n-gram or word and
-one back on the chunk.  N-grams are named by 64-bit hashes.
+Each n-gram of the corpus has a count of its own, so what is counted grows with the corpus and is
+never sent whole.  Documents are cut into pieces of bounded size.  A piece sends the sorted names
+(hashes) of its distinct n-grams, stored as differences, one row for each range of names.  Each range
+is summed up on its own, and every piece gets back the counts of the others in the order in which it
+asked, without the names.  Words are named by 64 bits; longer n-grams by as many bits as let one
+in 65,000 share its name, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkframe.llm.workers import worker_state
@@ -28,7 +31,9 @@ from rinkframe.session import new_work_dir
 ORDER = 3
 BUCKETS = 24
 RATIOS = 400
-DOCS_PER_CHUNK = 4_000
+CHUNK_BYTES = 12_000_000
+RANGE_BYTES = 8_000_000
+SPARE_BITS = 16
 KNOWN_WORDS = 1_000_000
 
 
@@ -59,30 +64,61 @@ def ngrams(texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
     for order in range(2, ORDER + 1):
         before = np.concatenate([grams[-1][:1], grams[-1][:-1]])
         grams.append(_mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens + np.uint64(order)))
-    return [gram.view(np.int64) for gram in grams], place
-
-
-def estimates(
-    texts: list[bytes], learned: np.ndarray, keys: np.ndarray, totals: np.ndarray, tokens: int,
-) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """For each order the counts of the context and of the n-gram at each token, and the tokens' places.
-
-    ``keys`` (sorted) have their counts in ``totals``; other n-grams occur only in those of
-    the texts that are ``learned``."""
-    grams, place = ngrams(texts)
-    own = np.repeat(learned, np.diff(np.append(np.flatnonzero(place == 0), len(place)))).astype(np.int64)
-    out = []
-    context = np.full(len(place), tokens)
-    for order, gram in enumerate(grams, 1):
-        distinct, at = np.unique(gram, return_inverse=True)
-        count = np.bincount(at, own, len(distinct)).astype(np.int64)
-        if len(keys):
-            found = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
-            count = np.where(keys[found] == distinct, totals[found], count)
-        count = np.where(place >= order - 1, count[at], 0)
-        out.append((np.where(place >= order - 1, context, 0), count))
-        context = np.concatenate([[0], count[:-1]])
-    return out, place
+    return grams, place
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte: high bytes are mostly zero."""
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, size * 8, codec="zstd", asbytes=True), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
+
+
+class Piece:
+    """The distinct n-grams of some texts: words, then longer ones, each sorted by name.
+
+    ``own`` counts them in the texts that are ``learned``."""
+
+    def __init__(self, texts: list[bytes], learned: np.ndarray, bits: int):
+        grams, self.place = ngrams(texts)
+        self.starts = np.flatnonzero(self.place == 0)
+        weight = np.repeat(learned, np.diff(np.append(self.starts, len(self.place)))).astype(np.float64)
+        self.inside = [self.place >= order - 1 for order in range(1, ORDER + 1)]
+        longer = np.concatenate([gram[inside] for gram, inside in zip(grams[1:], self.inside[1:])]) >> np.uint64(64 - bits)
+        self.names, self.at, self.own = [], [], []
+        for found, weights in ((grams[0], weight), (longer, np.concatenate([weight[inside] for inside in self.inside[1:]]))):
+            names, at = np.unique(found, return_inverse=True)
+            self.names.append(names)
+            self.at.append(at)
+            self.own.append(np.bincount(at, weights, len(names)).astype(np.int64))
+
+    def counts(self, totals: list[np.ndarray], tokens: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each order the counts of the context and of the n-gram at each token, from those of the distinct ones."""
+        longer = np.split(totals[1][self.at[1]], np.cumsum([inside.sum() for inside in self.inside[1:]])[:-1])
+        out, context = [], np.full(len(self.place), tokens)
+        for inside, found in zip(self.inside, [totals[0][self.at[0]], *longer]):
+            count = np.zeros(len(self.place), np.int64)
+            count[inside] = found
+            out.append((np.where(inside, context, 0), count))
+            context = np.concatenate([[0], count[:-1]])
+        return out
+
+
+def answered(texts: pa.Table, answers: pa.Table, bits: int, column: str) -> Iterator[tuple[pa.Table, Piece, list[np.ndarray]]]:
+    """The pieces of a chunk of documents, each with the counts in ``column`` of its distinct n-grams."""
+    texts, answers = texts.sort_by("row"), answers.sort_by([("start", "ascending"), ("range", "ascending")])
+    rows, start = texts.column("row").to_numpy(), answers.column("start").to_numpy()
+    for first, end in zip(pieces := np.unique(start), np.append(pieces[1:], rows[-1] + 1 if len(rows) else 0)):
+        own = texts.slice(low := int(np.searchsorted(rows, first)), int(np.searchsorted(rows, end)) - low)
+        piece = Piece(own.column("text").to_pylist(), own.column("learn").to_numpy(), bits)
+        parts: list[list[np.ndarray]] = [[np.empty(0, np.uint64)], [np.empty(0, np.uint64)]]
+        for row in answers.filter(pa.array(start == first)).select(["range", "size", column]).to_pylist():
+            parts[row["range"] % 2].append(unpack(row[column], row["size"]))
+        yield own, piece, [np.concatenate(part).astype(np.int64) for part in parts]
 
 
 def _bucket(counts: np.ndarray) -> np.ndarray:
@@ -145,125 +181,121 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     empty.  ``score`` is the interpolated model's log10 probability of the whole text and its end."""
     spark = docs.sparkSession
     folder = new_work_dir(spark, "lm")
-    chunked = materialize(docs.select(
-        F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
-        F.coalesce(learn, F.lit(False)).alias("learn"),
-        F.floor(F.monotonically_increasing_id() / DOCS_PER_CHUNK).cast("bigint").alias("chunk"),
-    ), f"{folder}/chunks")
-    held = F.col("learn") & (F.pmod(F.xxhash64("text"), F.lit(10)) == 0)
-
-    def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, counts = None, {}
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            words, numbers = list(counts), list(counts.values())
-            for at in range(0, len(words), 50_000):
-                part = words[at:at + 50_000]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([chunk] * len(part), pa.int64()), pa.array(part, pa.binary()), pa.array(numbers[at:at + 50_000], pa.int64()),
-                ], ["chunk", "word", "n"])
+    content = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    learned = F.coalesce(learn, F.lit(False))
+    id_type = docs.schema[doc_id].dataType.simpleString()
 
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = size = 0
         for batch in batches:
-            for own, content, counted in zip(*(column.to_pylist() for column in batch.columns)):
-                if own != chunk:
-                    yield from rows()
-                    chunk, counts = own, {b"": 0}
-                step = int(counted)
-                for word in content.lower().split():
-                    counts[word] = counts.get(word, 0) + step
-                counts[b""] += step
-        yield from rows()
-
-    # A word has one row for each chunk, however often it occurs.
-    asked = chunked.select("chunk", "text", "learn").mapInArrow(vocabulary, "chunk bigint, word binary, n bigint")
-    by_word = Window.partitionBy("word")
-    counts = materialize(asked.select(
-        "chunk", "word", F.sum("n").over(by_word).alias("n"), (F.row_number().over(by_word.orderBy("chunk")) == 1).alias("first"),
-    ), f"{folder}/words")
-    tokens, words = counts.where("first AND n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, texts, fitted, kept = None, [], [], []
-
-        def rows() -> Iterator[pa.RecordBatch]:
-            if not texts:
-                return
-            grams, place = ngrams(texts)
-            sizes = np.diff(np.append(np.flatnonzero(place == 0), len(place)))
-            for order, gram in enumerate(grams, 1):
-                inside = place >= order - 1
-                distinct, at = np.unique(gram[inside], return_inverse=True)
-                columns = [np.bincount(at, np.repeat(which, sizes)[inside], len(distinct)).astype(np.int64) for which in (fitted, kept)]
-                for a in range(0, len(distinct), 100_000):
-                    part = slice(a, a + 100_000)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(distinct[part]), chunk)), pa.array(distinct[part]), *(pa.array(column[part]) for column in columns),
-                    ], ["chunk", "gram", "fitted", "held"])
+            ends = size + np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+            if len(ends):
+                chunk = (batch.column(4).to_numpy().astype(np.int64) << 32) + ends // CHUNK_BYTES
+                held = batch.column(3).to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:4], pa.array(2 * chunk + held), pa.array(np.arange(row, row + len(ends)))],
+                    ["doc_id", "text", "learn", "held", "chunk", "row"])
+                row, size = row + len(ends), int(ends[-1])
+
+    # Texts held out for the weights form chunks of their own.
+    chunked = materialize(docs.select(
+        F.col(doc_id).alias("doc_id"), content.alias("text"), learned.alias("learn"),
+        (learned & (F.pmod(F.xxhash64(content), F.lit(10)) == 0)).alias("held"), F.spark_partition_id().alias("part"),
+    ).mapInArrow(number, f"doc_id {id_type}, text binary, learn boolean, held boolean, chunk bigint, row bigint"), f"{folder}/chunks")
+    size = chunked.agg(F.sum(F.length("text") + 1)).first()[0] or 1
+    # A text has fewer n-grams of two and three words than bytes.
+    bits = min(64, int(size).bit_length() + SPARE_BITS)
+    range_bits = max(1, (int(size) // RANGE_BYTES).bit_length())
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task may read a part of a chunk only; the part's first row tells it apart.
+        open_pieces: dict[bool, tuple[int, int, list[bytes], list[bool]]] = {}
+
+        def rows(held: bool) -> Iterator[pa.RecordBatch]:
+            chunk, start, texts, learned = open_pieces.pop(held)
+            piece = Piece(texts, np.array(learned), bits)
+            for longer, (names, own) in enumerate(zip(piece.names, piece.own)):
+                ranges = names >> np.uint64((bits if longer else 64) - range_bits)
+                cuts = np.flatnonzero(np.append(True, ranges[1:] != ranges[:-1])) if len(names) else []
+                for low, high in zip(cuts, np.append(cuts[1:], len(names)).astype(np.int64)):
+                    yield pa.RecordBatch.from_pylist([{
+                        "chunk": chunk, "start": start, "held": held, "range": 2 * int(ranges[low]) + longer, "size": int(high - low),
+                        "names": pack(np.diff(names[low:high], prepend=np.uint64(0))), "own": pack(own[low:high]),
+                    }], asked)
 
         for batch in batches:
-            for own, content, learned, is_held in zip(*(column.to_pylist() for column in batch.columns)):
-                if own != chunk:
-                    yield from rows()
-                    chunk, texts, fitted, kept = own, [], [], []
-                texts.append(content)
-                fitted.append(learned and not is_held)
-                kept.append(is_held)
-        yield from rows()
-
-    # An n-gram with a single row is known to its chunk; only held-out texts need its count without their own.
-    by_gram = Window.partitionBy("gram")
-    grams = materialize(chunked.select("chunk", "text", "learn", held.alias("held")).mapInArrow(
-        count, "chunk bigint, gram bigint, fitted bigint, held bigint").select(
-        "chunk", "gram", F.sum("fitted").over(by_gram).alias("fitted"), F.sum(F.col("fitted") + F.col("held")).over(by_gram).alias("n"),
-        (F.col("held") > 0).alias("asked"), (F.count(F.lit(1)).over(by_gram) > 1).alias("shared"),
-    ).where("asked OR shared"), f"{folder}/ngrams")
-
-    def lookup(table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:
-        keys, totals = table.column("gram").to_numpy(), table.column(column).to_numpy()
-        order = np.argsort(keys)
-        return keys[order], totals[order]
+            for chunk, row, held, learned, text in zip(*(column.to_pylist() for column in batch.columns)):
+                if held in open_pieces and open_pieces[held][0] != chunk:
+                    yield from rows(held)
+                piece = open_pieces.setdefault(held, (chunk, row, [], []))
+                piece[2].append(text)
+                piece[3].append(learned)
+        for held in list(open_pieces):
+            yield from rows(held)
+
+    asked = pa.schema([("chunk", pa.int64()), ("start", pa.int64()), ("held", pa.bool_()), ("range", pa.int64()), ("size", pa.int64()),
+                       ("names", pa.binary()), ("own", pa.binary())])
+    text_start = _mix(np.array([2], np.uint64))[0]
+
+    def answer(table: pa.Table) -> pa.Table:
+        sizes = table.column("size").to_pylist()
+        cuts = np.cumsum(sizes)[:-1]
+        distinct, at = np.unique(np.concatenate([
+            np.cumsum(unpack(names, n), dtype=np.uint64) for names, n in zip(table.column("names").to_pylist(), sizes)]), return_inverse=True)
+        own = np.concatenate([unpack(own, n) for own, n in zip(table.column("own").to_pylist(), sizes)]).astype(np.int64)
+        held = table.column("held").to_numpy()
+        total = np.bincount(at, own, len(distinct)).astype(np.int64)
+        fitted = np.bincount(at, np.where(np.repeat(held, sizes), 0, own), len(distinct)).astype(np.int64)
+        # The start of a text is a context, but no word.
+        words = total[distinct != text_start] if table.column("range")[0].as_py() % 2 == 0 else total[:0]
+        rest = [0] * (len(sizes) - 1)
+        return pa.table({
+            **{name: table.column(name) for name in ("chunk", "start", "range", "size")},
+            "others": pa.array([pack(part) for part in np.split(total[at] - own, cuts)], pa.binary()),
+            "fitted": pa.array([pack(part) if asks else None for part, asks in zip(np.split(fitted[at], cuts), held)], pa.binary()),
+            "words": pa.array([int((words > 0).sum()), *rest], pa.int64()), "tokens": pa.array([int(words.sum()), *rest], pa.int64()),
+        })
+
+    answers = materialize(chunked.select("chunk", "row", "held", "learn", "text").mapInArrow(
+        ask, "chunk bigint, start bigint, held boolean, range bigint, size bigint, names binary, own binary",
+    ).groupBy("range").applyInArrow(
+        answer, "chunk bigint, start bigint, range bigint, size bigint, others binary, fitted binary, words bigint, tokens bigint"), f"{folder}/counts")
+    words, tokens = answers.agg(F.coalesce(F.sum("words"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
     names = [f"{kind}_{order}" for order in range(1, ORDER + 1) for kind in ("context", "gram")]
+    numbers = pa.schema([(name, pa.int64()) for name in names])
 
     def compare(texts: pa.Table, known: pa.Table) -> pa.Table:
-        contents = texts.column("text").to_pylist()
-        if not contents:
-            return pa.table({name: pa.array([], pa.int64()) for name in names})
-        counts, place = estimates(contents, np.zeros(len(contents), bool), *lookup(known, "fitted"), tokens)
-        return pa.table({name: pa.array(column[place > 0], pa.int64()) for name, column in zip(names, (c for pair in counts for c in pair))})
-
-    held_out = materialize(chunked.where(held).select("chunk", "text").groupBy("chunk").cogroup(
-        grams.where("asked").select("chunk", "gram", "fitted").groupBy("chunk")).applyInArrow(
+        tables = []
+        for _, piece, fitted in answered(texts, known, bits, "fitted"):
+            columns = [column for pair in piece.counts(fitted, tokens) for column in pair]
+            tables.append(pa.table([pa.array(column[piece.place > 0]) for column in columns], schema=numbers))
+        return pa.concat_tables(tables) if tables else numbers.empty_table()
+
+    held_out = materialize(chunked.where("held").select("chunk", "row", "learn", "text").groupBy("chunk").cogroup(
+        answers.where("fitted IS NOT NULL").select("chunk", "start", "range", "size", "fitted").groupBy("chunk")).applyInArrow(
         compare, ", ".join(f"{name} bigint" for name in names)), f"{folder}/held-out")
     # Held-out tokens are no part of the counts that they are compared with.
     weights = fit_weights(held_out.withColumn("context_1", F.col("context_1") - held_out.count()), words)
     rest = float(np.log10(tokens + words + 1))
-    id_type = chunked.schema["doc_id"].dataType.simpleString()
-
-    def score(texts: pa.Table, asked: pa.Table) -> pa.Table:
-        vocabulary = asked.filter(asked.column("word").is_valid())
-        names = vocabulary.column("word").to_pylist()
-        n = vocabulary.column("n").to_numpy()
-        logs = dict(zip(names, np.log10(n + 1.0).tolist()))
-        unknown = {name for name, known in zip(names, (n > 0).tolist()) if not known}
-        contents = texts.column("text").to_pylist()
-        lengths, known, base = [], [], []
-        for content in contents:
-            own = content.lower().split()
-            own.append(b"")
-            lengths.append(len(own))
-            known.append(len(own) - sum(map(unknown.__contains__, own)))
-            base.append(sum(map(logs.__getitem__, own)) - len(own) * rest)
-        counts, place = estimates(
-            contents, texts.column("learn").to_numpy(), *lookup(asked.filter(asked.column("word").is_null()), "n"), tokens)
-        logs_of_tokens = np.where(place > 0, np.log10(chances(counts, weights, words)), 0)
-        return pa.table({
-            "doc_id": texts.column("doc_id"), "n_tokens": pa.array(lengths, pa.int64()), "n_known": pa.array(known, pa.int64()),
-            "train_tokens": pa.array([tokens] * len(lengths), pa.int64()), "base_score": pa.array(base, pa.float64()),
-            "score": pa.array(np.add.reduceat(logs_of_tokens, np.flatnonzero(place == 0)), pa.float64()),
-        })
 
-    asked = counts.select("chunk", "word", F.lit(None).cast("bigint").alias("gram"), "n").unionByName(
-        grams.where("shared").select("chunk", F.lit(None).cast("binary").alias("word"), "gram", "n"))
-    return chunked.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        tables = []
+        for own, piece, others in answered(texts, known, bits, "others"):
+            counts = piece.counts([a + b for a, b in zip(others, piece.own)], tokens)
+            is_token, seen = piece.place > 0, counts[0][1]
+
+            def by_text(values: np.ndarray) -> np.ndarray:
+                return np.add.reduceat(np.where(is_token, values, 0), piece.starts)
+
+            n_tokens = by_text(np.ones(len(seen), np.int64))
+            tables.append(pa.table({
+                "doc_id": own.column("doc_id"), "n_tokens": n_tokens, "n_known": by_text((seen > 0).astype(np.int64)),
+                "train_tokens": np.full(len(n_tokens), tokens, np.int64), "base_score": by_text(np.log10(seen + 1.0)) - n_tokens * rest,
+                "score": by_text(np.log10(np.where(is_token, chances(counts, weights, words), 1))),
+            }))
+        return pa.concat_tables(tables)
+
+    return chunked.select("chunk", "row", "learn", "text", "doc_id").groupBy("chunk").cogroup(
+        answers.select("chunk", "start", "range", "size", "others").groupBy("chunk")).applyInArrow(
         score, f"doc_id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

@@ -124,7 +124,8 @@ def test_language_model(docs):
 
 def test_language_model_counts_each_ngram_exactly(spark, monkeypatch):
     # Made-up texts of random words, most of them rare, in several chunks.
-    monkeypatch.setattr(lm_scoring, "DOCS_PER_CHUNK", 20)
+    monkeypatch.setattr(lm_scoring, "CHUNK_BYTES", 2000)
+    monkeypatch.setattr(lm_scoring, "RANGE_BYTES", 1000)
     weights = [np.append(0, np.full(lm_scoring.BUCKETS - 1, weight)) for weight in (0.9, 0.6, 0.5)]
     monkeypatch.setattr(lm_scoring, "fit_weights", lambda held_out, words: weights)
     rng = np.random.default_rng(4)
@@ -144,6 +145,17 @@ def test_language_model_counts_each_ngram_exactly(spark, monkeypatch):
                     chance = weight * seen[tuple(own[i - n + 1:i + 1])] / context + (1 - weight) * chance
             expected += np.log10(chance)
         assert row.score == pytest.approx(expected)
+        assert row.n_known == sum((word,) in seen for word in own[1:]) and row.train_tokens == total
+        assert row.base_score == pytest.approx(sum(np.log10((seen[(word,)] + 1) / (total + words + 1)) for word in own[1:]))
+
+
+def test_language_model_of_empty_table_and_long_text(spark):
+    docs = spark.createDataFrame([(1, "a b " * 300_000), (None, "a b"), (None, "a b"), (2, None)], "doc_id bigint, text string")
+    assert lm_scoring.score_texts(docs.limit(0), F.lit(True)).count() == 0
+    found = sorted(row.n_tokens for row in lm_scoring.score_texts(docs, F.lit(True)).collect())
+    assert found == [1, 3, 3, 600_001]
+    # Nothing to learn from.
+    assert {row.n_known for row in lm_scoring.score_texts(docs, F.lit(False)).collect()} == {0}
 
 
 def test_toxic_words_with_inserted_characters():
