@@ -1,4 +1,4 @@
-"""Learned models: expected goals from shot location, and playing styles.
+"""Learned models: expected goals from shot location, chances to win, and playing styles.
 
 Both train with Spark MLlib, which fits on the distributed DataFrame
 (tree-aggregated gradients for the logistic regression, distributed Lloyd
@@ -12,12 +12,14 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Matrices
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkframe.functions import scalars as S
-from rinkframe.operators.dedupe import dedupe_plays, first_per_key
+from rinkframe.operators.dedupe import DEDUPE_PLAYS_SQL, FIRST_LINESCORE_SQL, dedupe_plays, first_linescore_per_game, first_per_key
 from rinkframe.operators.shots import attempts, folded_points
+from rinkframe.operators.stats import GAME_PERIODS
 from rinkframe.session import checkpoint_root
 
 
@@ -99,6 +101,49 @@ def goals_above_expected(plays: DataFrame) -> DataFrame:
     ).withColumn("above_expected", F.col("goals") - F.col("expected_goals"))
 
 
+def game_states(plays: DataFrame, linescores: DataFrame) -> DataFrame:
+    """Each timed play of periods 1-3 with the home team's lead after it, and whether that team won."""
+    games = first_linescore_per_game(linescores).where(
+        "home_id IS NOT NULL AND away_id IS NOT NULL AND home_goals IS NOT NULL AND away_goals IS NOT NULL").select(
+        "gamePk", "home_id", "away_id", (F.col("home_goals") > F.col("away_goals")).alias("home_won"))
+    reduced = dedupe_plays(plays, cluster_by_game=True, upto="team_id").where(F.col("period").isin(*GAME_PERIODS)).join(games, "gamePk")
+    so_far = Window.partitionBy("gamePk").orderBy("play_idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def goals(team: str):
+        return F.count_if(S.null_safe_eq("event", "Goal") & (F.col("team_id") == F.col(team))).over(so_far)
+
+    seconds = (F.lit(1200) * (F.col("period") - 1) + S.clock_seconds("periodTime")).try_cast("int")
+    return reduced.select(
+        "gamePk", "play_idx", "period", seconds.alias("game_seconds"), (goals("home_id") - goals("away_id")).alias("lead"), "home_won",
+    ).where("period <= 3 AND game_seconds IS NOT NULL").drop("period")
+
+
+def win_probability(plays: DataFrame, linescores: DataFrame) -> DataFrame:
+    """The home team's chance to win after each play, from its lead and the clock.
+
+    A logistic regression in which a goal may weigh more as time runs out, but never less than
+    nothing: the weights of the lead are bounded below by zero, so a larger lead never lowers the chance.
+    As in ``xg_model`` it is fitted on distinct inputs with their counts, which the length of a game bounds."""
+    checkpoint_root(plays.sparkSession)
+    rows = game_states(plays, linescores).checkpoint()
+    played = F.least(F.col("game_seconds") / 3600.0, F.lit(1.0))
+    inputs = {"f_time": played, "f_lead": F.col("lead").cast("double"), "f_late": F.col("lead") * F.pow(played, F.lit(2.0)),
+              "f_last": F.col("lead") * F.pow(played, F.lit(16.0))}
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    counts = rows.groupBy("lead", "game_seconds", F.col("home_won").cast("double").alias("label")).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    train = assembler.transform(counts.withColumns(inputs)).checkpoint()
+    outcomes = train.agg(F.min("label"), F.max("label")).first()
+    if outcomes[0] == outcomes[1]:
+        # No plays, or one outcome only, which leaves nothing to learn.
+        return rows.withColumn("win_prob", F.when(F.col("home_won"), 1 - 1e-9).otherwise(1e-9))
+    model = LogisticRegression(
+        maxIter=200, regParam=0.0, tol=1e-10, weightCol="weight",
+        lowerBoundsOnCoefficients=Matrices.dense(1, len(inputs), [float("-inf"), 0.0, 0.0, 0.0])).fit(train)
+    chance = vector_to_array("probability").getItem(1)
+    return model.transform(assembler.transform(rows.withColumns(inputs))).select(
+        *rows.columns, F.least(F.greatest(chance, F.lit(1e-9)), F.lit(1 - 1e-9)).alias("win_prob"))
+
+
 STYLE_RATES = ("goals", "assists", "shots", "hits", "blocked")
 
 
@@ -129,3 +174,16 @@ def player_style_clusters(season_stats: DataFrame, k: int = 4, seed: int = 7) ->
         F.col("cluster").cast("int").alias("cluster"),
         style[F.col("cluster")].alias("style"),
     )
+
+
+# The inputs and the outcome of the chances to win.
+GAME_STATES_SQL = f"""
+WITH l AS (SELECT * FROM ({FIRST_LINESCORE_SQL}) WHERE home_id IS NOT NULL AND away_id IS NOT NULL AND home_goals IS NOT NULL AND away_goals IS NOT NULL),
+d AS (SELECT * FROM ({DEDUPE_PLAYS_SQL}) JOIN l USING (gamePk) WHERE period BETWEEN 1 AND 4),
+s AS (SELECT gamePk, play_idx, period, home_goals > away_goals AS home_won,
+        CASE WHEN regexp_full_match(periodTime, '[0-9]{{2,}}:[0-5][0-9]')
+             THEN 1200 * (period - 1) + 60 * split_part(periodTime, ':', 1)::BIGINT + split_part(periodTime, ':', 2)::BIGINT END::INTEGER AS game_seconds,
+        count(*) FILTER (event = 'Goal' AND team_id = home_id) OVER w - count(*) FILTER (event = 'Goal' AND team_id = away_id) OVER w AS lead
+      FROM d WINDOW w AS (PARTITION BY gamePk ORDER BY play_idx))
+SELECT gamePk, play_idx, game_seconds, lead, home_won FROM s WHERE period <= 3 AND game_seconds IS NOT NULL
+"""

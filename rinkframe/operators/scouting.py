@@ -1,19 +1,25 @@
-"""Preparing for opponents: where the players of coming games threaten."""
+"""Preparing for opponents: where the players of coming games threaten, and how they fared against each other."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkframe import schemas
 from rinkframe.operators import games as G
 from rinkframe.operators import shots as SH
+from rinkframe.operators.dedupe import DEDUPE_PLAYS_SQL, dedupe_plays
 from rinkframe.operators.report import REPORT_HEADER_SQL, report_header
 from rinkframe.sources import responses as R
 from rinkframe.sources.responses import usable_sql
 
 UPCOMING = "Preview"
 
+# Roles in which two players of a play meet.
+OPPOSING_ROLES = (
+    ("Winner", "Loser"), ("Hitter", "Hittee"), ("PenaltyOn", "DrewBy"), ("Shooter", "Blocker"), ("Shooter", "Goalie"), ("Scorer", "Goalie"),
+)
+
 
 def upcoming_teams(schedules: DataFrame) -> DataFrame:
     """``gamePk, team_id``: both teams of each game whose newest listing in any usable pull says that it is still to be played."""
@@ -48,16 +54,77 @@ def scout_upcoming_games(schedules: DataFrame, player_seasons: DataFrame, plays:
         "gamePk", "team_id", "zone_x", "zone_y", "attempts", "goals", (-F.col("top.first")).alias("top_p_id"), F.col("top.fullName").alias("top_name"))
 
 
-# Attempts by zone of both teams of each coming game.
-SCOUT_UPCOMING_GAMES_SQL = f"""
+def meetings(plays: DataFrame) -> DataFrame:
+    """``p_id, opponent_id, role, against``: every play in which two players met, once from each side.  ``role`` and
+    ``against`` hold all roles in which the two met in that play."""
+    reduced = dedupe_plays(plays, upto="p4_type")
+    opposing = F.array(*[F.lit(f"{a} {b}") for pair in OPPOSING_ROLES for a, b in (pair, pair[::-1])])
+    met = F.array(*[
+        F.struct(F.col(f"p{a}_id").alias("p_id"), F.col(f"p{b}_id").alias("opponent_id"),
+                 F.concat_ws(" ", f"p{a}_type", f"p{b}_type").alias("roles"))
+        for a in schemas.PLAYER_SLOTS for b in schemas.PLAYER_SLOTS if a != b])
+    met = F.filter(met, lambda m: F.coalesce((m["p_id"] != m["opponent_id"]) & F.array_contains(opposing, m["roles"]), F.lit(False)))
+    pairs = F.array_distinct(F.transform("met", lambda m: F.struct(m["p_id"].alias("p_id"), m["opponent_id"].alias("opponent_id"))))
+    with_roles = F.transform(pairs, lambda pair: F.struct(
+        pair["p_id"].alias("p_id"), pair["opponent_id"].alias("opponent_id"),
+        F.transform(F.filter("met", lambda m: (m["p_id"] == pair["p_id"]) & (m["opponent_id"] == pair["opponent_id"])), lambda m: m["roles"]).alias("roles")))
+    return reduced.select(met.alias("met")).where(F.size("met") > 0).select(F.inline(with_roles))
+
+
+def scout_matchups(schedules: DataFrame, player_seasons: DataFrame, plays: DataFrame) -> DataFrame:
+    """For each coming game, how each player fared against each opponent they have met before.
+
+    Meetings are summed up once for each pair of players, whatever the number of games that are still to come."""
+    _, players = present_players(player_seasons)
+    rosters = upcoming_teams(schedules).join(players, "team_id")
+
+    def in_role(*roles: str):
+        return F.count_if(F.arrays_overlap("roles", F.array(*[F.lit(role) for role in roles])))
+
+    record = meetings(plays).groupBy("p_id", "opponent_id").agg(
+        F.count(F.lit(1)).alias("meetings"), in_role("Winner Loser").alias("faceoffs_won"), in_role("Loser Winner").alias("faceoffs_lost"),
+        in_role("Hitter Hittee").alias("hits"), in_role("Hittee Hitter").alias("hits_taken"),
+        in_role("Shooter Goalie", "Scorer Goalie").alias("shots"), in_role("Scorer Goalie").alias("goals"))
+    opponents = rosters.select("gamePk", F.col("team_id").alias("other_team"), F.col("p_id").alias("opponent_id"), F.col("fullName").alias("opponent_name"))
+    # A player's opponents of one game are a roster at most.
+    most = Window.partitionBy("gamePk", "p_id").orderBy(F.desc("meetings"))
+    return rosters.join(record, "p_id").join(opponents, ["gamePk", "opponent_id"]).where("team_id <> other_team").select(
+        "gamePk", "team_id", "p_id", F.col("fullName").alias("name"), "opponent_id", "opponent_name", "meetings", "faceoffs_won", "faceoffs_lost",
+        "hits", "hits_taken", "shots", "goals", F.rank().over(most).cast("bigint").alias("opponent_rank"))
+
+
+# Coming games with their teams (t) and the present players (h).
+_UPCOMING_SQL = f"""
 WITH u AS MATERIALIZED ({usable_sql("schedule_docs")}),{G.ENTRIES_SQL},
 l AS (SELECT * FROM e WHERE gamePk IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY gamePk ORDER BY fetched_at DESC, response_id DESC, di, gi) = 1),
 t AS (SELECT DISTINCT gamePk, unnest([TRY_CAST(json_extract(g, '$.teams.away.team.id') AS BIGINT), TRY_CAST(json_extract(g, '$.teams.home.team.id') AS BIGINT)]) AS team_id
       FROM l WHERE state = 'Preview'),
-h AS (SELECT * FROM ({REPORT_HEADER_SQL}) WHERE season = (SELECT max(season) FROM player_seasons)),
+h AS (SELECT * FROM ({REPORT_HEADER_SQL}) WHERE season = (SELECT max(season) FROM player_seasons))"""
+
+# Attempts by zone of both teams of each coming game.
+SCOUT_UPCOMING_GAMES_SQL = f"""{_UPCOMING_SQL},
 z AS (SELECT h.team_id, h.p_id, h.fullName, zone_x, zone_y, s.attempts, s.goals FROM h JOIN ({SH.SHOT_ZONE_GRID_SQL}) s ON s.p_id = h.p_id AND s.season = h.season),
 k AS (SELECT *, sum(attempts) OVER w AS every, sum(goals) OVER w AS scored FROM z WINDOW w AS (PARTITION BY team_id, zone_x, zone_y)
       QUALIFY row_number() OVER (PARTITION BY team_id, zone_x, zone_y ORDER BY attempts DESC, goals DESC, p_id) = 1)
 SELECT gamePk, team_id, zone_x, zone_y, every::BIGINT AS attempts, scored::BIGINT AS goals, p_id AS top_p_id, fullName AS top_name FROM t JOIN k USING (team_id)
 """
+
+_PAIRS_SQL = " UNION ALL ".join(
+    f"SELECT gamePk AS g, play_idx AS i, p{a}_id AS p, p{b}_id AS o, p{a}_type AS r, p{b}_type AS s FROM reduced"
+    for a in schemas.PLAYER_SLOTS for b in schemas.PLAYER_SLOTS if a != b)
+_OPPOSING_SQL = ", ".join(f"('{a}', '{b}'), ('{b}', '{a}')" for a, b in OPPOSING_ROLES)
+
+# Meetings of the players of each coming game.
+SCOUT_MATCHUPS_SQL = f"""{_UPCOMING_SQL},
+reduced AS ({DEDUPE_PLAYS_SQL}),
+met AS (SELECT g, i, p, o, bool_or(r = 'Winner') AS won, bool_or(r = 'Loser') AS lost, bool_or(r = 'Hitter') AS hit, bool_or(r = 'Hittee') AS hurt,
+             bool_or(s = 'Goalie') AS shot, bool_or(r = 'Scorer') AS scored
+      FROM ({_PAIRS_SQL}) WHERE p <> o AND (r, s) IN ({_OPPOSING_SQL}) GROUP BY g, i, p, o),
+record AS (SELECT p, o, count(*) AS meetings, count(*) FILTER (won) AS faceoffs_won, count(*) FILTER (lost) AS faceoffs_lost, count(*) FILTER (hit) AS hits,
+             count(*) FILTER (hurt) AS hits_taken, count(*) FILTER (shot) AS shots, count(*) FILTER (scored) AS goals FROM met GROUP BY p, o)
+SELECT t.gamePk, t.team_id, h.p_id, h.fullName AS name, k.p_id AS opponent_id, k.fullName AS opponent_name, c.* EXCLUDE (p, o),
+       rank() OVER (PARTITION BY t.gamePk, h.p_id ORDER BY meetings DESC) AS opponent_rank
+FROM t JOIN h USING (team_id) JOIN t AS v ON v.gamePk = t.gamePk AND v.team_id <> t.team_id JOIN h AS k ON k.team_id = v.team_id
+JOIN record AS c ON c.p = h.p_id AND c.o = k.p_id
+"""

@@ -17,6 +17,7 @@ from rinkframe.operators import approx as A
 from rinkframe.operators import dedupe as D
 from rinkframe.operators import games as G
 from rinkframe.operators import graph as GR
+from rinkframe.operators import manpower as MP
 from rinkframe.operators import models as M
 from rinkframe.operators import players as P
 from rinkframe.operators import quality as Q
@@ -268,6 +269,22 @@ def player_game_log(spark: SparkSession, root: str) -> DataFrame:
     return RB.player_game_log(_t(spark, root, "plays"))
 
 
+def win_probability(spark: SparkSession, root: str) -> DataFrame:
+    return M.win_probability(_t(spark, root, "plays"), _t(spark, root, "linescores"))
+
+
+def special_teams(spark: SparkSession, root: str) -> DataFrame:
+    return MP.special_teams(_t(spark, root, "plays"), _t(spark, root, "penalties"))
+
+
+def rebuild_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    return MP.rebuild_season_stats(_t(spark, root, "plays"), _t(spark, root, "penalties"))
+
+
+def scout_matchups(spark: SparkSession, root: str) -> DataFrame:
+    return SC.scout_matchups(_t(spark, root, "schedule_docs"), _t(spark, root, "player_seasons"), _t(spark, root, "plays"))
+
+
 def scout_upcoming_games(spark: SparkSession, root: str) -> DataFrame:
     return SC.scout_upcoming_games(_t(spark, root, "schedule_docs"), _t(spark, root, "player_seasons"), _t(spark, root, "plays"))
 

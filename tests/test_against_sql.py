@@ -83,6 +83,7 @@ CASES = {
     "rebuild_goal_stats": rebuild.REBUILD_GOAL_STATS_SQL,
     "rebuild_rankings": rebuild.REBUILD_RANKINGS_SQL,
     "player_game_log": rebuild.PLAYER_GAME_LOG_SQL,
+    "scout_matchups": scouting.SCOUT_MATCHUPS_SQL,
     "scout_upcoming_games": scouting.SCOUT_UPCOMING_GAMES_SQL,
 }
 
