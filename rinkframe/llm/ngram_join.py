@@ -31,6 +31,7 @@ from rinkframe.operators.graph import group_components, materialize
 from rinkframe.session import new_work_dir
 
 BLOCK_SHINGLES = 8_000_000
+FILTER_BITS = 1 << 27
 KNOWN_WORDS = 1_000_000
 
 
@@ -138,6 +139,28 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
+def possible_rows(rows: DataFrame, wanted: DataFrame, key: str, most_bits: int = FILTER_BITS) -> DataFrame:
+    """``rows`` without most of those whose ``key`` (a hash) isn't in ``wanted``, so that a join needn't shuffle them.
+
+    Each wanted key sets one of at least 16 times as many bits, up to ``most_bits`` (16 MB), which are sent to all tasks.
+    Beyond that more rows pass that aren't wanted, but never fewer that are."""
+    bits = min(most_bits, 1 << (16 * wanted.count() + 64).bit_length())
+    slot = F.pmod(F.col(key), F.lit(bits))
+    words = wanted.groupBy(F.shiftright(slot, 5).alias("word")).agg(
+        F.bit_or(F.pow(F.lit(2.0), F.pmod(slot, F.lit(32))).cast("bigint")).alias("bits")).toArrow()
+    table = np.zeros(bits // 32, np.uint32)
+    table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(table)
+    at = rows.columns.index(key)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = np.mod(batch.column(at).to_numpy(), bits)
+            yield batch.filter(pa.array((shared.value[slots >> 5] >> (slots & 31).astype(np.uint32)) & 1 == 1, pa.bool_()))
+
+    return rows.mapInArrow(keep, rows.schema)
+
+
 def near_duplicates(
     docs: DataFrame, width: int = 4, percent: int = 85, doc_id: str = "doc_id", text: str = "text",
     block_shingles: int = BLOCK_SHINGLES,
@@ -188,8 +211,7 @@ def near_duplicates(
     lowest = F.ceil(n * percent / 100)
     needed = F.greatest(F.lit(1), F.ceil((lowest - F.ceil(lowest * percent / 100)) / 3))
     able = posted.join(shared, "hash").groupBy("class", "n_shingles").agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= needed)
-    # One document of each class lends its text.  While the list of lenders is small, Spark
-    # sends it to the texts; beyond that, both are shuffled.
+    # One document of each class lends its text.
     lenders = described.where("class IS NOT NULL").groupBy("class").agg(F.min("row_key").alias("row_key"))
     lenders = materialize(lenders.join(able.select("class"), "class", "left_semi"), f"{folder}/lenders")
 
@@ -200,7 +222,7 @@ def near_duplicates(
                 sets = [shingles(content, width).view(np.int64) for content in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"])
 
-    texts = docs.select(row_key, F.col(text).cast("binary").alias("text")).join(lenders, "row_key")
+    texts = possible_rows(docs.select(row_key, F.col(text).cast("binary").alias("text")), lenders, "row_key").join(lenders, "row_key")
     sets = materialize(texts.select("class", "text").mapInArrow(whole, "class bigint, shingles array<bigint>"), f"{folder}/sets")
     if not sets.groupBy("class").count().where("count > 1").isEmpty():
         # Rows that are repeated whole.

@@ -51,6 +51,37 @@ def test_near_duplicates(docs):
     assert ngram_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("most_bits", [1 << 27, 64])
+def test_possible_rows_hold_all_wanted(spark, most_bits):
+    rows = spark.range(5000).select("id", F.xxhash64("id").alias("key"))
+    wanted = rows.where("id % 50 = 0").select("key")
+    found = {row.id for row in ngram_join.possible_rows(rows, wanted, "key", most_bits).collect()}
+    assert found >= set(range(0, 5000, 50)) and (len(found) < 600 or most_bits == 64)
+    assert ngram_join.possible_rows(rows, wanted.limit(0), "key").count() == 0
+
+
+def test_near_duplicates_equal_brute_force(spark):
+    # Made-up texts near the threshold: each changes some words of one of a few originals.
+    rng = np.random.default_rng(11)
+    originals = [[f"w{int(x)}" for x in rng.integers(0, 3000, 150)] for _ in range(12)]
+    texts = []
+    for _ in range(240):
+        words = list(originals[rng.integers(12)])
+        for at in rng.choice(150, rng.integers(0, 7), replace=False):
+            words[at] = f"x{int(rng.integers(10**9))}"
+        texts.append(words)
+    sets = [{tuple(words[i:i + 4]) for i in range(147)} for words in texts]
+    label = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) and label[i] != label[j]:
+                low, high = sorted((label[i], label[j]))
+                label = [low if own == high else own for own in label]
+    assert 12 < len(set(label)) < len(texts)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id bigint, text string").repartition(4)
+    assert {row.doc_id: row.component_id for row in ngram_join.near_duplicates(docs).collect()} == dict(enumerate(label))
+
+
 def test_linked_groups_equal_brute_force():
     rng = np.random.default_rng(1)
     sets = []
