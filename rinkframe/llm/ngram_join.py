@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkframe.llm.workers import worker_state
@@ -139,6 +139,11 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return group
 
 
+def row_hash(doc_id: str, text: str) -> Column:
+    """Names a row by its id and text."""
+    return F.xxhash64(doc_id, text)
+
+
 def possible_rows(rows: DataFrame, wanted: DataFrame, key: str, most_bits: int = FILTER_BITS) -> DataFrame:
     """``rows`` without most of those whose ``key`` (a hash) isn't in ``wanted``, so that a join needn't shuffle them.
 
@@ -165,7 +170,10 @@ def near_duplicates(
     docs: DataFrame, width: int = 4, percent: int = 85, doc_id: str = "doc_id", text: str = "text",
     block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id, n_shingles, component_id``.
+    """One row per row of ``docs``: ``doc_id, n_shingles, component_id, row_key, kept``.
+
+    ``kept`` marks the row that stands for its component: the one with the smallest id, null last.  ``row_key`` is
+    ``row_hash`` of the row's id and text, by which it can be found in ``docs`` if ids are missing or repeated.
 
     Documents link when ``100 * common >= percent * united`` shingles; ``component_id`` is the smallest
     id that links reach.  Words are split at ASCII white space, A-Z in lower case.  A text without
@@ -199,7 +207,7 @@ def near_duplicates(
                 ], ["doc_id", "row_key", "n_shingles", "class", "prefix"])
 
     # Names a row by its content, so that rows without an id or with a repeated one can be found again.
-    row_key = F.xxhash64(doc_id, text).alias("row_key")
+    row_key = row_hash(doc_id, text).alias("row_key")
     described = materialize(docs.select(F.col(doc_id), F.col(text).cast("binary"), row_key).mapInArrow(
         describe, f"doc_id {id_type}, row_key bigint, n_shingles bigint, class bigint, prefix array<bigint>"), f"{folder}/documents")
 
@@ -256,7 +264,10 @@ def near_duplicates(
     # A class linked with none has nothing to tell.
     links = materialize(links, f"{folder}/links")
     joined = group_components(links).withColumnRenamed("node", "class")
-    named = described.drop("prefix", "row_key").join(joined, "class", "left").withColumn("label", F.coalesce("label", "class"))
-    names = named.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    named = described.drop("prefix").join(joined, "class", "left").withColumn("label", F.coalesce("label", "class"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    names = named.where("label IS NOT NULL").groupBy("label").agg(F.min(place).alias("first"))
+    alone = F.col("label").isNull()
     return named.join(names, "label", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        "doc_id", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"), "row_key",
+        (alone | (F.col("row_key") == F.col("first.row_key"))).alias("kept"))

@@ -27,3 +27,14 @@ def test_every_stage_runs_and_keeps_clean_documents(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {piece.doc_id for piece in pieces} <= {doc_id for doc_id, _ in wanted}
     assert sum(piece.length for piece in pieces if piece.start == 0) > 0
+
+
+def test_near_duplicates_with_repeated_ids(spark):
+    # Made-up rows: two clean texts share an id with a near copy, and one row has no id.
+    text = " ".join(f"w{i}" for i in range(200))
+    other = " ".join(f"v{i}" for i in range(200))
+    rows = [(1, text), (2, text + " more"), (2, other), (2, None), (None, text + " again"), (3, "short")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {tuple(row) for row in kept.collect()} == {(1, text), (2, other), (2, None), (3, "short")}
