@@ -29,9 +29,10 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates: five-word
-    shingles, similarity 0.8.  Documents without an id can't be named, so they stay."""
+    shingles, similarity 0.8.  Single rows go, so others with the same id stay."""
     found = ngram_join.near_duplicates(docs, width=5, percent=80)
-    return docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    gone = found.where("NOT kept").select(F.col("row_key").alias("_gone"))
+    return docs.join(gone, ngram_join.row_hash("doc_id", "text") == gone["_gone"], "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
