@@ -74,9 +74,8 @@ def meetings(plays: DataFrame) -> DataFrame:
 def scout_matchups(schedules: DataFrame, player_seasons: DataFrame, plays: DataFrame) -> DataFrame:
     """For each coming game, how each player fared against each opponent they have met before.
 
-    Meetings are summed up once for each pair of players, whatever the number of games that are still to come."""
+    Meetings are summed up and ranked once for each pair of players, whatever the number of games that are still to come."""
     _, players = present_players(player_seasons)
-    rosters = upcoming_teams(schedules).join(players, "team_id")
 
     def in_role(*roles: str):
         return F.count_if(F.arrays_overlap("roles", F.array(*[F.lit(role) for role in roles])))
@@ -85,12 +84,17 @@ def scout_matchups(schedules: DataFrame, player_seasons: DataFrame, plays: DataF
         F.count(F.lit(1)).alias("meetings"), in_role("Winner Loser").alias("faceoffs_won"), in_role("Loser Winner").alias("faceoffs_lost"),
         in_role("Hitter Hittee").alias("hits"), in_role("Hittee Hitter").alias("hits_taken"),
         in_role("Shooter Goalie", "Scorer Goalie").alias("shots"), in_role("Scorer Goalie").alias("goals"))
-    opponents = rosters.select("gamePk", F.col("team_id").alias("other_team"), F.col("p_id").alias("opponent_id"), F.col("fullName").alias("opponent_name"))
-    # A player's opponents of one game are a roster at most.
-    most = Window.partitionBy("gamePk", "p_id").orderBy(F.desc("meetings"))
-    return rosters.join(record, "p_id").join(opponents, ["gamePk", "opponent_id"]).where("team_id <> other_team").select(
-        "gamePk", "team_id", "p_id", F.col("fullName").alias("name"), "opponent_id", "opponent_name", "meetings", "faceoffs_won", "faceoffs_lost",
-        "hits", "hits_taken", "shots", "goals", F.rank().over(most).cast("bigint").alias("opponent_rank"))
+    own = players.select("p_id", "team_id", F.col("fullName").alias("name"))
+    other = players.select(F.col("p_id").alias("opponent_id"), F.col("team_id").alias("other_team"), F.col("fullName").alias("opponent_name"))
+    # Opponents are ranked once for each team that they play for, since all games against that team have the same ones.
+    most = Window.partitionBy("p_id", "other_team").orderBy(F.desc("meetings"))
+    matchups = record.join(own, "p_id").join(other, "opponent_id").where("team_id <> other_team").withColumn(
+        "opponent_rank", F.rank().over(most).cast("bigint"))
+    teams = upcoming_teams(schedules)
+    against = teams.join(teams.select("gamePk", F.col("team_id").alias("other_team")), "gamePk").where("team_id <> other_team")
+    return matchups.join(against, ["team_id", "other_team"]).select(
+        "gamePk", "team_id", "p_id", "name", "opponent_id", "opponent_name", "meetings", "faceoffs_won", "faceoffs_lost",
+        "hits", "hits_taken", "shots", "goals", "opponent_rank")
 
 
 # Coming games with their teams (t) and the present players (h).

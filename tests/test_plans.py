@@ -73,3 +73,8 @@ def test_loads_read_bodies_twice_at_most(spark, sf, tmp_path):
     watched = feeds.coalesce(1).mapInArrow(noted, feeds.schema)
     gather.load_plays(spark, watched, str(tmp_path / "out")).count()
     assert sum(int(file.read_text()) for file in scans.iterdir()) <= 2 * feeds.count()
+
+
+def test_matchups_are_ranked_before_games_repeat_them(spark, sf):
+    windows = [line for line in plan(jobs.scout_matchups(spark, sf)).splitlines() if re.search(r"\bWindow \[", line)]
+    assert windows and not any("gamePk" in line for line in windows)
