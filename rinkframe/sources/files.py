@@ -67,10 +67,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def write_jsonl(df: DataFrame, path: str, encoding: str = "UTF-8") -> str:
     """One JSON object per line, every field present (nulls as JSON null),
-    refusing to replace an existing folder."""
+    refusing to replace an existing folder.
+
+    Files are compressed with gzip, since every line repeats all field names.  Such a
+    file can't be read in parts, so none gets more than a million lines."""
     (df.write.mode("errorifexists")
      .option("ignoreNullFields", "false")
      .option("encoding", encoding)
+     .option("compression", "gzip")
+     .option("maxRecordsPerFile", 1_000_000)
      .json(path))
     return path
 

@@ -1,6 +1,8 @@
 """Appends and upserts: stored rows are kept, delivered keys replaced, and a
 rerun gives the same table."""
 
+import gzip
+
 from pyspark.sql import functions as F
 
 from rinkframe import schemas
@@ -85,6 +87,14 @@ def test_export_plays_jsonl_round_trip(spark, odd, tmp_path):
     assert all(f'"{f.name}":' in line for f in schemas.PLAYS.fields)
 
 
+def test_exported_lines_are_compressed(spark, sf, tmp_path):
+    jobs.export_plays_jsonl(spark, sf, out_dir=str(tmp_path))
+    parts = list((tmp_path / "plays.jsonl").glob("part-*"))
+    text = b"".join(gzip.decompress(part.read_bytes()) for part in parts)
+    assert len(text.decode("utf-8").splitlines()) == read_table(spark, sf, "plays").count()
+    assert 8 * sum(part.stat().st_size for part in parts) < len(text)
+
+
 def test_gather_writes_the_load_rows(spark, sf, tmp_path):
     out = str(tmp_path / "gather")
     counts = {r.table: r.rows for r in jobs.gather_season_range(spark, sf, out_dir=out).collect()}
