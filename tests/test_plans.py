@@ -75,6 +75,15 @@ def test_loads_read_bodies_twice_at_most(spark, sf, tmp_path):
     assert sum(int(file.read_text()) for file in scans.iterdir()) <= 2 * feeds.count()
 
 
+@pytest.mark.parametrize("name", ["dedupe_plays"])
+def test_plays_are_sorted_after_their_shuffle(spark, sf, name):
+    """Below the shuffle a task would sort a whole piece of an input file."""
+    text = plan(getattr(jobs, name)(spark, sf))
+    for scan in re.finditer(r"FileScan parquet \[gamePk", text):
+        above = text[:scan.start()]
+        assert "Sort" not in above[above.rindex("Exchange"):]
+
+
 def test_matchups_are_ranked_before_games_repeat_them(spark, sf):
     windows = [line for line in plan(jobs.scout_matchups(spark, sf)).splitlines() if re.search(r"\bWindow \[", line)]
     assert windows and not any("gamePk" in line for line in windows)
