@@ -75,7 +75,7 @@ def test_loads_read_bodies_twice_at_most(spark, sf, tmp_path):
     assert sum(int(file.read_text()) for file in scans.iterdir()) <= 2 * feeds.count()
 
 
-@pytest.mark.parametrize("name", ["dedupe_plays", "goalie_report"])
+@pytest.mark.parametrize("name", ["dedupe_plays", "goalie_save_pct", "goalie_report"])
 def test_plays_are_sorted_after_their_shuffle(spark, sf, name):
     """Below the shuffle a task would sort a whole piece of an input file."""
     text = plan(getattr(jobs, name)(spark, sf))
