@@ -5,7 +5,7 @@ trusted documents and over the whole corpus give two multinomials.  A document's
 score is the mean logarithm of their ratio over its n-grams; it is kept if the
 score reaches a threshold that nearly all trusted documents reach.
 
-Counting shuffles one row per bin and task, scoring shuffles nothing, and the
+Texts are shuffled at most once, to find the trusted ones; scoring shuffles none, and the
 driver holds two numbers per bin.  Only DataFrame functions are used.
 """
 
@@ -91,17 +91,14 @@ def rule_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     return found.select("row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "hashes")
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, bins: int = BINS, text: str = "text") -> list[float]:
-    """For each bin the logarithm of its share in trusted documents over its
+def log_ratios(docs: DataFrame, trusted: Column, bins: int = BINS, text: str = "text") -> list[float]:
+    """For each bin the logarithm of its share in the documents that ``trusted`` is true for, over its
     share in all documents, each count raised by one.  The driver gets two
     numbers per bin."""
-    def counts(table: DataFrame, name: str) -> DataFrame:
-        hashed = table.select(F.transform(words_of(F.col(text)), lambda word: F.xxhash64(word)).alias("hashes"))
-        each = with_ngram_bins(hashed, "hashes", bins).select(F.explode_outer("bins").alias("bin"))
-        return each.groupBy("bin").agg(F.count(F.lit(1)).alias(name))
-
-    rows = counts(docs, "raw").join(counts(trusted, "good"), "bin", "full").select(
-        "bin", F.coalesce("raw", F.lit(0)), F.coalesce("good", F.lit(0))).where("bin IS NOT NULL").collect()
+    hashed = docs.select(trusted.alias("trusted"), F.transform(words_of(F.col(text)), lambda word: F.xxhash64(word)).alias("hashes"))
+    # A plain explode would make Spark find all bins a second time, to filter out texts without any.
+    each = with_ngram_bins(hashed, "hashes", bins).select("trusted", F.explode_outer("bins").alias("bin"))
+    rows = each.groupBy("bin").agg(F.count(F.lit(1)), F.count_if("trusted")).where("bin IS NOT NULL").collect()
     raw, good = [1] * bins, [1] * bins
     for at, in_raw, in_good in rows:
         raw[at] += in_raw
@@ -118,25 +115,53 @@ def with_score(table: DataFrame, hashes: str, ratios: list[float]) -> DataFrame:
     return with_ngram_bins(table, hashes, len(ratios)).withColumn("score", total / F.greatest(F.size("bins"), F.lit(1))).drop("bins")
 
 
+def score_threshold(scores: DataFrame, passing: float) -> float | None:
+    """The score that the share ``passing`` of the rows of ``scores`` (``score``) reaches, interpolated between
+    neighbours; None if there are no rows.
+
+    Rows are first counted by ten-thousandths of a score.  Only scores in the one or two steps around
+    the threshold are then looked at one by one."""
+    step = F.floor(F.col("score") * 10_000)
+    counts = sorted(scores.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n")).collect())
+    if not counts:
+        return None
+    position = (sum(n for _, n in counts) - 1) * (1 - passing)
+    ranks = math.floor(position), math.ceil(position)
+
+    def at_rank(rank: int, counted: list) -> tuple[float, int]:
+        """The value at a rank, and how many rows stand before that value."""
+        before = 0
+        for value, n in counted:
+            if rank < before + n:
+                return value, before
+            before += n
+        raise IndexError(rank)
+
+    (first, before), (last, _) = (at_rank(rank, counts) for rank in ranks)
+    near = sorted(scores.where(step.between(first, last)).groupBy("score").agg(F.count(F.lit(1)).alias("n")).collect())
+    low, high = (at_rank(rank - before, near)[0] for rank in ranks)
+    return low if low == high else (ranks[1] - position) * low + (position - ranks[0]) * high
+
+
 def quality_verdicts(
-    docs: DataFrame, labels: DataFrame, max_trusted: int = 5_000, passing: float = 0.999, bins: int = BINS,
-    doc_id: str = "doc_id", text: str = "text",
+    docs: DataFrame, labels: DataFrame, passing: float = 0.999, bins: int = BINS, doc_id: str = "doc_id", text: str = "text",
 ) -> DataFrame:
     """Every row of ``docs`` as ``row`` with the measures of ``rule_measures``,
     ``score`` and ``kept``.
 
-    Trusted documents are up to ``max_trusted`` rows that ``labels`` (``doc_id, quality``)
-    marks 1, chosen by a hash of the id.  A document is kept if it fails no base rule
-    and its score reaches the threshold: the score that the share ``passing`` of trusted
-    documents reaches.  Without trusted documents only the base rules count."""
-    spark = docs.sparkSession
-    ids = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias(doc_id)).distinct()
-    ids = ids.orderBy(F.xxhash64(doc_id), doc_id).limit(max_trusted)
-    # At most max_trusted ids, hence safe to broadcast.
-    trusted = docs.select(doc_id, text).join(F.broadcast(ids), doc_id, "left_semi")
-    trusted = materialize(trusted.select(text), new_work_dir(spark, "trusted"))
-    ratios = log_ratios(docs, trusted, bins, text)
-    threshold = with_score(rule_measures(trusted, text), "hashes", ratios).select(F.percentile("score", F.lit(1 - passing))).first()[0]
+    Trusted documents are all those that ``labels`` (``doc_id, quality``) marks 1.  A document is kept
+    if it fails no base rule and its score reaches the threshold: the score that the share
+    ``passing`` of trusted documents reaches.  Without trusted documents only the base rules count."""
+    ids = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select(
+        F.col("doc_id").alias(doc_id), F.lit(True).alias("_trusted")).distinct()
+    # The ids grow with the documents, so they are never broadcast; hashing them saves sorting the texts.
+    marked = docs.select(doc_id, text).join(ids.hint("shuffle_hash"), doc_id, "left")
+    ratios = log_ratios(marked, F.coalesce("_trusted", F.lit(False)), bins, text)
+    # Scores are found before the join, so that it moves no text.
+    hashed = docs.select(doc_id, F.transform(words_of(F.col(text)), lambda word: F.xxhash64(word)).alias("hashes"))
+    scores = with_score(hashed, "hashes", ratios).select(doc_id, "score")
+    trusted = materialize(scores.join(ids, doc_id, "left_semi").select("score"), new_work_dir(docs.sparkSession, "trusted-scores"))
+    threshold = score_threshold(trusted, passing)
     measured = with_score(rule_measures(docs, text), "hashes", ratios).drop("hashes")
     good = F.lit(True) if threshold is None else F.col("score") >= F.lit(threshold)
     return measured.withColumn("kept", ~F.col("base_failed") & good)

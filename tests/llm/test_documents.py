@@ -137,6 +137,20 @@ def test_rule_measures(docs):
         assert row[1:] == (len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered))
 
 
+def test_quality_model_learns_from_every_trusted_document(spark):
+    # Made-up texts.  If all documents are trusted, no n-gram is likelier in trusted ones.
+    docs = spark.range(6000).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 60), i -> concat('w', id * i))) AS text")
+    found = quality_rules.quality_verdicts(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    assert found.where("abs(score) > 1e-9 OR kept = base_failed").count() == 0
+
+
+def test_quality_threshold_passes_the_given_share(spark):
+    scores = spark.range(4321).selectExpr("sin(id) AS score")
+    for passing in (0.999, 0.5, 1.0):
+        assert quality_rules.score_threshold(scores, passing) == scores.select(F.percentile("score", F.lit(1 - passing))).first()[0]
+    assert quality_rules.score_threshold(scores.limit(0), 0.999) is None
+
+
 def test_mix_reaches_targets(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "IF(id % 3 = 0, NULL, CONCAT('s', id % 3)) AS source", "id % 7 AS size")
     mixed = source_mixing.mix_sources(docs, F.col("size"), F.lit(1.0), (3, 1, 2), 1.5, docs_per_bin=200)
