@@ -6,7 +6,9 @@ import uuid
 
 import pytest
 
+from rinkframe.operators.stats import goalie_save_pct
 from rinkframe.plans import gather, jobs
+from rinkframe.schemas import PLAYS
 from rinkframe.sources.tables import read_table
 
 
@@ -84,6 +86,29 @@ def test_plays_are_sorted_after_their_shuffle(spark, sf, name):
         assert "Sort" not in above[above.rindex("Exchange"):]
 
 
+@pytest.mark.parametrize("name", ["goalie_save_pct"])
+def test_only_shots_are_shuffled_with_their_details(spark, sf, name):
+    text = plan(getattr(jobs, name)(spark, sf))
+    for scan in re.finditer(r"FileScan parquet \[gamePk", text):
+        above = text[:scan.start()]
+        assert re.search(r"CASE WHEN .*p4_type.* END AS details", above[above.rindex("Exchange"):])
+
+
+def test_a_repeated_play_counts_as_the_row_that_is_kept(spark):
+    """The smallest row of each play decides whether it is a shot at all."""
+    rows = [  # made up for the test
+        (1, 1, "Shot", 1, 7), (1, 1, "Hit", 1, 7),
+        (1, 2, "Goal", 2, 8), (1, 2, "Shot", 2, 7),
+        (1, 3, "Shot", 5, 7), (1, 3, "Shot", 3, 8), (1, 3, "Shot", 3, 7),
+        (1, 4, None, 1, 7), (1, 4, "Shot", 1, 7),
+        (1, 5, "Shot", None, 7), (1, 5, "Shot", 1, 7),
+    ]
+    made = [{"gamePk": game, "play_idx": play, "season": "20152016", "event": event, "period": period, "p2_type": "Goalie", "p2_id": goalie}
+            for game, play, event, period, goalie in rows]
+    plays = spark.createDataFrame([tuple(row.get(name) for name in PLAYS.names) for row in made], PLAYS)
+    assert sorted(map(tuple, goalie_save_pct(plays).collect())) == [(7, "20152016", 1, 1, 0, 1.0), (8, "20152016", 1, 0, 1, 0.0)]
+
+
 def test_matchups_are_ranked_before_games_repeat_them(spark, sf):
     windows = [line for line in plan(jobs.scout_matchups(spark, sf)).splitlines() if re.search(r"\bWindow \[", line)]
     assert windows and not any("gamePk" in line for line in windows)
