@@ -14,8 +14,8 @@ from rinkframe import schemas
 from rinkframe.functions import scalars as S
 from rinkframe.functions import text as T
 from rinkframe.operators import shots as SH
-from rinkframe.operators.dedupe import DEDUPE_PLAYS_SQL, FIRST_SEASON_STATS_SQL, dedupe_plays, first_per_key, first_row_sql
-from rinkframe.operators.stats import GAME_PERIODS, slot_ids
+from rinkframe.operators.dedupe import DEDUPE_PLAYS_SQL, FIRST_SEASON_STATS_SQL, first_per_key, first_row_sql
+from rinkframe.operators.stats import GAME_PERIODS, shots_on_net, slot_ids
 
 # Statistics of the report's "Other Statistics" table.
 REPORT_STATS = (
@@ -271,11 +271,8 @@ def goalie_report(plays: DataFrame, player_seasons: DataFrame) -> DataFrame:
     """One row per goalie-season: header, shots and goals faced in each period,
     save share, and the points of the half rink from which goals were scored."""
     goal = F.col("event") == "Goal"
-    faced = (
-        dedupe_plays(plays, upto="p4_type")
-        .where(F.col("period").isin(*GAME_PERIODS) & F.col("event").isin("Shot", "Goal"))
-        .select("season", "period", "event", S.fold_x().alias("x"), S.fold_y().alias("y"), F.explode(slot_ids("Goalie")).alias("p_id"))
-    )
+    faced = shots_on_net(plays).select(
+        "season", "period", "event", S.fold_x().alias("x"), S.fold_y().alias("y"), F.explode(slot_ids("Goalie")).alias("p_id"))
     located_goal = goal & F.col("x").isNotNull() & F.col("y").isNotNull()
     counts = faced.groupBy("p_id", "season").agg(
         F.count(F.lit(1)).alias("shots"), F.count_if(goal).alias("goals"),

@@ -86,7 +86,7 @@ def test_plays_are_sorted_after_their_shuffle(spark, sf, name):
         assert "Sort" not in above[above.rindex("Exchange"):]
 
 
-@pytest.mark.parametrize("name", ["goalie_save_pct"])
+@pytest.mark.parametrize("name", ["goalie_save_pct", "goalie_report"])
 def test_only_shots_are_shuffled_with_their_details(spark, sf, name):
     text = plan(getattr(jobs, name)(spark, sf))
     for scan in re.finditer(r"FileScan parquet \[gamePk", text):
