@@ -15,6 +15,7 @@ import numpy as np
 from rinkframe.llm.workers import worker_state
 
 CACHED_PIECES = 1_000_000
+TEXTS_AT_ONCE = 64
 
 
 class TokenEncoder:
@@ -41,8 +42,9 @@ class TokenEncoder:
         return self._tokenizer.get_vocab_size()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        # The tokenizer's own results take many times the room of the ids, so few are held at a time.
+        return [np.array(x.ids, "<u4").tobytes() for at in range(0, len(texts), TEXTS_AT_ONCE)
+                for x in self._tokenizer.encode_batch_fast(texts[at:at + TEXTS_AT_ONCE], add_special_tokens=False)]
 
     def _find_mark(self) -> tuple[str, int]:
         """A string that stands between pieces as one token of its own."""

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import sys
 import types
 from collections.abc import Callable
 from typing import Any
 
+import pyarrow as pa
+
 _HOLDER = "_corpus_worker_state"
 
 
@@ -17,6 +21,16 @@ def release_worker_state(kept: str = "") -> None:
         del held[name]
 
 
+def _return_free_memory() -> None:
+    """Give memory that earlier operators have freed back to the system, which allocators don't do by themselves."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+
 def worker_state(name: str, make: Callable[[], Any]) -> Any:
     """One object per worker process, kept from task to task, so that a
     loaded tokenizer or a cache isn't built anew for each task.
@@ -25,5 +39,6 @@ def worker_state(name: str, make: Callable[[], Any]) -> Any:
     release_worker_state(name)
     holder = sys.modules[_HOLDER]
     if not hasattr(holder, name):
+        _return_free_memory()
         setattr(holder, name, make())
     return getattr(holder, name)

@@ -32,6 +32,22 @@ def test_pieces_give_the_ids_of_whole_texts(name):
             assert list(struct.unpack(f"<{len(ids) // 4}I", ids)) == whole(name, text), repr(text)[:60]
 
 
+def test_few_texts_are_in_the_tokenizer_at_once():
+    """Its results hold far more than ids, so those of many texts would fill a worker's memory."""
+    encoder = TokenEncoder(read_definition(tokenizer_file("byte_bpe_50k.json")))
+    real, sizes = encoder._tokenizer, []
+
+    class Noted:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return real.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Noted()
+    texts = [f"{n}  two spaces" for n in range(1000)]
+    assert encoder.encode(texts)[999] == struct.pack(f"<{len(whole('byte_bpe_50k.json', texts[999]))}I", *whole("byte_bpe_50k.json", texts[999]))
+    assert max(sizes) <= 64 and sum(sizes) >= 1000
+
+
 def test_packed_pieces_restore_every_document(spark):
     rows = [(i, text, "x") for i, text in enumerate(TEXTS)] + [(None, "no id", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, start string")
