@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkframe.llm.workers import worker_state
+from rinkframe.llm.workers import hash_words, tidy
 from rinkframe.operators.graph import materialize
 from rinkframe.session import new_work_dir
 
@@ -34,7 +34,6 @@ RATIOS = 400
 CHUNK_BYTES = 12_000_000
 RANGE_BYTES = 8_000_000
 SPARE_BITS = 16
-KNOWN_WORDS = 1_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -46,17 +45,8 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def ngrams(texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
     """For each order the n-gram that ends at each token, and each token's place in its text.
     A text is a start (place 0), its words in lower case and an end; n-grams don't reach before the start."""
-    from xxhash import xxh3_64_intdigest
-
-    known = worker_state("word_hashes", dict)
-    parts = []
-    for text in texts:
-        words = text.lower().split()
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        for word in {b"", *words}.difference(known):
-            known[word] = xxh3_64_intdigest(word)
-        parts.append(np.fromiter((1, *map(known.__getitem__, words), known[b""]), np.uint64, len(words) + 2))
+    start = np.ones(1, np.uint64)
+    parts = [np.concatenate([start, hash_words([*text.lower().split(), b""])]) for text in texts]
     sizes = np.array([len(part) for part in parts])
     tokens = np.concatenate(parts)
     place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -207,6 +197,7 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     bits = min(64, int(size).bit_length() + SPARE_BITS)
     range_bits = max(1, (int(size) // RANGE_BYTES).bit_length())
 
+    @tidy
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task may read a part of a chunk only; the part's first row tells it apart.
         open_pieces: dict[bool, tuple[int, int, list[bytes], list[bool]]] = {}

@@ -6,9 +6,10 @@ import ctypes
 import gc
 import sys
 import types
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 
 _HOLDER = "_corpus_worker_state"
@@ -22,7 +23,7 @@ def release_worker_state(kept: str = "") -> None:
 
 
 def _return_free_memory() -> None:
-    """Give memory that earlier operators have freed back to the system, which allocators don't do by themselves."""
+    """Give freed memory back to the system, which allocators don't do by themselves."""
     gc.collect()
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux":
@@ -31,6 +32,18 @@ def _return_free_memory() -> None:
             trim(0)
 
 
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run`` for ``mapInArrow`` in a worker that holds nothing before and after: workers that wait for
+    their next task keep their memory, and there may be several for each core."""
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_worker_state()
+        _return_free_memory()
+        yield from run(batches)
+        _return_free_memory()
+
+    return tidied
+
+
 def worker_state(name: str, make: Callable[[], Any]) -> Any:
     """One object per worker process, kept from task to task, so that a
     loaded tokenizer or a cache isn't built anew for each task.
@@ -42,3 +55,10 @@ def worker_state(name: str, make: Callable[[], Any]) -> Any:
         _return_free_memory()
         setattr(holder, name, make())
     return getattr(holder, name)
+
+
+def hash_words(words: Sequence[bytes]) -> np.ndarray:
+    """The 64-bit hash of each word.  Hashing a word takes no longer than looking it up, so none are kept."""
+    from xxhash import xxh3_64_intdigest
+
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
