@@ -19,29 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkframe.llm.workers import worker_state
+from rinkframe.llm.workers import hash_words, tidy
 from rinkframe.operators.graph import materialize
 from rinkframe.session import new_work_dir
 
 BASE = 0x9E3779B97F4A7C15
 _INVERSE = np.uint64(pow(BASE, -1, 1 << 64))
 MIN_WORDS = 5
-KNOWN_WORDS = 1_000_000
 
 
 def _sums(words: list[bytes]) -> np.ndarray:
     """Prefix sums of word hashes, each times a power of the base for its place."""
-    from xxhash import xxh3_64_intdigest
-
-    known = worker_state("line_words", dict)
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    for word in words:
-        if word not in known:
-            known[word] = xxh3_64_intdigest(word)
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     powers = np.cumprod(np.full(len(words), BASE, np.uint64))
-    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(hash_words(words) * powers)])
 
 
 def half_keys(sums: np.ndarray) -> list[int]:
@@ -83,6 +73,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     id_type = docs.schema[doc_id].dataType.simpleString()
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
 
+    @tidy
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
@@ -111,6 +102,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     able = by_half.join(common, "half").select("hash", "place").distinct()
     wanted = able.groupBy("place.doc_id").agg(F.collect_list("place.line").alias("wanted"))
 
+    @tidy
     def neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 100):
