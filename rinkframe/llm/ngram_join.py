@@ -23,16 +23,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkframe.llm.workers import worker_state
+from rinkframe.llm.workers import hash_words, tidy
 from rinkframe.operators.graph import group_components, materialize
 from rinkframe.session import new_work_dir
 
 BLOCK_SHINGLES = 8_000_000
 FILTER_BITS = 1 << 27
-KNOWN_WORDS = 1_000_000
+BROADCAST_ROWS = 200_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -44,17 +44,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
 def shingles(text: bytes | None, width: int) -> np.ndarray:
     """The sorted hashes of a text's distinct shingles.  A text with fewer words than
     ``width`` is one shingle, one without words has none."""
-    from xxhash import xxh3_64_intdigest
-
-    known = worker_state("word_hashes", dict)
     words = (text or b"").lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    for word in set(words).difference(known):
-        known[word] = xxh3_64_intdigest(word)
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    hashes = hash_words(words)
     width = min(width, len(words))
     out = np.full(len(words) - width + 1, width, np.uint64)
     for k in range(width):
@@ -183,6 +176,7 @@ def near_duplicates(
     folder = new_work_dir(spark, "near-duplicates")
     id_type = docs.schema[doc_id].dataType.simpleString()
 
+    @tidy
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest
 
@@ -213,16 +207,18 @@ def near_duplicates(
 
     # 1. Classes that share enough of the hashes they show.
     posted = described.where("prefix IS NOT NULL").select("class", "n_shingles", F.explode("prefix").alias("hash"))
-    # Two tasks may show the same class, so counting rows isn't enough.
-    shared = posted.groupBy("hash").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("hash")
+    # Two tasks may show the same class, so counting rows isn't enough.  A window sends each hash once, an aggregate and a join twice.
+    same_hash = Window.partitionBy("hash")
+    shared = posted.select("class", "n_shingles", F.min("class").over(same_hash).alias("low"), F.max("class").over(same_hash).alias("high")).where("low < high")
     n = F.col("n_shingles")
     lowest = F.ceil(n * percent / 100)
     needed = F.greatest(F.lit(1), F.ceil((lowest - F.ceil(lowest * percent / 100)) / 3))
-    able = posted.join(shared, "hash").groupBy("class", "n_shingles").agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= needed)
+    able = shared.groupBy("class", "n_shingles").agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= needed)
     # One document of each class lends its text.
     lenders = described.where("class IS NOT NULL").groupBy("class").agg(F.min("row_key").alias("row_key"))
     lenders = materialize(lenders.join(able.select("class"), "class", "left_semi"), f"{folder}/lenders")
 
+    @tidy
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
@@ -230,7 +226,11 @@ def near_duplicates(
                 sets = [shingles(content, width).view(np.int64) for content in part.column(1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["class", "shingles"])
 
-    texts = possible_rows(docs.select(row_key, F.col(text).cast("binary").alias("text")), lenders, "row_key").join(lenders, "row_key")
+    texts = docs.select(row_key, F.col(text).cast("binary").alias("text"))
+    if lenders.count() <= BROADCAST_ROWS:
+        texts = texts.join(F.broadcast(lenders), "row_key")
+    else:
+        texts = possible_rows(texts, lenders, "row_key").join(lenders.hint("merge"), "row_key")
     sets = materialize(texts.select("class", "text").mapInArrow(whole, "class bigint, shingles array<bigint>"), f"{folder}/sets")
     if not sets.groupBy("class").count().where("count > 1").isEmpty():
         # Rows that are repeated whole.
@@ -238,10 +238,12 @@ def near_duplicates(
 
     # 2. Blocks of classes that share one of their rarest shingles.
     held = sets.select("class", F.size("shingles").alias("n"), F.explode("shingles").alias("hash"))
-    frequent = held.groupBy("hash").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    ranked = held.join(frequent, "hash").groupBy("class", "n").agg(F.sort_array(F.collect_list(F.struct("classes", "hash"))).alias("ranked"))
+    frequent = held.withColumn("classes", F.count(F.lit(1)).over(same_hash)).where("classes > 1")
+    ranked = frequent.groupBy("class", "n").agg(F.sort_array(F.collect_list(F.struct("classes", "hash"))).alias("ranked"))
     spare = F.size("ranked") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
     keys = ranked.where(spare > 0).select(F.col("class").alias("node"), F.explode(F.slice("ranked", 1, F.greatest(spare, F.lit(1)))["hash"]).alias("grp"))
+    # All classes of a group are linked with its smallest one, which so can stand for the group, and for others that it is the smallest of.
+    keys = keys.select("node", F.min("node").over(Window.partitionBy("grp")).alias("grp"))
     blocks = group_components(keys).select(F.col("node").alias("class"), F.col("label").alias("block"))
 
     # 3. Search within blocks.  A block too large for a task is cut into parts, and each pair of parts is a task.

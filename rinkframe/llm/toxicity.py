@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkframe.llm.workers import release_worker_state
+from rinkframe.llm.workers import tidy
 
 # Positions of three to five characters in a row or with one other between them.
 DECAY = 0.5
@@ -252,8 +252,8 @@ def score_toxicity(docs: DataFrame, model: ToxicWords, text: str = "text", keep:
     shared = docs.sparkSession.sparkContext.broadcast((model.table, model.slope, model.offset))
     schema = whole.select("row").schema.add("score", "double")
 
+    @tidy
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        release_worker_state()
         own = ToxicWords(*shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):

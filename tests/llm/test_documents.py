@@ -2,13 +2,14 @@
 
 import hashlib
 import re
+import sys
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rinkframe.llm import exact_dedup, html_text, line_dedup, lm_scoring, ngram_join, quality_rules, source_mixing, toxicity
+from rinkframe.llm import exact_dedup, html_text, line_dedup, lm_scoring, ngram_join, quality_rules, source_mixing, toxicity, workers
 
 BASE = [f"w{i % 97}x{i}" for i in range(120)]
 # Made-up documents: copies, near copies, odd white space, nulls, one word, a very long text.
@@ -82,6 +83,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {row.doc_id: row.component_id for row in ngram_join.near_duplicates(docs).collect()} == dict(enumerate(label))
 
 
+def test_near_duplicates_are_the_same_with_texts_fetched_by_a_shuffle(docs, monkeypatch):
+    expected = sorted(map(str, ngram_join.near_duplicates(docs).collect()))
+    monkeypatch.setattr(ngram_join, "BROADCAST_ROWS", -1)
+    assert sorted(map(str, ngram_join.near_duplicates(docs).collect())) == expected
+
+
+def test_hashed_words_are_not_kept():
+    workers.release_worker_state()
+    ngram_join.shingles(b"one two three four five", 4)
+    lm_scoring.ngrams([b"one two three"])
+    line_dedup._sums([b"one", b"two"])
+    assert not [name for name in vars(sys.modules[workers._HOLDER]) if not name.startswith("__")]
+
+
 def test_linked_groups_equal_brute_force():
     rng = np.random.default_rng(1)
     sets = []
