@@ -66,48 +66,44 @@ class TokenEncoder:
             marks = np.flatnonzero(np.frombuffer(data, "<u4") == self._mark_id)
             if len(marks) == len(part) - 1:
                 starts, ends = [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), len(data)]
-                out.update((piece, data[a:b]) for piece, a, b in zip(part, starts, ends))
+                out.update(zip(part, [data[a:b] for a, b in zip(starts, ends)]))
         rest = [piece for piece in pieces if piece not in out]
         out.update(zip(rest, self._encode(rest)))
         return out
 
+    @staticmethod
+    def _pieces(text: str) -> list[str]:
+        """The text cut before each space."""
+        if "\0" not in text:
+            return text.replace(" ", "\0 ").split("\0")
+        first, *others = text.split(" ")
+        return [first, *(" " + piece for piece in others)]
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text has none."""
         if len(self._known) > self._limit:
             self._known.clear()
         known = self._known
-        split = []
-        new: dict[str, None] = {}
-        for text in texts:
-            pieces = text.split(" ") if text else []
-            # Each piece but the first starts with the space before it.
-            pieces[1:] = [" " + piece for piece in pieces[1:]]
-            split.append(pieces)
-            new.update(dict.fromkeys(piece for piece in pieces if piece not in known))
+        split = [self._pieces(text) if text else [] for text in texts]
+        new = set().union(*split).difference(known)
         # A piece that spans lines is the ids of its lines with those of newlines between.
-        by_line = {piece: piece.split("\n") for piece in new}
-        lines = {line: None for parts in by_line.values() for line in parts if line not in known}
-        alone = []
-        for line in lines:
-            inner = line[1:] if line[:1] == " " else line
-            if inner and not inner[0].isspace() and not inner[-1].isspace():
-                alone.append(line)
-            else:  # next to more white space, a line can't be encoded on its own
-                known[line] = None
+        by_line = {piece: piece.split("\n") for piece in new if "\n" in piece}
+        lines = new.difference(by_line).union(*by_line.values()).difference(known)
+        # Next to more white space than the one before it, a line can't be encoded on its own.
+        alone = [line for line in lines if 0 < len(line.strip()) == len(line) - line.startswith(" ")]
+        known.update(dict.fromkeys(lines.difference(alone)))
         known.update(self._encode_pieces(alone))
         for piece, parts in by_line.items():
-            if len(parts) > 1:
-                ids = [known[part] for part in parts]
-                known[piece] = None if None in ids else self._newline.join(ids)
-        out: list[bytes | None] = []
+            ids = [known[part] for part in parts]
+            known[piece] = None if None in ids else self._newline.join(ids)
+        out: list[bytes] = []
         whole = []
         for i, pieces in enumerate(split):
-            ids = [known[piece] for piece in pieces]
+            ids = list(map(known.__getitem__, pieces))
             if None in ids:
                 whole.append(i)
-                out.append(None)
-            else:
-                out.append(b"".join(ids))
+                ids = []
+            out.append(b"".join(ids))
         for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
             out[i] = ids
         return out
