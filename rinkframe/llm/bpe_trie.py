@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkframe.llm.workers import worker_state
+from rinkframe.llm.workers import batch_parts, worker_state
 
 # White space as the tokenizer's split pattern sees it (the Unicode property White_Space).
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -35,7 +35,6 @@ _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 # Pieces that are a single word: Latin letters after a space or none.
 _LETTERS = re.compile(" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+")
 CACHE_BYTES = 64_000_000
-PART_BYTES = 4_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -192,13 +191,6 @@ class TrieEncoder:
         return [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch of about ``PART_BYTES``, one row at least."""
-    rows = max(1, int(batch.num_rows * PART_BYTES / max(PART_BYTES, batch.nbytes)))
-    for at in range(0, batch.num_rows, rows):
-        yield batch.slice(at, rows)
-
-
 def encode_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_tokens, ids`` for each row of ``docs``: the ids of its whole text as little-endian
     unsigned 32-bit integers.
@@ -211,7 +203,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TrieEncoder.of_worker(definition)
         for batch in batches:
-            for part in _parts(batch):
+            for part in batch_parts(batch):
                 ids = encoder.encode(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
@@ -231,7 +223,7 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str, ids: str = "ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _parts(batch):
+            for part in batch_parts(batch):
                 texts = [None if data is None else b"".join(map(table.__getitem__, np.frombuffer(data, "<u4").tolist())).decode(errors="replace")
                          for data in part.column(part.num_columns - 1).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], schema.names)

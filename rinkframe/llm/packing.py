@@ -146,11 +146,9 @@ def pack_documents(
                 ], ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "window", "step_group"])
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 128):
-                part = batch.slice(at, 128)
-                new = [x + end for x in encoder.encode(part.column(1).to_pylist())]
-                # A copy, since a slice would keep the texts of its whole batch in memory.
-                names.append(part.column(0).take(pa.array(range(part.num_rows))))
+            for part, found in encoder.encode_parts(batch):
+                new = [x + end for x in found]
+                names.append(part)
                 ids += new
                 held += sum(map(len, new)) // 4
                 if held >= chunk_tokens:

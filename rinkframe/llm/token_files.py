@@ -52,12 +52,11 @@ def write_token_files(
         lengths, names = [], []
         with store.open_output_stream(f"{root}/tokens-{own}.bin") as tokens:
             for batch in batches:
-                for at in range(0, batch.num_rows, 512):
-                    part = batch.slice(at, 512)
-                    ids = [x + end for x in encoder.encode(part.column(1).to_pylist())]
+                for part, found in encoder.encode_parts(batch):
+                    ids = [x + end for x in found]
                     tokens.write(np.frombuffer(b"".join(ids), "<u4").astype(width).tobytes())
                     lengths += [len(x) // 4 for x in ids]
-                    names.append(part.column(0))
+                    names.append(part)
         if not lengths:
             store.delete_file(f"{root}/tokens-{own}.bin")
             return

@@ -1,21 +1,28 @@
 """Token ids of whole texts by a tokenizer file of the ``tokenizers`` library.
 
 The tokenizer splits text at white space before it merges characters, so the
-ids of a text are those of its space-separated pieces in a row.  Most pieces
-repeat; their ids are kept per worker process, and only new pieces go through
-the tokenizer.
+ids of a text are those of its space-separated pieces in a row.  Texts are cut and
+put together again as Arrow columns, many at a time; Python sees each distinct piece of
+them once.  The ids of recent pieces are kept per worker process, and only new pieces
+go through the tokenizer.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from rinkframe.llm.workers import worker_state
+from rinkframe.llm.workers import batch_parts, return_free_memory, worker_state
 
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 300_000
 TEXTS_AT_ONCE = 64
+# About so many bytes of text are encoded at once: the more, the fewer pieces come up again.
+PART_BYTES = 8_000_000
+_LETTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")
 
 
 class TokenEncoder:
@@ -29,9 +36,14 @@ class TokenEncoder:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._limit = cached_pieces
-        self._known: dict[str, bytes | None] = {}
         self._newline = self._encode(["\n"])[0]
         self._mark, self._mark_id = self._find_mark()
+        split = self._tokenizer.pre_tokenizer
+        # Signs that the tokenizer always parts from a letter before them.
+        self._signs = {sign: self._encode([sign])[0] for sign in ".,;:!?" if split and len(split.pre_tokenize_str(f"a{sign}")) == 2}
+        # Pieces met lately, and those met before them.
+        self._known: dict[str, bytes | None] = {}
+        self._older: dict[str, bytes | None] = {}
 
     @classmethod
     def of_worker(cls, definition: str) -> TokenEncoder:
@@ -55,59 +67,79 @@ class TokenEncoder:
                 return mark, ids[len(letter)]
         return "", -1
 
-    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces without white space inside.  Many go through the tokenizer as one
         text, which takes a fraction of the time, and are told apart by the mark."""
-        out: dict[str, bytes] = {}
-        sign = self._mark.strip() or "\n"
-        joined = [piece for piece in pieces if sign not in piece] if self._mark else []
-        parts = [joined[at:at + 100] for at in range(0, len(joined), 100)]
+        if not self._mark:
+            return self._encode(pieces)
+        out: list[bytes] = []
+        parts = [pieces[at:at + 100] for at in range(0, len(pieces), 100)]
         for part, data in zip(parts, self._encode([self._mark.join(part) for part in parts])):
             marks = np.flatnonzero(np.frombuffer(data, "<u4") == self._mark_id)
             if len(marks) == len(part) - 1:
-                starts, ends = [0, *(4 * marks + 4).tolist()], [*(4 * marks).tolist(), len(data)]
-                out.update(zip(part, [data[a:b] for a, b in zip(starts, ends)]))
-        rest = [piece for piece in pieces if piece not in out]
-        out.update(zip(rest, self._encode(rest)))
+                ends = (4 * marks).tolist()
+                out += [data[a:b] for a, b in zip([0, *(end + 4 for end in ends)], [*ends, len(data)])]
+            else:
+                # One of them holds the mark itself.
+                out += self._encode(part)
         return out
 
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        """The text cut before each space."""
-        if "\0" not in text:
-            return text.replace(" ", "\0 ").split("\0")
-        first, *others = text.split(" ")
-        return [first, *(" " + piece for piece in others)]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def _learn(self, pieces: list[str]) -> None:
+        """Add the ids of pieces to the known ones.  None stands for a piece that can't be encoded on its own, since
+        it lies next to more white space than the one before it."""
+        known, older, signs = self._known, self._older, self._signs
+        words, ended = [], []
+        for piece in pieces:
+            if piece in older:
+                known[piece] = older[piece]
+            elif not 0 < len(piece.strip()) == len(piece) - (piece[0] == " "):
+                known[piece] = self._newline if piece == "\n" else None
+            elif piece[-1] in signs and piece[-2:-1] in _LETTERS:
+                ended.append(piece)
+            else:
+                words.append(piece)
+        known.update(zip(words, self._encode_pieces(words)))
+        bare = {piece[:-1] for piece in ended}.difference(known)
+        words = [word for word in bare if word not in older]
+        found = dict(zip(words, self._encode_pieces(words)))
+        for piece in ended:
+            word = piece[:-1]
+            known[piece] = (known.get(word) or older.get(word) or found[word]) + signs[piece[-1]]
+
+    def encode(self, texts: list[str | None] | pa.Array) -> list[bytes]:
         """Ids of each text; a null text has none."""
-        if len(self._known) > self._limit:
-            self._known.clear()
-        known = self._known
-        split = [self._pieces(text) if text else [] for text in texts]
-        new = set().union(*split).difference(known)
-        # A piece that spans lines is the ids of its lines with those of newlines between.
-        by_line = {piece: piece.split("\n") for piece in new if "\n" in piece}
-        lines = new.difference(by_line).union(*by_line.values()).difference(known)
-        # Next to more white space than the one before it, a line can't be encoded on its own.
-        alone = [line for line in lines if 0 < len(line.strip()) == len(line) - line.startswith(" ")]
-        known.update(dict.fromkeys(lines.difference(alone)))
-        known.update(self._encode_pieces(alone))
-        for piece, parts in by_line.items():
-            ids = [known[part] for part in parts]
-            known[piece] = None if None in ids else self._newline.join(ids)
-        out: list[bytes] = []
-        whole = []
-        for i, pieces in enumerate(split):
-            ids = list(map(known.__getitem__, pieces))
-            if None in ids:
-                whole.append(i)
-                ids = []
-            out.append(b"".join(ids))
-        for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
-            out[i] = ids
+        column = pc.fill_null(pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts.cast(pa.large_string()), "")
+        # Cut before each space and around each newline.
+        marked = pc.replace_substring(pc.replace_substring(column, " ", "\0 "), "\n", "\0\n\0")
+        split = pc.split_pattern(marked, "\0")
+        coded = split.flatten().dictionary_encode()
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self._known) > self._limit // 2:
+            self._known, self._older = {}, self._known
+        self._learn([piece for piece in pieces if piece not in self._known])
+        ids = pa.array(list(map(self._known.__getitem__, pieces)), pa.large_binary()).take(coded.indices)
+        _, ends, data = ids.buffers()
+        first = split.offsets.to_numpy()
+        ends = np.frombuffer(ends, "<i8")[first].tolist()
+        data = memoryview(data or b"")
+        out = [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
+        # Texts with white space that pieces can't show, or with the character that parts them here.
+        whole = pc.match_substring(column, "\0").to_numpy(zero_copy_only=False)
+        if ids.null_count:
+            whole = whole | np.logical_or.reduceat(ids.is_null().to_numpy(zero_copy_only=False), first[:-1])
+        at = np.flatnonzero(whole).tolist()
+        for i, own in zip(at, self._encode([column[i].as_py() for i in at])):
+            out[i] = own
         return out
 
+    def encode_parts(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[bytes]]]:
+        """The first column of a batch with the ids of the texts in its second one, some rows at a time.
+        What a part needed is given back to the system before the next one."""
+        for part in batch_parts(batch, PART_BYTES):
+            # A copy, since a slice would keep the texts of its whole batch in memory.
+            yield part.column(0).take(pa.array(range(part.num_rows))), self.encode(part.column(1))
+            return_free_memory()
+
 
 def read_definition(path: str) -> str:
     """The content of a tokenizer's JSON file on the driver."""

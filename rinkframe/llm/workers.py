@@ -22,7 +22,7 @@ def release_worker_state(kept: str = "") -> None:
         del held[name]
 
 
-def _return_free_memory() -> None:
+def return_free_memory() -> None:
     """Give freed memory back to the system, which allocators don't do by themselves."""
     gc.collect()
     pa.default_memory_pool().release_unused()
@@ -37,9 +37,9 @@ def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) ->
     their next task keep their memory, and there may be several for each core."""
     def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_worker_state()
-        _return_free_memory()
+        return_free_memory()
         yield from run(batches)
-        _return_free_memory()
+        return_free_memory()
 
     return tidied
 
@@ -52,11 +52,18 @@ def worker_state(name: str, make: Callable[[], Any]) -> Any:
     release_worker_state(name)
     holder = sys.modules[_HOLDER]
     if not hasattr(holder, name):
-        _return_free_memory()
+        return_free_memory()
         setattr(holder, name, make())
     return getattr(holder, name)
 
 
+def batch_parts(batch: pa.RecordBatch, part_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch of about ``part_bytes``, one row at least."""
+    rows = max(1, int(batch.num_rows * part_bytes / max(part_bytes, batch.nbytes)))
+    for at in range(0, batch.num_rows, rows):
+        yield batch.slice(at, rows)
+
+
 def hash_words(words: Sequence[bytes]) -> np.ndarray:
     """The 64-bit hash of each word.  Hashing a word takes no longer than looking it up, so none are kept."""
     from xxhash import xxh3_64_intdigest

@@ -48,6 +48,23 @@ def test_few_texts_are_in_the_tokenizer_at_once():
     assert max(sizes) <= 64 and sum(sizes) >= 1000
 
 
+def test_words_before_a_sign_and_frequent_words_are_encoded_once():
+    encoder = TokenEncoder(read_definition(tokenizer_file("byte_bpe_50k.json")), cached_pieces=200)
+    real, sent = encoder._tokenizer, []
+
+    class Noted:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return real.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Noted()
+    for n in range(20):  # made-up words, so many that not all are kept
+        text = f"the river, the river. {' '.join(f'w{n}x{k}' for k in range(60))}"
+        assert encoder.encode([text])[0] == struct.pack(f"<{len(whole('byte_bpe_50k.json', text))}I", *whole("byte_bpe_50k.json", text))
+    assert sum(text.count("river") for text in sent) == 1
+    assert len(encoder._known) + len(encoder._older) < 400
+
+
 def test_packed_pieces_restore_every_document(spark):
     rows = [(i, text, "x") for i, text in enumerate(TEXTS)] + [(None, "no id", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, start string")
